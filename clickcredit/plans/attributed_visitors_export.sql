@@ -1,0 +1,50 @@
+-- First ten last-paid-click visitors by visit time and channel.
+with ranked as (
+    select
+        s.visitor_id,
+        s.visit_date,
+        s.source as utm_source,
+        s.medium as utm_medium,
+        s.campaign as utm_campaign,
+        l.lead_id,
+        l.created_at,
+        l.amount,
+        l.closing_reason,
+        l.status_id,
+        row_number() over (
+            partition by s.visitor_id
+            order by
+                s.visit_date desc nulls first,
+                s.source desc nulls last,
+                s.medium desc nulls last,
+                s.campaign desc nulls last,
+                l.created_at asc nulls first,
+                l.lead_id asc nulls first,
+                l.amount asc nulls first,
+                l.closing_reason asc nulls first,
+                l.status_id asc nulls first
+        ) as rn
+    from sessions as s
+    left join leads as l
+        on s.visitor_id = l.visitor_id
+        and s.visit_date <= l.created_at
+    where s.medium is not null and s.medium <> 'organic'
+),
+
+lpc as (
+    select
+        visitor_id, visit_date, utm_source, utm_medium, utm_campaign,
+        lead_id, created_at, amount, closing_reason, status_id
+    from ranked
+    where rn = 1
+)
+
+select * from lpc
+order by
+    visit_date asc nulls last,
+    utm_source asc nulls last,
+    utm_medium asc nulls last,
+    utm_campaign asc nulls last,
+    amount desc nulls last,
+    visitor_id asc nulls last
+limit 10

@@ -1,0 +1,74 @@
+-- Attributed visitors per channel and day.
+with ranked as (
+    select
+        s.visitor_id,
+        s.visit_date,
+        s.source as utm_source,
+        s.medium as utm_medium,
+        s.campaign as utm_campaign,
+        l.lead_id,
+        l.created_at,
+        l.amount,
+        l.closing_reason,
+        l.status_id,
+        row_number() over (
+            partition by s.visitor_id
+            order by
+                s.visit_date desc nulls first,
+                s.source desc nulls last,
+                s.medium desc nulls last,
+                s.campaign desc nulls last,
+                l.created_at asc nulls first,
+                l.lead_id asc nulls first,
+                l.amount asc nulls first,
+                l.closing_reason asc nulls first,
+                l.status_id asc nulls first
+        ) as rn
+    from sessions as s
+    left join leads as l
+        on s.visitor_id = l.visitor_id
+        and s.visit_date <= l.created_at
+    where s.medium is not null and s.medium <> 'organic'
+),
+
+lpc as (
+    select
+        visitor_id, visit_date, utm_source, utm_medium, utm_campaign,
+        lead_id, created_at, amount, closing_reason, status_id
+    from ranked
+    where rn = 1
+),
+
+ads as (
+    select
+        cast(campaign_date as date) as campaign_date,
+        utm_source,
+        utm_medium,
+        utm_campaign,
+        cast(sum(daily_spent) as bigint) as daily_spent
+    from vk_ads
+    group by 1, 2, 3, 4
+    union all
+    select
+        cast(campaign_date as date) as campaign_date,
+        utm_source,
+        utm_medium,
+        utm_campaign,
+        cast(sum(daily_spent) as bigint) as daily_spent
+    from ya_ads
+    group by 1, 2, 3, 4
+)
+
+select
+    cast(lpc.visit_date as date) as period,
+    lpc.utm_source,
+    lpc.utm_medium,
+    lpc.utm_campaign,
+    cast(count(lpc.visitor_id) as bigint) as visitors_count
+from lpc
+left join ads as u
+    on u.campaign_date = cast(lpc.visit_date as date)
+    and u.utm_source = lpc.utm_source
+    and u.utm_medium = lpc.utm_medium
+    and u.utm_campaign = lpc.utm_campaign
+group by 1, 2, 3, 4

@@ -1,0 +1,82 @@
+-- vk and yandex cost per cell, each joined spend row once.
+with ranked as (
+    select
+        s.visitor_id,
+        s.visit_date,
+        s.source as utm_source,
+        s.medium as utm_medium,
+        s.campaign as utm_campaign,
+        l.lead_id,
+        l.created_at,
+        l.amount,
+        l.closing_reason,
+        l.status_id,
+        row_number() over (
+            partition by s.visitor_id
+            order by
+                s.visit_date desc nulls first,
+                s.source desc nulls last,
+                s.medium desc nulls last,
+                s.campaign desc nulls last,
+                l.created_at asc nulls first,
+                l.lead_id asc nulls first,
+                l.amount asc nulls first,
+                l.closing_reason asc nulls first,
+                l.status_id asc nulls first
+        ) as rn
+    from sessions as s
+    left join leads as l
+        on s.visitor_id = l.visitor_id
+        and s.visit_date <= l.created_at
+    where s.medium is not null and s.medium <> 'organic' and s.source in ('vk', 'yandex')
+),
+
+lpc as (
+    select
+        visitor_id, visit_date, utm_source, utm_medium, utm_campaign,
+        lead_id, created_at, amount, closing_reason, status_id
+    from ranked
+    where rn = 1
+),
+
+ads as (
+    select
+        cast(campaign_date as date) as campaign_date,
+        utm_source,
+        utm_medium,
+        utm_campaign,
+        cast(sum(daily_spent) as bigint) as daily_spent
+    from vk_ads
+    group by 1, 2, 3, 4
+    union all
+    select
+        cast(campaign_date as date) as campaign_date,
+        utm_source,
+        utm_medium,
+        utm_campaign,
+        cast(sum(daily_spent) as bigint) as daily_spent
+    from ya_ads
+    group by 1, 2, 3, 4
+),
+
+cells as (
+    select distinct cast(visit_date as date) as visit_date, utm_source, utm_medium, utm_campaign
+    from lpc
+)
+
+select
+    c.visit_date as start_day,
+    c.utm_source,
+    c.utm_medium,
+    c.utm_campaign,
+    cast(coalesce(sum(u.daily_spent), 0) as bigint) as total_cost,
+    rpad(dayname(c.visit_date), 9, ' ') as day_week,
+    cast(isodow(c.visit_date) as integer) as day_week_number
+from cells as c
+left join ads as u
+    on u.campaign_date = c.visit_date
+    and u.utm_source = c.utm_source
+    and u.utm_medium = c.utm_medium
+    and u.utm_campaign = c.utm_campaign
+group by 1, 2, 3, 4, 6, 7
+order by 1
