@@ -345,18 +345,22 @@ def calendar_labels(sessions: DataFrame) -> DataFrame:
     )
 
 
-def daily_unique_visitors_approx(sessions: DataFrame, relative_error: float = 0.01) -> DataFrame:
-    """Approximate distinct visitors per day and channel (HyperLogLog++).
-
-    Each group keeps a fixed-size sketch merged across tasks, so memory does
-    not grow with the number of visitors.
+def daily_unique_visitors_approx(sessions: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Approximate distinct visitors per day and channel, with an HLL sketch.
+
+    Each group keeps a DataSketches HLL sketch, merged across tasks. Small
+    groups stay in the sketch's list mode, where the count is practically
+    exact; large ones switch to a fixed 2^``lg_config_k`` register array
+    (about 0.8% relative standard error at 14), so memory does not grow with
+    the number of visitors.
     """
+    sketch = F.hll_sketch_agg(F.col("visitor_id"), lg_config_k)
     return sessions.groupBy(
         to_day(F.col("visit_date")).alias("visit_date"),
         F.col("source").alias("utm_source"),
         F.col("medium").alias("utm_medium"),
         F.col("campaign").alias("utm_campaign"),
-    ).agg(F.approx_count_distinct("visitor_id", relative_error).alias("visitors_estimate"))
+    ).agg(F.hll_sketch_estimate(sketch).alias("visitors_estimate"))
 
 
 # ------------------------------------------------------------------- lead level
