@@ -30,17 +30,26 @@ def with_visit_day(attributed: DataFrame) -> DataFrame:
     return attributed.withColumn("visit_date", to_day(F.col("visit_date")))
 
 
-def cell_totals(attributed: DataFrame, paid_status: int = PURCHASE_STATUS) -> DataFrame:
+def cell_totals(
+    attributed: DataFrame, paid_status: int = PURCHASE_STATUS, lead_ids_unique: bool = True
+) -> DataFrame:
     """Sums per cell of an attributed table.
 
     rows: attributed rows; visitors: non-null visitor ids; leads: distinct
     lead ids; purchases: rows with a lead at ``paid_status``; revenue: summed
     amount (null when no amount).
+
+    The CRM keys leads by lead_id and attribution gives each visitor at most
+    one lead, so a lead id occurs once in an attributed table and counting
+    lead ids counts distinct leads, without the extra shuffle of a distinct
+    aggregation. Pass ``lead_ids_unique=False`` for lead tables without that
+    key.
     """
+    leads = F.count("lead_id") if lead_ids_unique else F.count_distinct("lead_id")
     return with_visit_day(attributed).groupBy(*CELL).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count("visitor_id").alias("visitors"),
-        F.count_distinct("lead_id").alias("leads"),
+        leads.alias("leads"),
         F.count(F.when(F.col("status_id") == F.lit(paid_status), F.col("lead_id"))).alias(
             "purchases"
         ),

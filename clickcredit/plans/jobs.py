@@ -272,6 +272,14 @@ def profitable_campaign_days_truncated(spark: SparkSession, tables_dir: str) ->
     )
 
 
+def unattributed_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spend per feed and cell that no last-paid-click visitor joins."""
+    t = MarketingTables.load(spark, tables_dir)
+    return reports.unattributed_spend(
+        attribution.last_paid_click(t.sessions, t.leads), *t.ad_feeds
+    )
+
+
 def daily_last_click_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Funnel per cell under last click of any kind."""
     t = MarketingTables.load(spark, tables_dir)

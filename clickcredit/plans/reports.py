@@ -29,9 +29,9 @@ from clickcredit.functions.exact import (
     zero_if_null,
 )
 from clickcredit.operators.attribution import ATTRIBUTED
-from clickcredit.operators.cells import cell_metrics, cell_spend, cell_totals
+from clickcredit.operators.cells import cell_metrics, cell_spend, cell_totals, with_visit_day
 from clickcredit.operators.filters import PURCHASE_STATUS, is_purchase
-from clickcredit.operators.spend import CELL
+from clickcredit.operators.spend import CELL, SPEND_CELL, daily_ad_spend
 from clickcredit.operators.pairs import pair_visits_with_leads
 
 CHANNEL = ["utm_source", "utm_medium", "utm_campaign"]
@@ -291,6 +291,23 @@ def daily_last_click_performance(attributed: DataFrame) -> DataFrame:
     ).orderBy(F.col("revenue").desc_nulls_last())
 
 
+def unattributed_spend(attributed: DataFrame, *feeds: DataFrame) -> DataFrame:
+    """Spend rows that no attributed visitor joins, which the cell reports drop.
+
+    The reports keep visitors and attach spend, so spend on a day and
+    campaign without an attributed visitor, or with a null key, never shows
+    up in their cost. Returns those spend rows (feeds stacked, one row per
+    feed and cell) so the missing cost can be reconciled.
+    """
+    spend = daily_ad_spend(*feeds)
+    cells = with_visit_day(attributed).select(*CELL).distinct()
+    cond = None
+    for c, s in zip(CELL, SPEND_CELL):
+        eq = spend[s] == cells[c]
+        cond = eq if cond is None else cond & eq
+    return spend.join(cells, cond, "left_anti")
+
+
 # ------------------------------------------------------------------ visit level
 
 

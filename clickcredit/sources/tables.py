@@ -38,13 +38,21 @@ def check_stored_schema(stored: StructType, declared: StructType, where: str) ->
         raise SchemaMismatch(f"{where}: " + "; ".join(problems))
 
 
+# (application, path, schema) triples already checked in this process.
+_checked: set[tuple[str, str, str]] = set()
+
+
 def read_parquet_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read Parquet at ``path`` with ``schema`` after checking the stored types.
 
-    The check reads only file footers. The returned DataFrame is a plain scan,
-    so filters and column selections of later steps reach the Parquet reader.
+    The check reads only file footers, once per session and path. The
+    returned DataFrame is a plain scan, so filters and column selections of
+    later steps reach the Parquet reader.
     """
-    check_stored_schema(spark.read.parquet(path).schema, schema, path)
+    key = (spark.sparkContext.applicationId, path, schema.json())
+    if key not in _checked:
+        check_stored_schema(spark.read.parquet(path).schema, schema, path)
+        _checked.add(key)
     return spark.read.schema(schema).parquet(path)
 
 
