@@ -11,13 +11,13 @@ picking the visit first and the lead second returns the same rows as joining
 every visit to every lead and keeping the first row per visitor, without
 building visits x leads.
 
-Plan shape: the visit is picked with ``max`` over a struct in a hash
-aggregation, which pre-combines each visitor's rows in every map task before
+Plan shape: the visit is picked with ``max`` over a struct in an
+aggregation that pre-combines each visitor's rows in every map task before
 the shuffle, so a visitor owning a large share of the visits costs one row
-per task, not a task of its own. The lead is picked by an inner join of the
-picked visits with the leads and a second ``min`` aggregation; the inner join
-lets adaptive execution split a visitor with very many leads on either side.
-A final one-to-one left join restores visitors without a lead.
+per task, not a task of its own. The picked visits (one row per visitor,
+partitioned by visitor) are left-joined to the leads and a ``min`` over a
+struct keeps the earliest matching lead; the visit table is scanned and
+shuffled once.
 """
 
 from __future__ import annotations
@@ -65,23 +65,29 @@ def attach_first_lead(visits: DataFrame, leads: DataFrame) -> DataFrame:
     ``visits`` must hold one row per visitor_id. Null visitor ids and null
     times never match. Adds lead_id, created_at, amount, closing_reason,
     status_id (null when no lead qualifies).
+
+    The visits are used once: they are joined to the leads and the earliest
+    matching lead is kept per visitor. Both steps key on visitor_id, and the
+    visits arrive partitioned by it, so only the leads are shuffled and the
+    final aggregation needs no exchange of its own.
     """
-    lead_cols = leads.select(
-        F.col("visitor_id").alias("lead_visitor_id"), *ATTRIBUTED_LEAD
+    lead_cols = leads.select(F.col("visitor_id").alias("lead_visitor_id"), *ATTRIBUTED_LEAD)
+    joined = visits.join(
+        lead_cols,
+        (visits["visitor_id"] == lead_cols["lead_visitor_id"])
+        & (visits["visit_date"] <= lead_cols["created_at"]),
+        "left",
     )
-    matched = (
-        visits.select("visitor_id", "visit_date")
-        .join(
-            lead_cols,
-            (F.col("visitor_id") == F.col("lead_visitor_id"))
-            & (F.col("visit_date") <= F.col("created_at")),
-            "inner",
-        )
-        .groupBy("visitor_id")
-        .agg(F.min(F.struct(*_LEAD_PREFERENCE)).alias("lead"))
+    visit_cols = [c for c in visits.columns if c != "visitor_id"]
+    matched_lead = F.when(F.col("lead_visitor_id").isNotNull(), F.struct(*_LEAD_PREFERENCE))
+    picked = joined.groupBy("visitor_id").agg(
+        F.any_value(F.struct(*visit_cols)).alias("visit"),
+        F.min(matched_lead).alias("lead"),
     )
-    return visits.join(matched, "visitor_id", "left").select(
-        *visits.columns, *[F.col(f"lead.{c}").alias(c) for c in ATTRIBUTED_LEAD]
+    return picked.select(
+        "visitor_id",
+        *[F.col(f"visit.{c}").alias(c) for c in visit_cols],
+        *[F.col(f"lead.{c}").alias(c) for c in ATTRIBUTED_LEAD],
     )
 
 
