@@ -388,7 +388,12 @@ def lead_count(leads: DataFrame) -> DataFrame:
     return leads.agg(F.count("lead_id").alias("count_leads"))
 
 
-def conversion_funnel(sessions: DataFrame, leads: DataFrame, paid_status: int = PURCHASE_STATUS) -> DataFrame:
+def conversion_funnel(
+    sessions: DataFrame,
+    leads: DataFrame,
+    paid_status: int = PURCHASE_STATUS,
+    lead_ids_unique: bool = True,
+) -> DataFrame:
     """Visitor-to-lead and lead-to-purchase rates over visits joined to leads by visitor.
 
     The join has no time condition and the purchase count is not distinct:
@@ -396,7 +401,10 @@ def conversion_funnel(sessions: DataFrame, leads: DataFrame, paid_status: int =
     pass 100. Rates are percentages to 2 places, null on a zero divisor.
 
     Computed without building visit x lead pairs: visits are counted per
-    visitor first, and each lead carries its visitor's visit count.
+    visitor first, and each lead carries its visitor's visit count. Visitor
+    ids are unique after that grouping, and lead ids are unique in the CRM, so
+    plain counts give the distinct counts (``lead_ids_unique=False`` counts
+    lead ids distinctly).
     """
     visits = (
         sessions.filter(F.col("visitor_id").isNotNull())
@@ -414,9 +422,10 @@ def conversion_funnel(sessions: DataFrame, leads: DataFrame, paid_status: int =
             F.lit(None).cast("string").alias("visitor_id"), "lead_id", purchase_rows.alias("p")
         )
     )
+    lead_count = F.count("lead_id") if lead_ids_unique else F.count_distinct("lead_id")
     totals = parts.agg(
-        F.count_distinct("visitor_id").alias("count_visitors"),
-        F.count_distinct("lead_id").alias("count_leads"),
+        F.count("visitor_id").alias("count_visitors"),
+        lead_count.alias("count_leads"),
         zero_if_null(F.sum("p")).cast("long").alias("purchases_count"),
     )
     return totals.select(
