@@ -24,9 +24,25 @@ RECOMMENDED_SQL_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "64MB",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256MB",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512MB",
     "spark.sql.parquet.filterPushdown": "true",
 }
 
+# Shuffle input one task should read; adaptive execution merges smaller partitions.
+TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def shuffle_partitions_for(shuffle_bytes: int, cores: int) -> int:
+    """Initial shuffle partitions for the largest shuffle of a job.
+
+    Enough partitions that each holds about ``TARGET_PARTITION_BYTES``, and at
+    least three per core; adaptive execution coalesces what turns out small.
+    For the visit table at 100 TB (about 30 TB after projecting the five
+    visit columns) this gives about 120,000.
+    """
+    return max(3 * cores, -(-shuffle_bytes // TARGET_PARTITION_BYTES))
+
 
 def build_session(
     master: str = "local[*]",

@@ -192,3 +192,13 @@ def test_empty_tables(spark, tmp_path):
 )
 def test_hand_worked_matches_reference_sql(spark, tables, name):
     assert compare(getattr(jobs, name)(spark, tables), tables, reference_sql(name)) == []
+
+
+def test_simultaneous_visits_go_to_the_largest_channel(spark, tmp_path):
+    from tests.fixture_tables import SESSIONS_ROWS
+
+    sessions = SESSIONS_ROWS + [("d", ts(1, 15), "yandex", "cpc", "c2")]
+    folder = write_fixture(spark, str(tmp_path), sessions=sessions)
+    d_row = [r for r in jobs.last_paid_click(spark, folder).collect() if r.visitor_id == "d"][0]
+    assert (d_row.utm_source, d_row.utm_campaign) == ("yandex", "c2")
+    assert compare(jobs.last_paid_click(spark, folder), folder, reference_sql("last_paid_click")) == []
