@@ -62,3 +62,31 @@ def test_bot_visitor_spread_over_pieces(spark):
     plain = pairs.touchpoints(sessions, lead_df, hot_key_rows=10**9)
     assert sorted(map(tuple, salted.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)
     assert salted.filter(F.col("lead_id") == "1").count() == 4001
+
+
+def test_hot_visitor_is_joined_in_several_tasks(spark):
+    # A made-up bot with 4,000 visits; broadcasts and partition merging are off
+    # so the join's shuffle partitions are visible.
+    base = dt.datetime(2024, 9, 2)
+    visits = [("bot", base + dt.timedelta(minutes=i), "yandex", "cpc", "c1") for i in range(4000)]
+    sessions = spark.createDataFrame(visits, SESSIONS).repartition(8)
+    leads = spark.createDataFrame([("1", "bot", base + dt.timedelta(days=9), 10, None, 142, None)], LEADS)
+    off = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    saved = {k: spark.conf.get(k) for k in off}
+    try:
+        for k, v in off.items():
+            spark.conf.set(k, v)
+        salted = pairs.touchpoints(sessions, leads, hot_key_rows=1000, salt_buckets=8)
+        tasks = salted.select(F.spark_partition_id().alias("p")).distinct().count()
+        plain = pairs.touchpoints(sessions, leads, hot_key_rows=10**9)
+        plain_tasks = plain.select(F.spark_partition_id().alias("p")).distinct().count()
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
+    assert plain_tasks == 1
+    assert tasks > 1
+    assert salted.count() == plain.count() == 4000
