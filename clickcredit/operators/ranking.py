@@ -2,12 +2,18 @@
 
 ``row_number() over (partition by key order by ...)`` sends all rows of a key
 to one task. That is fine for ordinary visitors but not for a bot owning a
-large share of the visits. Here keys below a row threshold are numbered with
-that window as usual. The rows of hot keys are range-partitioned on
-(key, order), which cuts a hot key into several partitions of bounded size;
-each piece is numbered on its own, and each piece's numbers are offset by the
-row count of the same key in the partitions before it. The offsets come from
-a table with one row per (hot key, partition), so it is small.
+large share of the visits. Here every key with at least ``hot_key_rows``
+rows is cut into time slices of its own span, about ``rows_per_slice`` rows
+each, and the window runs per (key, slice); keys below the threshold form a
+single slice. Each slice's numbers are then offset by the row count of the
+same key in the slices before it, taken from a table with one row per
+(hot key, slice), which is small and bounded by rows / rows_per_slice plus
+the number of hot keys.
+
+The visit table is shuffled once; two extra passes read only the key and
+time columns (per-key statistics, then per-slice counts of hot keys).
+Visits piled into one instant stay in one slice, because equal times must
+keep their place in the order.
 """
 
 from __future__ import annotations
@@ -18,73 +24,91 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickcredit.operators.filters import ORGANIC, paid_sessions
-from clickcredit.operators.skew import HOT_KEY_ROWS, hot_keys
+from clickcredit.operators.skew import HOT_KEY_ROWS
 
-_PART = "_range_part"
+_SLICE = "_slice"
 _LOCAL = "_local_number"
-_IS_HOT = "_is_hot"
+
+
+def _micros(ts: Column) -> Column:
+    """Microseconds since 1970-01-01 of a zoneless timestamp, independent of time zones."""
+    return F.timestamp_diff("MICROSECOND", F.to_timestamp_ntz(F.lit("1970-01-01 00:00:00")), ts)
 
 
 def number_within_key(
     df: DataFrame,
     key: str,
+    latest_first: str,
     order: Sequence[Column],
     out: str,
     hot_key_rows: int = HOT_KEY_ROWS,
-    hot_partitions: int | None = None,
+    rows_per_slice: int | None = None,
 ) -> DataFrame:
     """Add ``out`` = 1, 2, ... within each ``key`` in ``order``.
 
-    Rows equal in every order column take their numbers in any order.
-    ``hot_partitions`` is the number of range partitions for the rows of hot
-    keys (default ``spark.sql.shuffle.partitions``, which a cluster sizes to
-    its data).
+    ``order`` must start with the zoneless timestamp ``latest_first``
+    descending, nulls first; later order columns break ties. Rows equal in
+    every order column take their numbers in any order.
     """
-    spark = df.sparkSession
-    parts = hot_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    hot = hot_keys(df, [key], hot_key_rows).select(
-        F.col(key).alias("_hot_key"), F.lit(True).alias(_IS_HOT)
-    )
-    tagged = df.join(F.broadcast(hot), df[key].eqNullSafe(hot["_hot_key"]), "left").drop(
-        "_hot_key"
+    per_slice = rows_per_slice or hot_key_rows
+    t = _micros(F.col(latest_first))
+    hot = (
+        df.groupBy(key)
+        .agg(
+            F.count(F.lit(1)).alias("_rows"),
+            F.min(t).alias("_lo"),
+            F.max(t).alias("_hi"),
+        )
+        .filter(F.col("_rows") >= F.lit(hot_key_rows))
+        .select(
+            F.col(key).alias("_hot_key"),
+            "_lo",
+            "_hi",
+            F.ceil(F.col("_rows") / F.lit(per_slice)).cast("long").alias("_slices"),
+        )
     )
 
-    cold = tagged.filter(F.col(_IS_HOT).isNull()).drop(_IS_HOT)
-    cold_numbered = cold.withColumn(
-        out, F.row_number().over(Window.partitionBy(key).orderBy(*order))
-    )
+    def with_slice(frame: DataFrame) -> DataFrame:
+        tagged = frame.join(F.broadcast(hot), frame[key].eqNullSafe(hot["_hot_key"]), "left")
+        span = (F.col("_hi") - F.col("_lo") + F.lit(1)).cast("double")
+        position = F.floor((t - F.col("_lo")).cast("double") / span * F.col("_slices"))
+        clamped = F.least(F.greatest(position, F.lit(0)), F.col("_slices") - 1)
+        # later times get lower slice numbers; undated rows come first
+        slice_no = F.when(F.col("_slices").isNull(), F.lit(0)).otherwise(
+            F.when(F.col(latest_first).isNull(), F.lit(-1)).otherwise(F.col("_slices") - 1 - clamped)
+        )
+        return tagged.withColumn(_SLICE, slice_no.cast("long"))
 
-    warm = tagged.filter(F.col(_IS_HOT)).drop(_IS_HOT)
-    ranged = warm.repartitionByRange(parts, F.col(key).asc_nulls_first(), *order).withColumn(
-        _PART, F.spark_partition_id()
-    )
-    local = ranged.withColumn(
-        _LOCAL, F.row_number().over(Window.partitionBy(key, _PART).orderBy(*order))
+    sized = (
+        with_slice(df.select(key, latest_first))
+        .filter(F.col("_slices").isNotNull())
+        .groupBy(key, _SLICE)
+        .agg(F.count(F.lit(1)).alias("_slice_rows"))
     )
-    sizes = ranged.groupBy(key, _PART).agg(F.count(F.lit(1)).alias("_rows"))
-    before = Window.partitionBy(key).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(
+    before = Window.partitionBy(key).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sized.select(
         F.col(key).alias("_offset_key"),
-        F.col(_PART).alias("_offset_part"),
-        F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"),
+        F.col(_SLICE).alias("_offset_slice"),
+        F.coalesce(F.sum("_slice_rows").over(before), F.lit(0)).alias("_offset"),
     )
-    warm_numbered = (
-        local.join(
-            offsets,
-            local[key].eqNullSafe(offsets["_offset_key"])
-            & (local[_PART] == offsets["_offset_part"]),
-            "inner",
-        )
-        .withColumn(out, (F.col(_LOCAL) + F.col("_offset")).cast("int"))
-        .drop(_PART, _LOCAL, "_offset", "_offset_key", "_offset_part")
+
+    numbered = with_slice(df).withColumn(
+        _LOCAL, F.row_number().over(Window.partitionBy(key, _SLICE).orderBy(*order))
+    )
+    joined = numbered.join(
+        F.broadcast(offsets),
+        numbered[key].eqNullSafe(offsets["_offset_key"]) & (numbered[_SLICE] == offsets["_offset_slice"]),
+        "left",
     )
-    return cold_numbered.unionByName(warm_numbered)
+    rank = (F.col(_LOCAL) + F.coalesce(F.col("_offset"), F.lit(0))).cast("int")
+    return joined.select(*df.columns, rank.alias(out))
 
 
-def session_recency_rank(sessions: DataFrame, organic: str = ORGANIC, **ranking) -> DataFrame:
+def session_recency_rank(sessions: DataFrame, organic: str = ORGANIC, **slicing) -> DataFrame:
     """Each paid visit with ``rang``: 1 for the visitor's newest paid visit.
 
-    Visits without a time come first. Columns as in sessions plus rang.
+    Visits without a time come first; visits at the same instant are ordered
+    by source, medium and campaign. Columns as in sessions plus rang.
     """
     order = [
         F.col("visit_date").desc_nulls_first(),
@@ -93,5 +117,5 @@ def session_recency_rank(sessions: DataFrame, organic: str = ORGANIC, **ranking)
         F.col("campaign").asc_nulls_last(),
     ]
     return number_within_key(
-        paid_sessions(sessions, organic), "visitor_id", order, "rang", **ranking
+        paid_sessions(sessions, organic), "visitor_id", "visit_date", order, "rang", **slicing
     )

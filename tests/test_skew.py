@@ -35,8 +35,8 @@ def test_salted_percentile_matches_reference(spark, odd_dir):
 
 def test_hot_key_numbering_matches_reference(spark, odd_dir):
     t = MarketingTables.load(spark, odd_dir)
-    # visitors with 30 or more paid visits are numbered in 6 range pieces
-    df = ranking.session_recency_rank(t.sessions, hot_key_rows=30, hot_partitions=6)
+    # visitors with 30 or more paid visits are numbered in time slices of 7 visits
+    df = ranking.session_recency_rank(t.sessions, hot_key_rows=30, rows_per_slice=7)
     assert compare(df, odd_dir, reference_sql("session_recency_rank")) == []
 
 
@@ -52,7 +52,7 @@ def test_bot_visitor_spread_over_pieces(spark):
     sessions = spark.createDataFrame(visits, SESSIONS)
     lead_df = spark.createDataFrame(leads, LEADS)
 
-    ranked = ranking.session_recency_rank(sessions, hot_key_rows=1000, hot_partitions=8)
+    ranked = ranking.session_recency_rank(sessions, hot_key_rows=1000, rows_per_slice=300)
     bot = ranked.filter(F.col("visitor_id") == "bot").orderBy(F.col("rang"))
     got = [r.visit_date for r in bot.collect()]
     assert got == sorted((v[1] for v in visits if v[0] == "bot"), reverse=True)
