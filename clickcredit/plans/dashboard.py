@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickcredit.operators import attribution
+from clickcredit.operators.filters import AD_PLATFORMS, is_from
 from clickcredit.plans import reports
 from clickcredit.session import new_work_path
 from clickcredit.sources.tables import MarketingTables
@@ -48,7 +49,7 @@ def refresh_dashboard(spark: SparkSession, tables: MarketingTables, output_dir:
 
     lpc = attributed["last_paid_click"]
     in_sources = attributed["last_paid_click_in_sources"]
-    then_sources = lpc.filter(attribution.is_from(attribution.AD_PLATFORMS, "utm_source"))
+    then_sources = lpc.filter(is_from(AD_PLATFORMS, "utm_source"))
     builders: dict[str, Callable[[], DataFrame]] = {
         "attributed_visitors": lambda: reports.attributed_visitors(lpc),
         "daily_channel_performance": lambda: reports.daily_channel_performance(lpc, *feeds),
