@@ -14,10 +14,9 @@ building visits x leads.
 Plan shape: the visit is picked with ``max`` over a struct in an
 aggregation that pre-combines each visitor's rows in every map task before
 the shuffle, so a visitor owning a large share of the visits costs one row
-per task, not a task of its own. The picked visits (one row per visitor,
-partitioned by visitor) are left-joined to the leads and a ``min`` over a
-struct keeps the earliest matching lead; the visit table is scanned and
-shuffled once.
+per task, not a task of its own. The lead is picked by an inner join and a
+``min`` over a struct, so a visitor owning a large share of the leads can be
+split as well; the visit table is scanned and shuffled once.
 """
 
 from __future__ import annotations
@@ -66,29 +65,33 @@ def attach_first_lead(visits: DataFrame, leads: DataFrame) -> DataFrame:
     times never match. Adds lead_id, created_at, amount, closing_reason,
     status_id (null when no lead qualifies).
 
-    The visits are used once: they are joined to the leads and the earliest
-    matching lead is kept per visitor. Both steps key on visitor_id, and the
-    visits arrive partitioned by it, so only the leads are shuffled and the
-    final aggregation needs no exchange of its own.
+    The lead is picked by an inner join of the visits with the leads and a
+    ``min`` per visitor; an inner join lets adaptive execution split a
+    visitor with very many leads on either side. A one-to-one left join then
+    restores visitors without a lead. Both joins read the same visits with
+    the same filter, so their shuffle is computed once and reused; visits
+    without a visitor id, which cannot match, are passed through on their own.
     """
     lead_cols = leads.select(F.col("visitor_id").alias("lead_visitor_id"), *ATTRIBUTED_LEAD)
-    joined = visits.join(
-        lead_cols,
-        (visits["visitor_id"] == lead_cols["lead_visitor_id"])
-        & (visits["visit_date"] <= lead_cols["created_at"]),
-        "left",
-    )
-    visit_cols = [c for c in visits.columns if c != "visitor_id"]
-    matched_lead = F.when(F.col("lead_visitor_id").isNotNull(), F.struct(*_LEAD_PREFERENCE))
-    picked = joined.groupBy("visitor_id").agg(
-        F.any_value(F.struct(*visit_cols)).alias("visit"),
-        F.min(matched_lead).alias("lead"),
+    keyed = visits.filter(F.col("visitor_id").isNotNull())
+    matched = (
+        keyed.select("visitor_id", "visit_date")
+        .join(
+            lead_cols,
+            (F.col("visitor_id") == F.col("lead_visitor_id"))
+            & (F.col("visit_date") <= F.col("created_at")),
+            "inner",
+        )
+        .groupBy("visitor_id")
+        .agg(F.min(F.struct(*_LEAD_PREFERENCE)).alias("lead"))
     )
-    return picked.select(
-        "visitor_id",
-        *[F.col(f"visit.{c}").alias(c) for c in visit_cols],
-        *[F.col(f"lead.{c}").alias(c) for c in ATTRIBUTED_LEAD],
+    lead_fields = [F.col(f"lead.{c}").alias(c) for c in ATTRIBUTED_LEAD]
+    with_lead = keyed.join(matched, "visitor_id", "left").select(*visits.columns, *lead_fields)
+    no_id = visits.filter(F.col("visitor_id").isNull()).select(
+        *visits.columns,
+        *[F.lit(None).cast(lead_cols.schema[c].dataType).alias(c) for c in ATTRIBUTED_LEAD],
     )
+    return with_lead.unionByName(no_id)
 
 
 def last_touch(sessions: DataFrame, leads: DataFrame, competes: Column | None = None) -> DataFrame:
