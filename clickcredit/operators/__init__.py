@@ -2,6 +2,8 @@
 
 from clickcredit.operators.attribution import (
     attach_first_lead,
+    first_and_last_paid_click,
+    first_and_last_visit_per_visitor,
     last_click,
     last_paid_click,
     last_paid_click_in_sources,
@@ -53,6 +55,8 @@ __all__ = [
     "cell_totals",
     "daily_ad_spend",
     "days_to_lead",
+    "first_and_last_paid_click",
+    "first_and_last_visit_per_visitor",
     "hot_keys",
     "is_from",
     "is_paid",

@@ -58,6 +58,39 @@ def latest_visit_per_visitor(sessions: DataFrame) -> DataFrame:
     )
 
 
+def first_and_last_visit_per_visitor(sessions: DataFrame) -> DataFrame:
+    """One row per visitor_id (null ids form one visitor): first and latest visit.
+
+    The latest visit is the one :func:`latest_visit_per_visitor` picks. The
+    first is the earliest dated visit; a visit without a time is first only
+    when the visitor has no dated one, and among visits at the same instant
+    the smallest (source, medium, campaign) wins, a null value before any
+    text. Both are picked in the same aggregation, so the visits are
+    shuffled once, pre-combined per visitor in every map task.
+
+    Columns: visitor_id, first_visit_date, first_source, first_medium,
+    first_campaign, last_visit_date, last_source, last_medium, last_campaign.
+    """
+    visit = F.struct(
+        F.col("visit_date").isNull().alias("undated"),
+        F.col("visit_date"),
+        F.col("source"),
+        F.col("medium"),
+        F.col("campaign"),
+    )
+    picked = sessions.groupBy("visitor_id").agg(
+        F.min(visit).alias("first"), F.max(visit).alias("last")
+    )
+    return picked.select(
+        "visitor_id",
+        *[
+            F.col(f"{which}.{field}").alias(f"{which}_{field}")
+            for which in ("first", "last")
+            for field in ("visit_date", "source", "medium", "campaign")
+        ],
+    )
+
+
 def attach_first_lead(visits: DataFrame, leads: DataFrame) -> DataFrame:
     """Attach to each visit row its visitor's first lead at or after visit_date.
 
@@ -138,6 +171,15 @@ def last_paid_click_then_sources(
     return last_paid_click(sessions, leads, organic).filter(is_from(sources, "utm_source"))
 
 
+def first_and_last_paid_click(sessions: DataFrame, organic: str = ORGANIC) -> DataFrame:
+    """Each visitor's first paid click next to their last one.
+
+    The same visits compete as in :func:`last_paid_click`; the last paid
+    click here is the visit that attribution credits.
+    """
+    return first_and_last_visit_per_visitor(sessions.filter(is_paid("medium", organic)))
+
+
 def last_click(sessions: DataFrame, leads: DataFrame) -> DataFrame:
     """Last click of any kind; organic and direct visits compete too."""
     return last_touch(sessions, leads, None)

@@ -1,0 +1,112 @@
+-- Per week and vk or yandex campaign: totals, unit costs and ROI.
+with ranked as (
+    select
+        s.visitor_id,
+        s.visit_date,
+        s.source as utm_source,
+        s.medium as utm_medium,
+        s.campaign as utm_campaign,
+        l.lead_id,
+        l.created_at,
+        l.amount,
+        l.closing_reason,
+        l.status_id,
+        row_number() over (
+            partition by s.visitor_id
+            order by
+                s.visit_date desc nulls first,
+                s.source desc nulls last,
+                s.medium desc nulls last,
+                s.campaign desc nulls last,
+                l.created_at asc nulls first,
+                l.lead_id asc nulls first,
+                l.amount asc nulls first,
+                l.closing_reason asc nulls first,
+                l.status_id asc nulls first
+        ) as rn
+    from sessions as s
+    left join leads as l
+        on s.visitor_id = l.visitor_id
+        and s.visit_date <= l.created_at
+    where s.medium is not null and s.medium <> 'organic' and s.source in ('vk', 'yandex')
+),
+
+lpc as (
+    select
+        visitor_id, visit_date, utm_source, utm_medium, utm_campaign,
+        lead_id, created_at, amount, closing_reason, status_id
+    from ranked
+    where rn = 1
+),
+
+ads as (
+    select
+        cast(campaign_date as date) as campaign_date,
+        utm_source,
+        utm_medium,
+        utm_campaign,
+        cast(sum(daily_spent) as bigint) as daily_spent
+    from vk_ads
+    group by 1, 2, 3, 4
+    union all
+    select
+        cast(campaign_date as date) as campaign_date,
+        utm_source,
+        utm_medium,
+        utm_campaign,
+        cast(sum(daily_spent) as bigint) as daily_spent
+    from ya_ads
+    group by 1, 2, 3, 4
+),
+
+metrics as (
+select
+    cast(lpc.visit_date as date) as visit_date,
+    lpc.utm_source,
+    lpc.utm_medium,
+    lpc.utm_campaign,
+    cast(count(distinct lpc.visitor_id) as bigint) as visitors_count,
+    cast(coalesce(u.daily_spent, 0) as bigint) as total_cost,
+    cast(count(distinct lpc.lead_id) as bigint) as leads_count,
+    cast(count(lpc.lead_id) filter (where lpc.status_id = 142) as bigint) as purchases_count,
+    cast(coalesce(sum(lpc.amount), 0) as bigint) as revenue
+from lpc
+left join ads as u
+    on u.campaign_date = cast(lpc.visit_date as date)
+    and u.utm_source = lpc.utm_source
+    and u.utm_medium = lpc.utm_medium
+    and u.utm_campaign = lpc.utm_campaign
+group by 1, 2, 3, 4, coalesce(u.daily_spent, 0)
+),
+
+totals as (
+    select
+        date_trunc('week', visit_date) as start_week,
+        utm_source,
+        utm_medium,
+        utm_campaign,
+        sum(visitors_count) as v,
+        sum(leads_count) as l,
+        sum(purchases_count) as p,
+        sum(total_cost) as c,
+        sum(revenue) as r
+    from metrics
+    group by 1, 2, 3, 4
+)
+
+select
+    cast(start_week as date) as start_week,
+    utm_source,
+    utm_medium,
+    utm_campaign,
+    cast(v as bigint) as visitors_sum,
+    cast(l as bigint) as leads_sum,
+    cast(p as bigint) as purchases_sum,
+    cast(c as bigint) as total_cost_sum,
+    cast(r as bigint) as revenue_sum,
+    cast(case when v = 0 then 0 else (case when (v) = 0 then null else sign(c) * sign(v) * ((2 * abs(c) + abs(v)) // (2 * abs(v))) end) end as bigint) as cpu,
+    cast(case when l = 0 then 0 else (case when (l) = 0 then null else sign(c) * sign(l) * ((2 * abs(c) + abs(l)) // (2 * abs(l))) end) end as bigint) as cpl,
+    cast(case when p = 0 then 0 else (case when (p) = 0 then null else sign(c) * sign(p) * ((2 * abs(c) + abs(p)) // (2 * abs(p))) end) end as bigint) as cppu,
+    cast(case when c = 0 then 0 else (case when (c) = 0 then null else sign((r - c) * 100) * sign(c) * ((2 * abs((r - c) * 100) + abs(c)) // (2 * abs(c))) end) end as bigint) as roi
+from totals
+order by start_week, roi desc

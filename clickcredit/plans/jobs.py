@@ -110,6 +110,18 @@ def last_click(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cells.with_visit_day(attribution.last_click(t.sessions, t.leads))
 
 
+def first_touch_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each visitor's first paid click next to the last one."""
+    return attribution.first_and_last_paid_click(_scan_sessions(spark, tables_dir))
+
+
+def channel_first_and_last_touch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per channel: visitors it brought first and visitors it brought last."""
+    return reports.channel_first_and_last_touch(
+        attribution.first_and_last_paid_click(_scan_sessions(spark, tables_dir))
+    )
+
+
 def session_recency_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Paid visits numbered newest first within each visitor."""
     return ranking.session_recency_rank(_scan_sessions(spark, tables_dir))
@@ -190,6 +202,14 @@ def unit_economics(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def channel_roi_by_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per week and vk or yandex campaign: totals, unit costs and ROI."""
+    t = MarketingTables.load(spark, tables_dir)
+    return reports.channel_roi_by_week(
+        attribution.last_paid_click_in_sources(t.sessions, t.leads), *t.ad_feeds
+    )
+
+
 def channel_visitors_by_weekday(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Attributed visitors per channel and weekday."""
     t = MarketingTables.load(spark, tables_dir)

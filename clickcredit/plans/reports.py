@@ -73,6 +73,40 @@ def attributed_visitors(
     return attributed.select(*ATTRIBUTED).orderBy(*keys, *_asc("visitor_id")).limit(limit)
 
 
+def channel_first_and_last_touch(first_and_last: DataFrame) -> DataFrame:
+    """Per channel: visitors whose first paid click it was, and whose last.
+
+    Takes one row per visitor with first_* and last_* channel columns (see
+    :func:`clickcredit.operators.attribution.first_and_last_paid_click`) and
+    counts non-null visitor ids on each side, so channels that open journeys
+    can be told from channels that close them. Each visitor row becomes two
+    rows in the same pass, one per side, before one aggregation per channel.
+    Ordered by last_touch_visitors descending, then channel.
+    """
+    sides = F.explode(
+        F.array(
+            *[
+                F.struct(
+                    F.col(f"{side}_source").alias("utm_source"),
+                    F.col(f"{side}_medium").alias("utm_medium"),
+                    F.col(f"{side}_campaign").alias("utm_campaign"),
+                    F.lit(side == "first").alias("is_first"),
+                )
+                for side in ("first", "last")
+            ]
+        )
+    )
+    touches = first_and_last.filter(F.col("visitor_id").isNotNull()).select(sides.alias("t"))
+    return (
+        touches.groupBy(*[F.col(f"t.{c}").alias(c) for c in CHANNEL])
+        .agg(
+            F.count(F.when(F.col("t.is_first"), F.lit(1))).alias("first_touch_visitors"),
+            F.count(F.when(~F.col("t.is_first"), F.lit(1))).alias("last_touch_visitors"),
+        )
+        .orderBy(F.col("last_touch_visitors").desc(), *_asc(*CHANNEL))
+    )
+
+
 # ------------------------------------------------------------------- cell level
 
 
@@ -121,21 +155,23 @@ def cell_metrics_zero_filled(attributed: DataFrame, *feeds: DataFrame) -> DataFr
     )
 
 
-def unit_economics(attributed: DataFrame, *feeds: DataFrame) -> DataFrame:
-    """Per channel: totals, cost per visitor, lead and purchase, and ROI in percent.
-
-    Sums :func:`cell_metrics_zero_filled` per channel. Ratios are rounded half
-    away from zero and are 0 on a zero divisor; ROI is (revenue - cost) /
-    cost x 100. Ordered by ROI descending.
-    """
-    cells = cell_metrics_zero_filled(attributed, *feeds)
-    totals = cells.groupBy(*CHANNEL).agg(
+def _channel_totals(cells: DataFrame, *keys: Column) -> DataFrame:
+    """Sums of zero-filled cell metrics per ``keys``."""
+    return cells.groupBy(*keys).agg(
         F.sum("visitors_count").cast("long").alias("visitors_sum"),
         F.sum("leads_count").cast("long").alias("leads_sum"),
         F.sum("purchases_count").cast("long").alias("purchases_sum"),
         F.sum("total_cost").cast("long").alias("total_cost_sum"),
         F.sum("revenue").cast("long").alias("revenue_sum"),
     )
+
+
+def _unit_costs(totals: DataFrame, *keys: str) -> DataFrame:
+    """Cost per visitor, lead and purchase, and ROI in percent, of summed totals.
+
+    Ratios are rounded half away from zero and are 0 on a zero divisor; ROI
+    is (revenue - cost) / cost x 100.
+    """
     cost = F.col("total_cost_sum")
 
     def per(divisor: str) -> Column:
@@ -146,7 +182,7 @@ def unit_economics(attributed: DataFrame, *feeds: DataFrame) -> DataFrame:
         rounded_ratio_long((F.col("revenue_sum") - cost) * 100, cost)
     )
     return totals.select(
-        *CHANNEL,
+        *keys,
         "visitors_sum",
         "leads_sum",
         "purchases_sum",
@@ -156,7 +192,34 @@ def unit_economics(attributed: DataFrame, *feeds: DataFrame) -> DataFrame:
         per("leads_sum").alias("cpl"),
         per("purchases_sum").alias("cppu"),
         roi.alias("roi"),
-    ).orderBy(F.col("roi").desc_nulls_last())
+    )
+
+
+def unit_economics(attributed: DataFrame, *feeds: DataFrame) -> DataFrame:
+    """Per channel: totals, cost per visitor, lead and purchase, and ROI in percent.
+
+    Sums :func:`cell_metrics_zero_filled` per channel. Ordered by ROI
+    descending.
+    """
+    cells = cell_metrics_zero_filled(attributed, *feeds)
+    totals = _channel_totals(cells, *[F.col(c) for c in CHANNEL])
+    return _unit_costs(totals, *CHANNEL).orderBy(F.col("roi").desc_nulls_last())
+
+
+def channel_roi_by_week(attributed: DataFrame, *feeds: DataFrame) -> DataFrame:
+    """Per week (its Monday) and channel: the :func:`unit_economics` figures.
+
+    The same zero-filled cell metrics summed per week instead of over the
+    whole span, so a channel's cost per purchase and ROI can be followed
+    week by week. Ordered by week, then ROI descending.
+    """
+    cells = cell_metrics_zero_filled(attributed, *feeds)
+    totals = _channel_totals(
+        cells, week_start(F.col("visit_date")).alias("start_week"), *[F.col(c) for c in CHANNEL]
+    )
+    return _unit_costs(totals, "start_week", *CHANNEL).orderBy(
+        F.col("start_week").asc_nulls_last(), F.col("roi").desc_nulls_last()
+    )
 
 
 def _spend_multiplier() -> Column:

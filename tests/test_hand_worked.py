@@ -202,3 +202,58 @@ def test_simultaneous_visits_go_to_the_largest_channel(spark, tmp_path):
     d_row = [r for r in jobs.last_paid_click(spark, folder).collect() if r.visitor_id == "d"][0]
     assert (d_row.utm_source, d_row.utm_campaign) == ("yandex", "c2")
     assert compare(jobs.last_paid_click(spark, folder), folder, reference_sql("last_paid_click")) == []
+
+
+def test_first_touch_channel(spark, tables):
+    got = {
+        r.visitor_id: (r.first_visit_date, r.first_source, r.first_campaign, r.last_source, r.last_campaign)
+        for r in jobs.first_touch_channel(spark, tables).collect()
+    }
+    assert got == {
+        "a": (ts(1, 9), "vk", "c1", "yandex", "c2"),
+        "b": (ts(2, 23, 50), "yandex", "c2", "yandex", "c2"),
+        "c": (ts(1, 12), "vk", "c1", "telegram", "c3"),
+        "d": (ts(1, 15), "vk", "c1", "vk", "c1"),
+        "f": (ts(7, 18), "vk", None, "vk", None),
+    }
+
+
+def test_channel_first_and_last_touch(spark, tables):
+    assert rows(jobs.channel_first_and_last_touch(spark, tables)) == [
+        ("yandex", "cpc", "c2", 1, 2),
+        ("telegram", "social", "c3", 0, 1),
+        ("vk", "cpc", "c1", 3, 1),
+        ("vk", "cpc", None, 1, 1),
+    ]
+
+
+def test_channel_roi_by_week(spark, tables):
+    # every visit day falls in the week starting Monday 2024-01-01
+    assert rows(jobs.channel_roi_by_week(spark, tables)) == [
+        (d(1), "vk", "cpc", "c1", 2, 1, 1, 100, 500, 50, 100, 100, 400),
+        (d(1), "yandex", "cpc", "c2", 2, 2, 1, 300, 1000, 150, 150, 300, 233),
+        (d(1), "vk", "cpc", None, 1, 1, 1, 0, 200, 0, 0, 0, 0),
+    ]
+
+
+def test_first_touch_ties_and_undated_visits(spark, tmp_path):
+    # made-up visits: two at the same instant, and one visitor with an undated visit
+    sessions = [
+        ("p", ts(3, 10), "yandex", "cpc", "z"),
+        ("p", ts(3, 10), "vk", "cpc", "b"),
+        ("p", ts(3, 10), "vk", "cpc", None),
+        ("q", None, "vk", "cpc", "u"),
+        ("q", ts(2, 8), "yandex", "cpc", "k"),
+        ("r", None, "vk", "cpm", "only"),
+    ]
+    folder = write_fixture(spark, str(tmp_path), sessions=sessions)
+    got = {
+        r.visitor_id: (r.first_visit_date, r.first_campaign, r.last_visit_date, r.last_campaign)
+        for r in jobs.first_touch_channel(spark, folder).collect()
+    }
+    assert got == {
+        "p": (ts(3, 10), None, ts(3, 10), "z"),
+        "q": (ts(2, 8), "k", None, "u"),
+        "r": (None, "only", None, "only"),
+    }
+    assert compare(jobs.first_touch_channel(spark, folder), folder, reference_sql("first_touch_channel")) == []
