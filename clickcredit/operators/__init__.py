@@ -28,6 +28,7 @@ from clickcredit.operators.filters import (
     purchases,
     sessions_in_sources,
 )
+from clickcredit.operators.multi_touch import lead_shares, linear_credit
 from clickcredit.operators.ranking import number_within_key, session_recency_rank
 from clickcredit.operators.skew import hot_keys, salt_hot_keys
 from clickcredit.operators.spend import (
@@ -66,7 +67,9 @@ __all__ = [
     "last_paid_click_then_sources",
     "last_touch",
     "latest_visit_per_visitor",
+    "lead_shares",
     "leads_with_status",
+    "linear_credit",
     "number_within_key",
     "paid_sessions",
     "pair_visits_with_leads",

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clickcredit.operators import attribution, cells, filters, ranking, spend
-from clickcredit.operators import pairs
+from clickcredit.operators import multi_touch, pairs
 from clickcredit.plans import reports
 from clickcredit.session import new_work_path
 from clickcredit.sources import csv_files
@@ -122,6 +122,12 @@ def channel_first_and_last_touch(spark: SparkSession, tables_dir: str) -> DataFr
     )
 
 
+def linear_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Leads, purchases and revenue per channel, each lead split evenly over its earlier paid visits."""
+    t = MarketingTables.load(spark, tables_dir)
+    return multi_touch.linear_credit(t.sessions, t.leads)
+
+
 def session_recency_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Paid visits numbered newest first within each visitor."""
     return ranking.session_recency_rank(_scan_sessions(spark, tables_dir))
