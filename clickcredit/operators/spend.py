@@ -22,6 +22,7 @@ from clickcredit.functions.calendar import to_day
 SPEND_CELL = ["campaign_date", "utm_source", "utm_medium", "utm_campaign"]
 # Cell columns named as on the attributed side.
 CELL = ["visit_date", "utm_source", "utm_medium", "utm_campaign"]
+_FEED = "_feed"
 
 
 def ad_feeds_union(*feeds: DataFrame) -> DataFrame:
@@ -39,21 +40,24 @@ def daily_ad_spend(*feeds: DataFrame, zero_fill: bool = False) -> DataFrame:
     Columns: campaign_date (date), utm_source, utm_medium, utm_campaign,
     daily_spent. daily_spent is null when all lines of the cell are null,
     unless ``zero_fill`` makes it 0.
+
+    The lines of all feeds are tagged with their feed and summed in one
+    aggregation keyed by feed and cell, so the feeds share one shuffle and
+    each map task combines a cell's lines before it.
     """
-    per_feed = []
-    for feed in feeds:
-        total = F.sum("daily_spent")
-        if zero_fill:
-            total = F.coalesce(total, F.lit(0).cast("long"))
-        per_feed.append(
-            feed.groupBy(
-                to_day(F.col("campaign_date")).alias("campaign_date"),
-                "utm_source",
-                "utm_medium",
-                "utm_campaign",
-            ).agg(total.cast("long").alias("daily_spent"))
-        )
-    return ad_feeds_union(*per_feed)
+    tagged = ad_feeds_union(
+        *[feed.withColumn(_FEED, F.lit(i)) for i, feed in enumerate(feeds)]
+    )
+    total = F.sum("daily_spent")
+    if zero_fill:
+        total = F.coalesce(total, F.lit(0).cast("long"))
+    return tagged.groupBy(
+        _FEED,
+        to_day(F.col("campaign_date")).alias("campaign_date"),
+        "utm_source",
+        "utm_medium",
+        "utm_campaign",
+    ).agg(total.cast("long").alias("daily_spent")).drop(_FEED)
 
 
 def _joinable(spend: DataFrame) -> DataFrame:
