@@ -33,7 +33,7 @@ from clickcredit.operators.filters import ORGANIC, is_paid
 from clickcredit.session import new_work_path
 from clickcredit.sources.schemas import SESSIONS
 from clickcredit.sources.tables import scan_leads, table_path
-from clickcredit.streaming.keyed_log import read_current, stream_source_path, write_batch
+from clickcredit.streaming.keyed_log import COMPACT_EVERY, batch_writer, read_current, stream_source_path
 
 
 # Rows the two streaming queries publish per batch.
@@ -85,11 +85,13 @@ def start_latest_paid_visits(
     folders: StreamFolders,
     organic: str = ORGANIC,
     process_available_only: bool = True,
+    compact_every: int = COMPACT_EVERY,
 ):
     """Keep each visitor's latest paid visit current; returns the streaming query.
 
     A late visit newer than the current choice replaces it; an older one
-    changes nothing. The state holds one row per visitor.
+    changes nothing. The state holds one row per visitor. Every
+    ``compact_every`` batches the result table gets a snapshot.
     """
     latest = (
         visits.filter(is_paid("medium", organic))
@@ -114,7 +116,7 @@ def start_latest_paid_visits(
         )
     )
     builder = latest.writeStream.outputMode("update").foreachBatch(
-        lambda changed, batch_id: write_batch(changed, batch_id, folders.table)
+        batch_writer(folders.table, ["visitor_id"], LATEST_VISIT, compact_every)
     )
     return _run(builder, folders, process_available_only)
 
@@ -125,13 +127,18 @@ def current_last_paid_click(spark: SparkSession, folders: StreamFolders, leads:
     return attach_first_lead(visits, leads).select(*ATTRIBUTED)
 
 
-def start_daily_visits(visits: DataFrame, folders: StreamFolders, process_available_only: bool = True):
+def start_daily_visits(
+    visits: DataFrame,
+    folders: StreamFolders,
+    process_available_only: bool = True,
+    compact_every: int = COMPACT_EVERY,
+):
     """Keep the visit count per calendar day current; returns the streaming query."""
     daily = visits.groupBy(to_day(F.col("visit_date")).alias("day")).agg(
         F.count("visitor_id").alias("count_visitor")
     )
     builder = daily.writeStream.outputMode("update").foreachBatch(
-        lambda changed, batch_id: write_batch(changed, batch_id, folders.table)
+        batch_writer(folders.table, ["day"], DAY_COUNT, compact_every)
     )
     return _run(builder, folders, process_available_only)
 

@@ -78,3 +78,39 @@ def test_daily_visit_stream_counts_each_visit_once(spark, odd_dir, tmp_path):
     _arrive(files[2:], arrivals)
     start_daily_visits(read_visit_stream(spark, arrivals, files_per_batch=2), folders)
     assert _sorted(current_daily_visits(spark, folders)) == _sorted(daily_visits(t.sessions))
+
+
+def test_snapshots_keep_the_result_and_bound_the_read(spark, odd_dir, tmp_path):
+    from clickcredit.streaming.keyed_log import latest_snapshot, snapshot_root
+
+    arrivals = os.path.join(tmp_path, "arrivals")
+    os.makedirs(arrivals)
+    staged = os.path.join(tmp_path, "staged")
+    _arrivals(odd_dir, staged)
+    t = MarketingTables.load(spark, odd_dir)
+    files = _files(staged)
+    folders = StreamFolders.below(os.path.join(tmp_path, "state"))
+
+    _arrive(files[:3], arrivals)
+    start_latest_paid_visits(read_visit_stream(spark, arrivals, files_per_batch=1), folders, compact_every=2)
+    assert latest_snapshot(spark, folders.table) == 1
+    _arrive(files[3:], arrivals)
+    start_latest_paid_visits(read_visit_stream(spark, arrivals, files_per_batch=1), folders, compact_every=2)
+    # batches 0 to 4: snapshots after batches 1 and 3, batch 4 read from its own folder
+    assert sorted(os.listdir(snapshot_root(folders.table))) == ["upto_batch=1", "upto_batch=3"]
+    assert latest_snapshot(spark, folders.table) == 3
+
+    streamed = current_last_paid_click(spark, folders, t.leads)
+    assert _sorted(streamed) == _sorted(last_paid_click(t.sessions, t.leads))
+
+
+def test_daily_visits_with_snapshots(spark, odd_dir, tmp_path):
+    arrivals = os.path.join(tmp_path, "arrivals")
+    os.makedirs(arrivals)
+    staged = os.path.join(tmp_path, "staged")
+    _arrivals(odd_dir, staged)
+    t = MarketingTables.load(spark, odd_dir)
+    _arrive(_files(staged), arrivals)
+    folders = StreamFolders.below(os.path.join(tmp_path, "state"))
+    start_daily_visits(read_visit_stream(spark, arrivals, files_per_batch=1), folders, compact_every=1)
+    assert _sorted(current_daily_visits(spark, folders)) == _sorted(daily_visits(t.sessions))
