@@ -28,7 +28,13 @@ from clickcredit.operators.filters import (
     purchases,
     sessions_in_sources,
 )
-from clickcredit.operators.multi_touch import lead_shares, linear_credit
+from clickcredit.operators.multi_touch import (
+    credit_per_channel,
+    decayed_lead_shares,
+    lead_shares,
+    linear_credit,
+    time_decay_credit,
+)
 from clickcredit.operators.ranking import number_within_key, session_recency_rank
 from clickcredit.operators.skew import hot_keys, salt_hot_keys
 from clickcredit.operators.spend import (
@@ -54,7 +60,9 @@ __all__ = [
     "cell_metrics",
     "cell_spend",
     "cell_totals",
+    "credit_per_channel",
     "daily_ad_spend",
+    "decayed_lead_shares",
     "days_to_lead",
     "first_and_last_paid_click",
     "first_and_last_visit_per_visitor",
@@ -80,5 +88,6 @@ __all__ = [
     "sessions_in_sources",
     "spend_rows_per_cell",
     "spend_values_per_cell",
+    "time_decay_credit",
     "touchpoints",
 ]

@@ -1,9 +1,11 @@
-"""Linear multi-touch credit: each lead split evenly over the paid visits before it.
+"""Multi-touch credit: each lead split over the paid visits before it.
 
 Last-touch attribution gives a lead to one visit. Linear credit gives each of
 the visitor's paid visits at or before the lead an equal share 1/n of it,
 where n is the number of such visits (a repeated row is a visit of its own),
-so channels that open or nurture a journey are credited too. A lead without
+so channels that open or nurture a journey are credited too. Time-decay
+credit weighs each such visit by 2^(-d / half-life), d being whole days from
+the visit day to the lead day, so recent visits count more. A lead without
 any such visit is not credited.
 
 Plan shape: visit-lead pairs are built with hot visitors salted (see
@@ -22,11 +24,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickcredit.functions.calendar import to_day, whole_days_since_day
 from clickcredit.operators.filters import ORGANIC, PURCHASE_STATUS, is_paid, is_purchase
 from clickcredit.operators.pairs import pair_visits_with_leads
 
 CHANNEL = ["utm_source", "utm_medium", "utm_campaign"]
 _WHOLE = "decimal(20,0)"
+# Default half-life of time-decay credit, in days.
+HALF_LIFE_DAYS = 7.0
+# Time-decay weights are whole numbers: a visit on the lead's latest visit day weighs this much.
+_WEIGHT_UNIT = 10**9
 
 
 def lead_shares(
@@ -58,22 +65,54 @@ def lead_shares(
     )
 
 
-def linear_credit(
+def decayed_lead_shares(
     sessions: DataFrame,
     leads: DataFrame,
+    half_life_days: float = HALF_LIFE_DAYS,
     organic: str = ORGANIC,
-    paid_status: int = PURCHASE_STATUS,
     **skew,
 ) -> DataFrame:
-    """Leads, purchases and revenue per channel under linear credit.
+    """Like :func:`lead_shares`, with each visit weighted by 2^(-days / ``half_life_days``).
+
+    Visits are counted per lead, channel and whole days to the lead before
+    any weight is taken. A weight is measured from the lead's most recent
+    visit day (weight 1) and kept as a whole number of 10^-9, so a lead's
+    total weight is never 0 and shares are exact quotients of whole numbers.
+    """
+    paid = sessions.filter(is_paid("medium", organic))
+    pairs = pair_visits_with_leads(paid, leads, lead_after_visit=True, how="inner", **skew)
+    days = whole_days_since_day(to_day(F.col("visit_date")), F.col("created_at"))
+    per_day = pairs.groupBy("lead_id", "amount", "status_id", *CHANNEL, days.alias("days")).agg(
+        F.count(F.lit(1)).alias("touches")
+    )
+    lead = Window.partitionBy("lead_id")
+    decay = F.pow(
+        F.lit(0.5), (F.col("days") - F.min("days").over(lead)) / F.lit(float(half_life_days))
+    )
+    weighted = per_day.withColumn(
+        "weight", F.round(F.col("touches") * decay * F.lit(_WEIGHT_UNIT)).cast("long")
+    )
+    total = F.sum("weight").over(lead).cast(_WHOLE)
+    share = (F.col("weight").cast(_WHOLE) / total).cast("decimal(20,18)")
+    amount = F.coalesce(F.col("amount"), F.lit(0)).cast("decimal(19,0)")
+    return weighted.select(
+        "lead_id",
+        "amount",
+        "status_id",
+        *CHANNEL,
+        "touches",
+        share.alias("share"),
+    ).withColumn("revenue_share", amount * F.col("share"))
+
+
+def credit_per_channel(shares: DataFrame, paid_status: int = PURCHASE_STATUS) -> DataFrame:
+    """Channel sums of lead shares: touches, leads, purchases and revenue credit.
 
     Columns: utm_source, utm_medium, utm_campaign, touches (visit-lead pairs),
     leads_credit and purchases_credit (decimal(38,6)), revenue_credit
-    (decimal(38,2)); rounded half up at the end. Over all channels
-    leads_credit adds up to the number of leads with an earlier paid visit.
-    Ordered by revenue_credit descending, then channel.
+    (decimal(38,2)); rounded half up at the end. Ordered by revenue_credit
+    descending, then channel.
     """
-    shares = lead_shares(sessions, leads, organic, **skew)
     purchase_share = F.when(is_purchase("status_id", paid_status), F.col("share")).otherwise(
         F.lit(0)
     )
@@ -90,3 +129,34 @@ def linear_credit(
             *[F.col(c).asc_nulls_last() for c in CHANNEL],
         )
     )
+
+
+def linear_credit(
+    sessions: DataFrame,
+    leads: DataFrame,
+    organic: str = ORGANIC,
+    paid_status: int = PURCHASE_STATUS,
+    **skew,
+) -> DataFrame:
+    """Leads, purchases and revenue per channel under linear credit.
+
+    Columns as in :func:`credit_per_channel`. Over all channels leads_credit
+    adds up to the number of leads with an earlier paid visit.
+    """
+    return credit_per_channel(lead_shares(sessions, leads, organic, **skew), paid_status)
+
+
+def time_decay_credit(
+    sessions: DataFrame,
+    leads: DataFrame,
+    half_life_days: float = HALF_LIFE_DAYS,
+    organic: str = ORGANIC,
+    paid_status: int = PURCHASE_STATUS,
+    **skew,
+) -> DataFrame:
+    """Leads, purchases and revenue per channel under time-decay credit.
+
+    Columns as in :func:`credit_per_channel`.
+    """
+    shares = decayed_lead_shares(sessions, leads, half_life_days, organic, **skew)
+    return credit_per_channel(shares, paid_status)

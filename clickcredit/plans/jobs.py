@@ -128,6 +128,12 @@ def linear_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     return multi_touch.linear_credit(t.sessions, t.leads)
 
 
+def time_decay_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Leads, purchases and revenue per channel, recent paid visits weighing more (7-day half-life)."""
+    t = MarketingTables.load(spark, tables_dir)
+    return multi_touch.time_decay_credit(t.sessions, t.leads)
+
+
 def session_recency_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Paid visits numbered newest first within each visitor."""
     return ranking.session_recency_rank(_scan_sessions(spark, tables_dir))

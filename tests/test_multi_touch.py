@@ -12,7 +12,7 @@ import pytest
 
 from clickcredit.operators import multi_touch
 from clickcredit.plans import jobs
-from tests.fixture_tables import write_fixture
+from tests.fixture_tables import ts, write_fixture
 
 
 @pytest.fixture(scope="module")
@@ -30,8 +30,11 @@ def test_hand_worked(spark, tables):
     ]
 
 
-def brute_force(tables_dir: str) -> dict:
-    """Per channel: touches and exact credits, pairing every paid visit with every later lead."""
+def brute_force(tables_dir: str, half_life: float | None = None) -> dict:
+    """Per channel: touches and credits, pairing every paid visit with every later lead.
+
+    Linear credit (``half_life`` None) is exact; time-decay weights are floats.
+    """
     visits = pq.read_table(os.path.join(tables_dir, "sessions.parquet")).to_pylist()
     leads = pq.read_table(os.path.join(tables_dir, "leads.parquet")).to_pylist()
     by_visitor = defaultdict(list)
@@ -46,8 +49,13 @@ def brute_force(tables_dir: str) -> dict:
         if lead["visitor_id"] is None:
             continue
         touches = [v for v in by_visitor.get(lead["visitor_id"], []) if v["visit_date"] <= lead["created_at"]]
-        for v in touches:
-            share = Fraction(1, len(touches))
+        if half_life is None:
+            weights = [Fraction(1)] * len(touches)
+        else:
+            days = [(lead["created_at"].date() - v["visit_date"].date()).days for v in touches]
+            weights = [Fraction(0.5 ** ((d - min(days)) / half_life)) for d in days]
+        for v, w in zip(touches, weights):
+            share = w / sum(weights)
             row = out[(v["source"], v["medium"], v["campaign"])]
             row[0] += 1
             row[1] += share
@@ -89,3 +97,37 @@ def test_hot_visitor_salting_keeps_results(spark, tables):
     plain = multi_touch.linear_credit(sessions, leads).collect()
     salted = multi_touch.linear_credit(sessions, leads, hot_key_rows=1, salt_buckets=4).collect()
     assert sorted(map(tuple, plain), key=str) == sorted(map(tuple, salted), key=str)
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.001"])
+def test_time_decay_against_brute_force(spark, test_data_dir, folder):
+    tables_dir = os.path.join(test_data_dir, folder)
+    expected = brute_force(tables_dir, half_life=multi_touch.HALF_LIFE_DAYS)
+    got = {
+        (r.utm_source, r.utm_medium, r.utm_campaign): r
+        for r in jobs.time_decay_attribution(spark, tables_dir).collect()
+    }
+    assert set(got) == set(expected)
+    for key, (touches, leads, purchases, revenue) in expected.items():
+        r = got[key]
+        assert r.touches == touches
+        assert abs(Fraction(r.leads_credit) - leads) <= Fraction(1, 10**5)
+        assert abs(Fraction(r.purchases_credit) - purchases) <= Fraction(1, 10**5)
+        assert abs(Fraction(r.revenue_credit) - revenue) <= Fraction(1, 10) + revenue / 10**8
+    credited = sum(Fraction(r.leads_credit) for r in got.values())
+    assert abs(credited - sum(e[1] for e in expected.values())) <= Fraction(len(got), 10**6)
+
+
+def test_time_decay_halves_per_half_life(spark, tmp_path):
+    # made-up visitor with a vk visit a week before a yandex visit, and a lead on the day of the second
+    sessions = [("h", ts(1, 9), "vk", "cpc", "c1"), ("h", ts(8, 9), "yandex", "cpc", "c2")]
+    leads = [("H1", "h", ts(8, 20), 900, "won", 142, "group")]
+    folder = write_fixture(spark, str(tmp_path), sessions=sessions, leads=leads)
+    D = decimal.Decimal
+    got = [tuple(r) for r in jobs.time_decay_attribution(spark, folder).collect()]
+    assert got == [
+        ("yandex", "cpc", "c2", 1, D("0.666667"), D("0.666667"), D("600.00")),
+        ("vk", "cpc", "c1", 1, D("0.333333"), D("0.333333"), D("300.00")),
+    ]
+    linear = [tuple(r)[4:] for r in jobs.linear_attribution(spark, folder).collect()]
+    assert linear == [(D("0.500000"), D("0.500000"), D("450.00"))] * 2
