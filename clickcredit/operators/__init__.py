@@ -33,6 +33,8 @@ from clickcredit.operators.multi_touch import (
     decayed_lead_shares,
     lead_shares,
     linear_credit,
+    position_based_credit,
+    position_lead_shares,
     time_decay_credit,
 )
 from clickcredit.operators.ranking import number_within_key, session_recency_rank
@@ -80,6 +82,8 @@ __all__ = [
     "linear_credit",
     "number_within_key",
     "paid_sessions",
+    "position_based_credit",
+    "position_lead_shares",
     "pair_visits_with_leads",
     "purchases",
     "salt_hot_keys",

@@ -5,7 +5,9 @@ the visitor's paid visits at or before the lead an equal share 1/n of it,
 where n is the number of such visits (a repeated row is a visit of its own),
 so channels that open or nurture a journey are credited too. Time-decay
 credit weighs each such visit by 2^(-d / half-life), d being whole days from
-the visit day to the lead day, so recent visits count more. A lead without
+the visit day to the lead day, so recent visits count more. Position-based credit gives 40% to
+the first and 40% to the last of these visits and splits 20% evenly over the
+visits between them (half each for two visits, all for one). A lead without
 any such visit is not credited.
 
 Plan shape: visit-lead pairs are built with hot visitors salted (see
@@ -105,6 +107,62 @@ def decayed_lead_shares(
     ).withColumn("revenue_share", amount * F.col("share"))
 
 
+def _touch(prefix: str):
+    return F.struct(
+        F.col(f"{prefix}visit_date").alias("visit_date"),
+        *[F.col(f"{prefix}{c}").alias(c) for c in CHANNEL],
+    )
+
+
+def position_lead_shares(
+    sessions: DataFrame, leads: DataFrame, organic: str = ORGANIC, **skew
+) -> DataFrame:
+    """Like :func:`lead_shares`, with 40% to the first visit, 40% to the last, 20% between.
+
+    The first visit is the earliest, visits at the same instant ordered by
+    (source, medium, campaign) with null before any text; the last is the
+    latest, the largest channel winning a tie. With one visit it gets all;
+    with two, half each. The first and last visit of a lead are found from
+    the per-channel earliest and latest visits by a window over the lead, so
+    no row per visit is kept.
+    """
+    paid = sessions.filter(is_paid("medium", organic))
+    pairs = pair_visits_with_leads(paid, leads, lead_after_visit=True, how="inner", **skew)
+    per_channel = pairs.groupBy("lead_id", "amount", "status_id", *CHANNEL).agg(
+        F.count(F.lit(1)).alias("touches"),
+        F.min(_touch("")).alias("earliest"),
+        F.max(_touch("")).alias("latest"),
+    )
+    lead = Window.partitionBy("lead_id")
+    channel = F.struct(*[F.col(c) for c in CHANNEL])
+    first = F.min("earliest").over(lead)
+    last = F.max("latest").over(lead)
+    n = F.sum("touches").over(lead)
+    marked = per_channel.select(
+        "lead_id",
+        "amount",
+        "status_id",
+        *CHANNEL,
+        "touches",
+        n.alias("n"),
+        F.when(F.struct(*[first[c] for c in CHANNEL]).eqNullSafe(channel), 1).otherwise(0).alias("f"),
+        F.when(F.struct(*[last[c] for c in CHANNEL]).eqNullSafe(channel), 1).otherwise(0).alias("l"),
+    )
+    # share = num / den in whole numbers: 4/10 per end, 2/10 over the n - 2 visits between
+    middle = F.col("touches") - F.col("f") - F.col("l")
+    num = F.when(F.col("n") == 1, F.lit(1)).when(F.col("n") == 2, F.col("touches")).otherwise(
+        (F.col("f") + F.col("l")) * 4 * (F.col("n") - 2) + middle * 2
+    )
+    den = F.when(F.col("n") == 1, F.lit(1)).when(F.col("n") == 2, F.lit(2)).otherwise(
+        (F.col("n") - 2) * 10
+    )
+    share = (num.cast(_WHOLE) / den.cast(_WHOLE)).cast("decimal(20,18)")
+    amount = F.coalesce(F.col("amount"), F.lit(0)).cast("decimal(19,0)")
+    return marked.select(
+        "lead_id", "amount", "status_id", *CHANNEL, "touches", share.alias("share")
+    ).withColumn("revenue_share", amount * F.col("share"))
+
+
 def credit_per_channel(shares: DataFrame, paid_status: int = PURCHASE_STATUS) -> DataFrame:
     """Channel sums of lead shares: touches, leads, purchases and revenue credit.
 
@@ -160,3 +218,17 @@ def time_decay_credit(
     """
     shares = decayed_lead_shares(sessions, leads, half_life_days, organic, **skew)
     return credit_per_channel(shares, paid_status)
+
+
+def position_based_credit(
+    sessions: DataFrame,
+    leads: DataFrame,
+    organic: str = ORGANIC,
+    paid_status: int = PURCHASE_STATUS,
+    **skew,
+) -> DataFrame:
+    """Leads, purchases and revenue per channel under position-based credit.
+
+    Columns as in :func:`credit_per_channel`.
+    """
+    return credit_per_channel(position_lead_shares(sessions, leads, organic, **skew), paid_status)

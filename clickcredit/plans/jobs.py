@@ -134,6 +134,12 @@ def time_decay_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     return multi_touch.time_decay_credit(t.sessions, t.leads)
 
 
+def position_based_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Leads, purchases and revenue per channel: 40% first paid visit, 40% last, 20% between."""
+    t = MarketingTables.load(spark, tables_dir)
+    return multi_touch.position_based_credit(t.sessions, t.leads)
+
+
 def session_recency_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Paid visits numbered newest first within each visitor."""
     return ranking.session_recency_rank(_scan_sessions(spark, tables_dir))

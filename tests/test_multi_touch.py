@@ -131,3 +131,88 @@ def test_time_decay_halves_per_half_life(spark, tmp_path):
     ]
     linear = [tuple(r)[4:] for r in jobs.linear_attribution(spark, folder).collect()]
     assert linear == [(D("0.500000"), D("0.500000"), D("450.00"))] * 2
+
+
+def position_brute_force(tables_dir: str) -> dict:
+    """Per channel: touches and exact position-based credits, from every visit-lead pair."""
+    visits = pq.read_table(os.path.join(tables_dir, "sessions.parquet")).to_pylist()
+    leads = pq.read_table(os.path.join(tables_dir, "leads.parquet")).to_pylist()
+    by_visitor = defaultdict(list)
+    for v in visits:
+        if v["visitor_id"] is None or v["visit_date"] is None:
+            continue
+        if v["medium"] is None or v["medium"] == "organic":
+            continue
+        by_visitor[v["visitor_id"]].append(v)
+
+    def channel(v):
+        return (v["source"], v["medium"], v["campaign"])
+
+    def order(v):
+        # null before any text, as the aggregation orders it
+        return (v["visit_date"], tuple((x is not None, x or "") for x in channel(v)))
+
+    out = defaultdict(lambda: [0, Fraction(0), Fraction(0), Fraction(0)])
+    for lead in leads:
+        if lead["visitor_id"] is None:
+            continue
+        touches = [v for v in by_visitor.get(lead["visitor_id"], []) if v["visit_date"] <= lead["created_at"]]
+        n = len(touches)
+        if n == 0:
+            continue
+        first, last = channel(min(touches, key=order)), channel(max(touches, key=order))
+        credit = defaultdict(Fraction)
+        counts = defaultdict(int)
+        for v in touches:
+            counts[channel(v)] += 1
+        for c, k in counts.items():
+            if n == 1:
+                credit[c] = Fraction(1)
+            elif n == 2:
+                credit[c] = Fraction(k, 2)
+            else:
+                ends = (c == first) + (c == last)
+                credit[c] = Fraction(4, 10) * ends + Fraction(2, 10) * Fraction(k - ends, n - 2)
+        for c, share in credit.items():
+            row = out[c]
+            row[0] += counts[c]
+            row[1] += share
+            row[2] += share if lead["status_id"] == 142 else 0
+            row[3] += share * (lead["amount"] or 0)
+    return dict(out)
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.001"])
+def test_position_based_against_brute_force(spark, test_data_dir, folder):
+    tables_dir = os.path.join(test_data_dir, folder)
+    expected = position_brute_force(tables_dir)
+    got = {
+        (r.utm_source, r.utm_medium, r.utm_campaign): r
+        for r in jobs.position_based_attribution(spark, tables_dir).collect()
+    }
+    assert set(got) == set(expected)
+    for key, (touches, leads, purchases, revenue) in expected.items():
+        r = got[key]
+        assert r.touches == touches
+        assert abs(Fraction(r.leads_credit) - leads) <= Fraction(1, 10**6)
+        assert abs(Fraction(r.purchases_credit) - purchases) <= Fraction(1, 10**6)
+        assert abs(Fraction(r.revenue_credit) - revenue) <= Fraction(1, 100)
+
+
+def test_position_based_hand_worked(spark, tmp_path):
+    # made-up journey: vk, yandex, telegram, vk again, then a paid lead
+    sessions = [
+        ("j", ts(1, 9), "vk", "cpc", "c1"),
+        ("j", ts(2, 9), "yandex", "cpc", "c2"),
+        ("j", ts(3, 9), "telegram", "social", "c3"),
+        ("j", ts(4, 9), "vk", "cpc", "c1"),
+    ]
+    leads = [("J1", "j", ts(5, 9), 1000, "won", 142, "group")]
+    folder = write_fixture(spark, str(tmp_path), sessions=sessions, leads=leads)
+    D = decimal.Decimal
+    got = [tuple(r) for r in jobs.position_based_attribution(spark, folder).collect()]
+    assert got == [
+        ("vk", "cpc", "c1", 2, D("0.800000"), D("0.800000"), D("800.00")),
+        ("telegram", "social", "c3", 1, D("0.100000"), D("0.100000"), D("100.00")),
+        ("yandex", "cpc", "c2", 1, D("0.100000"), D("0.100000"), D("100.00")),
+    ]
