@@ -107,11 +107,9 @@ def decayed_lead_shares(
     ).withColumn("revenue_share", amount * F.col("share"))
 
 
-def _touch(prefix: str):
-    return F.struct(
-        F.col(f"{prefix}visit_date").alias("visit_date"),
-        *[F.col(f"{prefix}{c}").alias(c) for c in CHANNEL],
-    )
+def _touch():
+    """A visit as (visit_date, channel), ordered by time, then channel with null first."""
+    return F.struct("visit_date", *CHANNEL)
 
 
 def position_lead_shares(
@@ -130,8 +128,8 @@ def position_lead_shares(
     pairs = pair_visits_with_leads(paid, leads, lead_after_visit=True, how="inner", **skew)
     per_channel = pairs.groupBy("lead_id", "amount", "status_id", *CHANNEL).agg(
         F.count(F.lit(1)).alias("touches"),
-        F.min(_touch("")).alias("earliest"),
-        F.max(_touch("")).alias("latest"),
+        F.min(_touch()).alias("earliest"),
+        F.max(_touch()).alias("latest"),
     )
     lead = Window.partitionBy("lead_id")
     channel = F.struct(*[F.col(c) for c in CHANNEL])
