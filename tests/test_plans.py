@@ -21,6 +21,12 @@ REPORTS = [
     "daily_last_click_performance",
     "session_recency_rank",
     "traffic_summary",
+    "first_touch_channel",
+    "channel_first_and_last_touch",
+    "channel_roi_by_week",
+    "linear_attribution",
+    "time_decay_attribution",
+    "position_based_attribution",
 ]
 
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "BroadcastNestedLoopJoin", "CartesianProduct"]
@@ -51,3 +57,30 @@ def test_cell_reports_do_not_join_visitor_rows_to_spend(spark, smallest_dir):
     join_at = logical.find("Join LeftOuter")
     assert join_at >= 0
     assert "count(distinct lead_id" in logical[join_at:] or "count(lead_id" in logical[join_at:]
+
+
+def _exchanges(plan: str) -> list[str]:
+    return [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+
+
+def test_spend_feeds_share_one_shuffle(spark, smallest_dir):
+    plan = plan_text(jobs.daily_ad_spend(spark, smallest_dir))
+    assert len(_exchanges(plan)) == 1
+
+
+def test_first_and_last_click_shuffle_visits_once(spark, smallest_dir):
+    plan = plan_text(jobs.first_touch_channel(spark, smallest_dir))
+    exchanges = _exchanges(plan)
+    assert len(exchanges) == 1 and "visitor_id" in exchanges[0]
+
+
+def test_multi_touch_reduces_pairs_before_the_lead_window(spark, smallest_dir):
+    # the per-lead window reads rows already combined per lead and channel
+    for name in ["linear_attribution", "time_decay_attribution", "position_based_attribution"]:
+        plan = plan_text(getattr(jobs, name)(spark, smallest_dir))
+        window_at = plan.find("Window [")
+        assert window_at >= 0
+        below = plan[window_at:]
+        lead_shuffle = below.find("Exchange hashpartitioning(lead_id")
+        assert lead_shuffle >= 0
+        assert "Aggregate" in below[lead_shuffle:].split("Exchange hashpartitioning(")[1]
