@@ -4,12 +4,16 @@ The three attribution tables several reports share are computed once and
 written first; the reports then read them back. Writing them cuts the
 lineage, so a lost executor recomputes a report from the written
 attribution, not from the raw visits, and no attribution is computed twice.
+The reports do not depend on each other, so they are submitted from a few
+threads at once and Spark runs their jobs side by side; most of them are
+small, and one at a time they would leave most executors idle.
 """
 
 from __future__ import annotations
 
 import os
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,11 +30,20 @@ def _publish(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def refresh_dashboard(spark: SparkSession, tables: MarketingTables, output_dir: str) -> DataFrame:
+# Reports written at the same time by one refresh.
+CONCURRENT_REPORTS = 4
+
+
+def refresh_dashboard(
+    spark: SparkSession,
+    tables: MarketingTables,
+    output_dir: str,
+    concurrent_reports: int = CONCURRENT_REPORTS,
+) -> DataFrame:
     """Write every report below ``output_dir`` and return what was published.
 
     Returns one row per table: its name, its folder and its row count, read
-    from the written tables.
+    from the written tables. A failing report fails the refresh.
     """
     feeds = tables.ad_feeds
     shared = {
@@ -70,10 +83,14 @@ def refresh_dashboard(spark: SparkSession, tables: MarketingTables, output_dir:
         "profitable_campaign_days": lambda: reports.profitable_campaign_days(then_sources, *feeds),
         "performance_by_format": lambda: reports.performance_by_format(tables.sessions, tables.leads),
     }
-    for name, build in builders.items():
-        path = os.path.join(output_dir, name)
-        build().write.mode("errorifexists").parquet(path)
-        published[name] = path
+    def write(name: str) -> None:
+        builders[name]().write.mode("errorifexists").parquet(os.path.join(output_dir, name))
+
+    with ThreadPoolExecutor(max_workers=max(1, concurrent_reports)) as pool:
+        for future in [pool.submit(write, name) for name in builders]:
+            future.result()
+    for name in builders:
+        published[name] = os.path.join(output_dir, name)
 
     counts = [
         spark.read.parquet(path).agg(
