@@ -41,6 +41,8 @@ from clickcredit.operators.ranking import number_within_key, session_recency_ran
 from clickcredit.operators.skew import hot_keys, salt_hot_keys
 from clickcredit.operators.spend import (
     ad_feeds_union,
+    cell_spend_rows,
+    cell_spend_values,
     daily_ad_spend,
     spend_rows_per_cell,
     spend_values_per_cell,
@@ -60,6 +62,8 @@ __all__ = [
     "attach_first_lead",
     "attributed_spend_rows",
     "cell_metrics",
+    "cell_spend_rows",
+    "cell_spend_values",
     "cell_spend",
     "cell_totals",
     "credit_per_channel",

@@ -17,9 +17,9 @@ from clickcredit.functions.calendar import to_day
 from clickcredit.operators.filters import PURCHASE_STATUS
 from clickcredit.operators.spend import (
     CELL,
+    cell_spend_rows,
+    cell_spend_values,
     daily_ad_spend,
-    spend_rows_per_cell,
-    spend_values_per_cell,
 )
 
 
@@ -77,7 +77,7 @@ def cell_metrics(
     is not multiplied: an attributed table has one row per visitor.
     """
     cells = cell_totals(attributed, paid_status)
-    values = spend_values_per_cell(daily_ad_spend(*feeds, zero_fill=zero_fill), zero_fill)
+    values = cell_spend_values(*feeds, zero_fill=zero_fill)
     joined = cells.join(values, CELL, "left")
     copies = F.coalesce(F.col("copies"), F.lit(1))
     cost = F.col("total_cost")
@@ -104,7 +104,7 @@ def cell_spend(attributed: DataFrame, *feeds: DataFrame, paid_status: int = PURC
     and spend_total (summed spend of the joined rows, null when none).
     """
     cells = cell_totals(attributed, paid_status)
-    per_cell = spend_rows_per_cell(daily_ad_spend(*feeds))
+    per_cell = cell_spend_rows(*feeds)
     return cells.join(per_cell, CELL, "left").withColumn(
         "spend_rows", F.coalesce(F.col("spend_rows"), F.lit(0).cast("long"))
     )

@@ -92,3 +92,62 @@ def spend_values_per_cell(spend: DataFrame, zero_fill: bool = False) -> DataFram
     return _joinable(spend).groupBy(*CELL, value.alias("total_cost")).agg(
         F.count(F.lit(1)).alias("copies")
     )
+
+
+def _joinable_lines(*feeds: DataFrame) -> DataFrame:
+    """All spend lines tagged with their feed, keyed by cell as visits name it, joinable only."""
+    tagged = ad_feeds_union(*[feed.withColumn(_FEED, F.lit(i)) for i, feed in enumerate(feeds)])
+    keyed = tagged.select(
+        _FEED,
+        to_day(F.col("campaign_date")).alias("visit_date"),
+        "utm_source",
+        "utm_medium",
+        "utm_campaign",
+        "daily_spent",
+    )
+    cond = None
+    for c in CELL:
+        cond = F.col(c).isNotNull() if cond is None else cond & F.col(c).isNotNull()
+    return keyed.filter(cond)
+
+
+def cell_spend_rows(*feeds: DataFrame) -> DataFrame:
+    """:func:`spend_rows_per_cell` of the stacked feeds, in one aggregation over the lines.
+
+    A cell has one spend row per feed that has lines for it, and the summed
+    spend of those rows is the sum of all its lines.
+    """
+    present = [
+        F.max(F.when(F.col(_FEED) == i, F.lit(1)).otherwise(F.lit(0))) for i in range(len(feeds))
+    ]
+    rows = present[0]
+    for p in present[1:]:
+        rows = rows + p
+    return _joinable_lines(*feeds).groupBy(*CELL).agg(
+        rows.cast("long").alias("spend_rows"),
+        F.sum("daily_spent").alias("spend_total"),
+    )
+
+
+def cell_spend_values(*feeds: DataFrame, zero_fill: bool = False) -> DataFrame:
+    """:func:`spend_values_per_cell` of the stacked feeds, in one aggregation over the lines.
+
+    Each feed's sum for the cell is taken in the same aggregation; the sums of
+    the feeds present are then counted per value within the row, so no
+    second shuffle is needed.
+    """
+    feed_values = []
+    for i in range(len(feeds)):
+        mine = F.col(_FEED) == i
+        total = F.sum(F.when(mine, F.col("daily_spent")))
+        if zero_fill:
+            total = F.coalesce(total, F.lit(0).cast("long"))
+        present = F.max(F.when(mine, F.lit(True)).otherwise(F.lit(False)))
+        feed_values.append(F.struct(present.alias("present"), total.cast("long").alias("value")))
+    per_cell = _joinable_lines(*feeds).groupBy(*CELL).agg(F.array(*feed_values).alias("_feeds"))
+    values = F.transform(F.filter(F.col("_feeds"), lambda f: f["present"]), lambda f: f["value"])
+    exploded = per_cell.select(
+        *CELL, values.alias("_values"), F.explode(F.array_distinct(values)).alias("total_cost")
+    )
+    copies = F.size(F.filter(F.col("_values"), lambda v: v.eqNullSafe(F.col("total_cost"))))
+    return exploded.select(*CELL, "total_cost", copies.cast("long").alias("copies"))
