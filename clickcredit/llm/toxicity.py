@@ -326,19 +326,21 @@ def train_toxicity_model(
     return ToxicityModel(evidence, network, *calibrate(best, label))
 
 
-def with_toxicity(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:
-    """Add ``score`` (0 to 1) to every row; needs a ``text`` column and keeps all others."""
-    names = [name for name in docs.columns if name != "score"]
+def with_toxicity(
+    docs: DataFrame, model: ToxicityModel | None, column: str = "score"
+) -> DataFrame:
+    """Add a score from 0 to 1 to every row; needs a ``text`` column and keeps all others."""
+    names = [name for name in docs.columns if name != column]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             found = np.zeros(batch.num_rows) if model is None else model.scores(batch["text"])
             yield pa.RecordBatch.from_arrays(
-                [batch[name] for name in names] + [pa.array(found, pa.float64())], [*names, "score"]
+                [batch[name] for name in names] + [pa.array(found, pa.float64())], [*names, column]
             )
 
     docs = docs.select(*names)
-    return docs.mapInArrow(score, StructType([*docs.schema.fields, StructField("score", DoubleType())]))
+    return docs.mapInArrow(score, StructType([*docs.schema.fields, StructField(column, DoubleType())]))
 
 
 def held_out() -> Column:
