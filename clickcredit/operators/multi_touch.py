@@ -34,8 +34,8 @@ CHANNEL = ["utm_source", "utm_medium", "utm_campaign"]
 _WHOLE = "decimal(20,0)"
 # Default half-life of time-decay credit, in days.
 HALF_LIFE_DAYS = 7.0
-# Time-decay weights are whole numbers: a visit on the lead's latest visit day weighs this much.
-_WEIGHT_UNIT = 10**9
+# Time-decay weights are decimals, so their sums neither overflow nor depend on the order of rows.
+_DECAY = "decimal(24,23)"
 
 
 def lead_shares(
@@ -45,7 +45,7 @@ def lead_shares(
 
     Columns: lead_id, amount, status_id, utm_source, utm_medium,
     utm_campaign, touches (visits of the channel at or before the lead),
-    share (touches / all the lead's touches, decimal(38,18)), revenue_share
+    share (touches / all the lead's touches, decimal(20,18)), revenue_share
     (amount x share, 0 for a null amount).
     """
     paid = sessions.filter(is_paid("medium", organic))
@@ -55,16 +55,15 @@ def lead_shares(
     )
     total = F.sum("touches").over(Window.partitionBy("lead_id")).cast(_WHOLE)
     touches = F.col("touches").cast(_WHOLE)
-    amount = F.coalesce(F.col("amount"), F.lit(0)).cast(_WHOLE)
+    amount = F.coalesce(F.col("amount"), F.lit(0)).cast("decimal(19,0)")
     return per_channel.select(
         "lead_id",
         "amount",
         "status_id",
         *CHANNEL,
         "touches",
-        (touches / total).alias("share"),
-        (amount * touches / total).alias("revenue_share"),
-    )
+        (touches / total).cast("decimal(20,18)").alias("share"),
+    ).withColumn("revenue_share", amount * F.col("share"))
 
 
 def decayed_lead_shares(
@@ -78,8 +77,8 @@ def decayed_lead_shares(
 
     Visits are counted per lead, channel and whole days to the lead before
     any weight is taken. A weight is measured from the lead's most recent
-    visit day (weight 1) and kept as a whole number of 10^-9, so a lead's
-    total weight is never 0 and shares are exact quotients of whole numbers.
+    visit day (weight 1) and kept as a decimal with 23 places, so a lead's
+    total weight is never 0 and visits up to 76 half-lives older count.
     """
     paid = sessions.filter(is_paid("medium", organic))
     pairs = pair_visits_with_leads(paid, leads, lead_after_visit=True, how="inner", **skew)
@@ -92,10 +91,10 @@ def decayed_lead_shares(
         F.lit(0.5), (F.col("days") - F.min("days").over(lead)) / F.lit(float(half_life_days))
     )
     weighted = per_day.withColumn(
-        "weight", F.round(F.col("touches") * decay * F.lit(_WEIGHT_UNIT)).cast("long")
+        "weight", F.col("touches").cast("decimal(14,0)") * decay.cast(_DECAY)
     )
-    total = F.sum("weight").over(lead).cast(_WHOLE)
-    share = (F.col("weight").cast(_WHOLE) / total).cast("decimal(20,18)")
+    total = F.sum("weight").over(lead).cast("double")
+    share = (F.col("weight").cast("double") / total).cast("decimal(20,18)")
     amount = F.coalesce(F.col("amount"), F.lit(0)).cast("decimal(19,0)")
     return weighted.select(
         "lead_id",

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickcredit.functions.calendar import to_day, whole_days_since_day
-from clickcredit.operators.skew import HOT_KEY_ROWS, SALT, SALT_BUCKETS, salt_hot_keys
+from clickcredit.operators.skew import HOT_KEY_ROWS, SALT, salt_hot_keys
 
 LEAD_COLUMNS = [
     "lead_id",
@@ -43,7 +43,6 @@ def pair_visits_with_leads(
     lead_after_visit: bool = True,
     how: str = "left",
     hot_key_rows: int = HOT_KEY_ROWS,
-    salt_buckets: int = SALT_BUCKETS,
 ) -> DataFrame:
     """Join visits to the leads of the same visitor.
 
@@ -54,7 +53,7 @@ def pair_visits_with_leads(
     visits = _visits(sessions)
     lead_side = leads.select(F.col("visitor_id").alias("lead_visitor_id"), *LEAD_COLUMNS)
     visits_s, leads_s = salt_hot_keys(
-        visits, ["visitor_id"], lead_side, ["lead_visitor_id"], hot_key_rows, salt_buckets
+        visits, ["visitor_id"], lead_side, ["lead_visitor_id"], hot_key_rows
     )
     cond = (visits_s["visitor_id"] == leads_s["lead_visitor_id"]) & (
         visits_s[SALT] == leads_s[SALT]

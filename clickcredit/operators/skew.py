@@ -3,7 +3,7 @@
 A tracker's bot or a shared cookie can own a large share of all visits. In a
 shuffle join every row of one key lands in one task, so such a key would make
 one task read a large share of the table. Here the rows of a hot key are
-spread over ``buckets`` salt values on the large side, and the few matching
+spread over salt values on the large side, one per ``min_rows`` rows of the key, and the few matching
 rows of the other side are copied once per salt value. Keys below the
 threshold keep salt 0 and are not copied, so the join costs one extra
 aggregation over the key column and nothing else.
@@ -16,20 +16,21 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Rows of one key above which one task should not process the key alone.
 HOT_KEY_ROWS = 2_000_000
-# Number of pieces a hot key is cut into.
-SALT_BUCKETS = 64
 
 SALT = "_salt"
 _HOT = "_hot"
 
 
 def hot_keys(df: DataFrame, keys: Sequence[str], min_rows: int = HOT_KEY_ROWS) -> DataFrame:
-    """Key values holding at least ``min_rows`` rows of ``df``.
+    """Key values holding at least ``min_rows`` rows of ``df``, and how many ``pieces`` to cut.
+
+    A key is cut into twice as many pieces as ``min_rows`` fits into its rows,
+    so a piece stays below that size however large the key grows.
 
     The count is a partial (map-side) aggregation, so the hot keys themselves
     do not pile up in one task while they are counted.
@@ -38,14 +39,14 @@ def hot_keys(df: DataFrame, keys: Sequence[str], min_rows: int = HOT_KEY_ROWS) -
         df.groupBy(*keys)
         .count()
         .filter(F.col("count") >= F.lit(min_rows))
-        .select(*keys)
+        .select(*keys, F.ceil(F.col("count") * 2 / F.lit(min_rows)).cast("int").alias("pieces"))
     )
 
 
 def _tag_hot(df: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
     renamed = hot.select(
-        *[F.col(k).alias(f"_hot_{i}") for i, k in enumerate(hot.columns)],
-        F.lit(True).alias(_HOT),
+        *[F.col(k).alias(f"_hot_{i}") for i, k in enumerate(hot.columns[:-1])],
+        F.col("pieces").alias(_HOT),
     )
     cond = None
     for i, k in enumerate(keys):
@@ -61,7 +62,6 @@ def salt_hot_keys(
     small: DataFrame,
     small_keys: Sequence[str],
     min_rows: int = HOT_KEY_ROWS,
-    buckets: int = SALT_BUCKETS,
 ) -> tuple[DataFrame, DataFrame]:
     """Add a ``_salt`` column to both sides of a join on hot keys of ``large``.
 
@@ -76,19 +76,15 @@ def salt_hot_keys(
     row_hash = F.xxhash64(*[F.col(c) for c in large.columns])
     large_salted = large_tagged.withColumn(
         SALT,
-        F.when(F.col(_HOT), F.pmod(row_hash, F.lit(buckets))).otherwise(F.lit(0)).cast("int"),
+        F.when(F.col(_HOT).isNotNull(), F.pmod(row_hash, F.col(_HOT))).otherwise(F.lit(0)).cast("int"),
     ).drop(_HOT)
-    small_tagged = _tag_hot(small, small_keys, hot.toDF(*small_keys))
+    small_tagged = _tag_hot(small, small_keys, hot.toDF(*small_keys, "pieces"))
     small_salted = small_tagged.withColumn(
         SALT,
         F.explode(
-            F.when(F.col(_HOT), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(
+            F.when(F.col(_HOT).isNotNull(), F.sequence(F.lit(0), F.col(_HOT) - 1)).otherwise(
                 F.array(F.lit(0))
             )
         ),
     ).drop(_HOT)
     return large_salted, small_salted
-
-
-def salt_condition(large: DataFrame, small: DataFrame) -> Column:
-    return large[SALT] == small[SALT]

@@ -528,9 +528,9 @@ def lead_lag_percentile(
     running = group.orderBy(F.col("days").asc_nulls_last()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    # share as a fraction num/den, compared in whole numbers
-    frac = Fraction(share).limit_denominator(1000)
-    num, den = F.lit(frac.numerator), F.lit(frac.denominator)
+    # share as the fraction it is written as, compared in whole numbers
+    frac = Fraction(str(share))
+    num, den = (F.lit(n).cast("decimal(18,0)") for n in frac.as_integer_ratio())
     ranked = counts.select(
         "utm_source",
         "utm_medium",
@@ -538,7 +538,7 @@ def lead_lag_percentile(
         F.sum(with_lead).over(group).alias("n"),
         F.sum(with_lead).over(running).alias("cum"),
     )
-    reached = F.col("days").isNotNull() & (F.col("cum") * den >= F.col("n") * num)
+    reached = F.col("days").isNotNull() & (F.col("cum").cast("decimal(20,0)") * den >= F.col("n").cast("decimal(20,0)") * num)
     return (
         ranked.groupBy("utm_source", "utm_medium")
         .agg(F.min(F.when(reached, F.col("days"))).cast("int").alias("days_to_lead"))

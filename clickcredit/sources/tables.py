@@ -11,6 +11,8 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -38,21 +40,20 @@ def check_stored_schema(stored: StructType, declared: StructType, where: str) ->
         raise SchemaMismatch(f"{where}: " + "; ".join(problems))
 
 
-# (application, path, schema) triples already checked in this process.
-_checked: set[tuple[str, str, str]] = set()
-
-
 def read_parquet_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read Parquet at ``path`` with ``schema`` after checking the stored types.
 
-    The check reads only file footers, once per session and path. The
-    returned DataFrame is a plain scan, so filters and column selections of
-    later steps reach the Parquet reader.
+    The check reads the footers of all files, in parallel. The returned
+    DataFrame is a plain scan, so filters and column selections of later steps
+    reach the Parquet reader.
     """
-    key = (spark.sparkContext.applicationId, path, schema.json())
-    if key not in _checked:
-        check_stored_schema(spark.read.parquet(path).schema, schema, path)
-        _checked.add(key)
+    try:
+        stored = spark.read.option("mergeSchema", "true").parquet(path).schema
+    except (PySparkException, Py4JJavaError) as problem:
+        if "MERGE" not in str(problem).upper():
+            raise
+        raise SchemaMismatch(f"{path}: files of different types: {problem}") from problem
+    check_stored_schema(stored, schema, path)
     return spark.read.schema(schema).parquet(path)
 
 

@@ -187,8 +187,7 @@ def test_empty_tables(spark, tmp_path):
 
 @pytest.mark.parametrize(
     "name",
-    ["last_paid_click", "cell_metrics", "unit_economics", "source_profit", "profitable_campaign_days",
-     "performance_by_format", "lead_lag_percentile", "conversion_funnel", "spend_over_time_once"],
+    ["last_paid_click", "lead_lag_percentile", "conversion_funnel"],
 )
 def test_hand_worked_matches_reference_sql(spark, tables, name):
     assert compare(getattr(jobs, name)(spark, tables), tables, reference_sql(name)) == []

@@ -95,7 +95,7 @@ def test_credits_add_up_to_credited_leads(spark, test_data_dir):
 def test_hot_visitor_salting_keeps_results(spark, tables):
     sessions, leads = jobs.scan_sessions(spark, tables), jobs.scan_leads(spark, tables)
     plain = multi_touch.linear_credit(sessions, leads).collect()
-    salted = multi_touch.linear_credit(sessions, leads, hot_key_rows=1, salt_buckets=4).collect()
+    salted = multi_touch.linear_credit(sessions, leads, hot_key_rows=1).collect()
     assert sorted(map(tuple, plain), key=str) == sorted(map(tuple, salted), key=str)
 
 

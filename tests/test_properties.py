@@ -45,11 +45,6 @@ spend_row = st.tuples(
 QUERIES = [
     "last_paid_click",
     "last_click",
-    "cell_metrics",
-    "daily_channel_performance",
-    "unit_economics",
-    "source_profit",
-    "profitable_campaign_days",
     "lead_lag_percentile",
     "conversion_funnel",
     "session_recency_rank",

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from clickcredit.operators import pairs, ranking
+from clickcredit.operators.skew import hot_keys
 from clickcredit.plans import reference_sql
 from clickcredit.plans.reports import lead_lag_percentile
 from clickcredit.sources import MarketingTables
@@ -16,20 +17,20 @@ from tests.differential import compare
 
 def test_salted_touchpoints_match_reference(spark, odd_dir):
     t = MarketingTables.load(spark, odd_dir)
-    # every visitor with 20 or more visits is cut into 7 pieces
-    df = pairs.touchpoints(t.sessions, t.leads, hot_key_rows=20, salt_buckets=7)
+    # every visitor with 20 or more visits is cut into pieces
+    df = pairs.touchpoints(t.sessions, t.leads, hot_key_rows=20)
     assert compare(df, odd_dir, reference_sql("touchpoints")) == []
 
 
 def test_salted_pairs_without_time_match_reference(spark, odd_dir):
     t = MarketingTables.load(spark, odd_dir)
-    df = pairs.session_lead_pairs(t.sessions, t.leads, hot_key_rows=1, salt_buckets=3)
+    df = pairs.session_lead_pairs(t.sessions, t.leads, hot_key_rows=1)
     assert compare(df, odd_dir, reference_sql("session_lead_pairs")) == []
 
 
 def test_salted_percentile_matches_reference(spark, odd_dir):
     t = MarketingTables.load(spark, odd_dir)
-    df = lead_lag_percentile(t.sessions, t.leads, hot_key_rows=20, salt_buckets=5)
+    df = lead_lag_percentile(t.sessions, t.leads, hot_key_rows=20)
     assert compare(df, odd_dir, reference_sql("lead_lag_percentile")) == []
 
 
@@ -58,7 +59,7 @@ def test_bot_visitor_spread_over_pieces(spark):
     assert got == sorted((v[1] for v in visits if v[0] == "bot"), reverse=True)
     assert sorted(r.rang for r in ranked.filter(F.col("visitor_id") == "u1").collect()) == [1, 2]
 
-    salted = pairs.touchpoints(sessions, lead_df, hot_key_rows=1000, salt_buckets=16)
+    salted = pairs.touchpoints(sessions, lead_df, hot_key_rows=1000)
     plain = pairs.touchpoints(sessions, lead_df, hot_key_rows=10**9)
     assert sorted(map(tuple, salted.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)
     assert salted.filter(F.col("lead_id") == "1").count() == 4001
@@ -80,7 +81,7 @@ def test_hot_visitor_is_joined_in_several_tasks(spark):
     try:
         for k, v in off.items():
             spark.conf.set(k, v)
-        salted = pairs.touchpoints(sessions, leads, hot_key_rows=1000, salt_buckets=8)
+        salted = pairs.touchpoints(sessions, leads, hot_key_rows=1000)
         tasks = salted.select(F.spark_partition_id().alias("p")).distinct().count()
         plain = pairs.touchpoints(sessions, leads, hot_key_rows=10**9)
         plain_tasks = plain.select(F.spark_partition_id().alias("p")).distinct().count()
@@ -90,3 +91,21 @@ def test_hot_visitor_is_joined_in_several_tasks(spark):
     assert plain_tasks == 1
     assert tasks > 1
     assert salted.count() == plain.count() == 4000
+
+
+def test_pieces_grow_with_the_rows_of_a_visitor(spark):
+    # Two made-up bots, one with ten times the visits of the other.
+    rows = [("small",)] * 1000 + [("large",)] * 10_000 + [("person",)]
+    pieces = dict(map(tuple, hot_keys(spark.createDataFrame(rows, "k string"), ["k"], 500).collect()))
+    assert pieces == {"small": 4, "large": 40}
+
+
+def test_percentile_share_is_not_rounded(spark):
+    # One made-up visitor with 10,000 leads, one more day after the visit every 1,000 leads, the last 10 late.
+    start = dt.datetime(2024, 9, 2)
+    sessions = spark.createDataFrame([("v", start, "vk", "cpc", "c")], SESSIONS)
+    days = [min(k // 1000, 9) + 90 * (k >= 9990) + 100 * (k >= 9996) for k in range(10_000)]
+    leads = [(str(k), "v", start + dt.timedelta(days=d), 1, None, 142, None) for k, d in enumerate(days)]
+    frame = spark.createDataFrame(leads, LEADS)
+    assert lead_lag_percentile(sessions, frame, share=0.9995).first().days_to_lead == 99
+    assert lead_lag_percentile(sessions, frame, share=0.9999).first().days_to_lead == 199

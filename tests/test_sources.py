@@ -8,7 +8,8 @@ import os
 import pytest
 
 from clickcredit.plans import jobs
-from clickcredit.sources import LEADS, SchemaMismatch, read_csv, scan_leads, write_csv
+from clickcredit.sources import LEADS, SchemaMismatch, read_csv, scan_leads, scan_vk_ads, write_csv
+from clickcredit.sources.schemas import AD_SPEND
 
 
 def test_reader_rejects_a_column_of_another_type(spark, tmp_path):
@@ -20,6 +21,21 @@ def test_reader_rejects_a_column_of_another_type(spark, tmp_path):
         scan_leads(spark, str(tmp_path))
 
 
+def test_reader_rejects_one_odd_file_and_a_later_change_of_type(spark, tmp_path):
+    path = os.path.join(tmp_path, "vk_ads.parquet")
+    line = (dt.datetime(2024, 9, 2), "vk", "cpc", "c1", 100)
+    spark.createDataFrame([line], AD_SPEND).write.parquet(path)
+    assert scan_vk_ads(spark, str(tmp_path)).count() == 1
+    changed = AD_SPEND.simpleString()[7:-1].replace("daily_spent:bigint", "daily_spent:int")
+    odd = spark.createDataFrame([line], changed)
+    odd.write.mode("append").parquet(path)
+    with pytest.raises(SchemaMismatch):
+        scan_vk_ads(spark, str(tmp_path))
+    odd.write.mode("overwrite").parquet(path)
+    with pytest.raises(SchemaMismatch, match="daily_spent"):
+        scan_vk_ads(spark, str(tmp_path))
+
+
 def test_reader_keeps_rows_as_stored(spark, odd_dir):
     import duckdb
 
