@@ -193,7 +193,7 @@ def dismissal_limits(docs: DataFrame, rate: float = FALSE_DISCOVERY) -> list[flo
         for at, n in steps:
             below += n
             if 10 ** (-at / 10) <= rate * below / total:
-                limit = 10 ** (-at / 10)
+                limit = 10 ** (-at / 10) * (1 + 1e-9)
         limits.append(limit)
     return limits
 

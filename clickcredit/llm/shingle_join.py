@@ -20,8 +20,8 @@ doc_id and text are ignored.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from math import comb
+from collections.abc import Iterator
+from math import comb, log
 
 import numpy as np
 import pyarrow as pa
@@ -50,7 +50,9 @@ FREQUENT_TEXTS = 4
 STRETCH_SHINGLES = 4_000_000
 # At most this many frequent shingles are told apart (4 MB); the others count as rare.
 MAX_FREQUENT = 1 << 18
-# Slots for the lists with several members: 8 MB as bits.
+# List entries are merged range by range; a range holds a share of this many shingles.
+SHINGLES_PER_RANGE = 4_000_000
+# Slots of the filters for sets: 8 MB as bits.
 LIST_SLOTS = 1 << 26
 
 
@@ -127,12 +129,10 @@ class ListKeys:
         order = np.argsort(frequent)
         self.frequent = frequent[order]
         self.classes = np.log2(counts[order] + 1).astype(np.uint64)
-        # Other sets to expect on the list of a shingle, against one row per list entry.
-        partners = float((counts.astype(np.float64) ** 2).sum()) / max(n_shingles, 1)
+        # An entry costs one row, and one comparison more if others share the shingle.
+        cost = 1 + float(counts.sum()) / max(n_shingles, 1)
         self.boundary = 3
-        while comb(self.lead(self.boundary + 1) + 1, 2) <= (1 + partners) * self.lead(
-            self.boundary + 1
-        ):
+        while comb(self.lead(self.boundary + 1) + 1, 2) <= cost * self.lead(self.boundary + 1):
             self.boundary += 1
 
     @staticmethod
@@ -163,26 +163,129 @@ class ListKeys:
         return np.concatenate(keys)
 
 
-def _per_set(
-    docs: DataFrame, columns: str, rows: Callable[[np.ndarray], tuple[np.ndarray, ...]]
-) -> DataFrame:
-    """Rows (set_key, n, key) for every text, from a function of its shingles."""
+# A set on an inverted list: the list's key within its range, the set, and its size on a log scale.
+_ENTRY = np.dtype([("key", "<u4"), ("set", "<i8"), ("size", "u1")])
+
+
+def size_class(size: int) -> int:
+    """Four steps for each factor at which two sets are too different in size."""
+    return min(int(4 * log(size) / log(100 / SIMILARITY)), 255)
+
+
+def _first_of_each(*columns: np.ndarray) -> np.ndarray:
+    """Where a row of sorted columns differs from the row before."""
+    first = np.ones(len(columns[0]), dtype=bool)
+    first[1:] = np.any([c[1:] != c[:-1] for c in columns], axis=0)
+    return first
+
+
+def _distinct(entries: np.ndarray) -> np.ndarray:
+    entries = entries[np.lexsort((entries["set"], entries["key"]))]
+    return entries[_first_of_each(entries["key"], entries["set"])]
+
+
+def inverted_lists(docs: DataFrame, keys: ListKeys, ranges: int) -> DataFrame:
+    """All lists with two sets or more: one row per key range, entries sorted by key and set.
+
+    Entries travel in packed form, 13 bytes each, with repeats of equal sets
+    dropped on the way. ``ranges`` is chosen so that a range fits one task.
+    """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            found = [(set_key(s), len(s), rows(s)) for s in shingle_sets(batch["text"]) if len(s)]
-            sizes = [len(keys) for _, _, keys in found]
-            keys = np.concatenate([keys for _, _, keys in found]) if found else np.zeros(0, "u8")
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(np.repeat(np.array([key for key, _, _ in found], np.int64), sizes)),
-                    pa.array(np.repeat(np.array([n for _, n, _ in found], np.int32), sizes)),
-                    pa.array(keys.view(np.int64)),
-                ],
-                ["set_key", "n", "key"],
+        parts: dict[int, list[np.ndarray]] = {}
+        held = 0
+
+        def packed() -> pa.RecordBatch:
+            rows = {r: _distinct(np.concatenate(part)).tobytes() for r, part in parts.items()}
+            return pa.RecordBatch.from_arrays(
+                [pa.array(list(rows), pa.int32()), pa.array(list(rows.values()), pa.binary())],
+                ["range", "entries"],
             )
 
-    return texts(docs).mapInArrow(read, columns)
+        for batch in slices(batches):
+            rows = []
+            for shingles in shingle_sets(batch["text"]):
+                found = keys.of(shingles) if len(shingles) else shingles
+                if len(found):
+                    entries = np.empty(len(found), dtype=_ENTRY)
+                    entries["set"], entries["size"] = set_key(shingles), size_class(len(shingles))
+                    rows.append((found, entries))
+            if not rows:
+                continue
+            found = np.concatenate([row[0] for row in rows])
+            entries = np.concatenate([row[1] for row in rows])
+            entries["key"] = found & np.uint64(0xFFFFFFFF)
+            number = ((found >> np.uint64(32)) % np.uint64(ranges)).astype(np.int64)
+            order = np.argsort(number, kind="stable")
+            bounds = np.searchsorted(number[order], np.arange(ranges + 1))
+            for r in np.flatnonzero(np.diff(bounds)).tolist():
+                parts.setdefault(r, []).append(entries[order[bounds[r] : bounds[r + 1]]])
+            held += len(entries)
+            if held >= STRETCH_SHINGLES:
+                yield packed()
+                parts, held = {}, 0
+        if parts:
+            yield packed()
+
+    def merge(group: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+        entries = _distinct(
+            np.concatenate([np.frombuffer(e.as_py(), dtype=_ENTRY) for e in table["entries"]])
+        )
+        first = _first_of_each(entries["key"])
+        alone = first & np.append(first[1:], True)
+        return pa.table(
+            {
+                "range": pa.array([group[0].as_py()], pa.int32()),
+                "lists": pa.array([entries[~alone].tobytes()], pa.binary()),
+            }
+        )
+
+    rows = texts(docs).mapInArrow(read, "range int, entries binary")
+    return rows.groupBy("range").applyInArrow(merge, "range int, lists binary")
+
+
+def star_pairs(lists: DataFrame) -> DataFrame:
+    """The first set of every list with each other set that is not too different in size."""
+
+    def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for value in (value for batch in batches for value in batch["lists"]):
+            entries = np.frombuffer(value.as_py(), dtype=_ENTRY)
+            if not len(entries):
+                continue
+            first = np.flatnonzero(_first_of_each(entries["key"]))
+            pivot = entries[np.repeat(first, np.diff(np.append(first, len(entries))))]
+            near = np.abs(pivot["size"].astype(int) - entries["size"]) <= 5
+            near &= pivot["set"] != entries["set"]
+            pairs = np.unique(np.stack([pivot["set"][near], entries["set"][near]]), axis=1)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
+
+    return lists.mapInArrow(pair, "a long, b long").distinct()
+
+
+def lists_holding(lists: DataFrame, wanted: np.ndarray) -> DataFrame:
+    """Members of the lists of three sets or more that hold a set passing a slot filter."""
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for number, value in zip(batch["range"], batch["lists"], strict=True):
+                entries = np.frombuffer(value.as_py(), dtype=_ENTRY)
+                if not len(entries):
+                    continue
+                first = np.flatnonzero(_first_of_each(entries["key"]))
+                sizes = np.diff(np.append(first, len(entries)))
+                hit = passes(wanted, np.ascontiguousarray(entries["set"]).view(np.uint64))
+                kept = np.repeat((np.add.reduceat(hit.astype(int), first) > 0) & (sizes > 2), sizes)
+                key = entries["key"][kept].astype(np.int64) + (number.as_py() << 32)
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array(key),
+                        pa.array(entries["set"][kept]),
+                        pa.array(entries["size"][kept].astype(np.int32)),
+                    ],
+                    ["key", "set_key", "size"],
+                )
+
+    return lists.mapInArrow(pick, "key long, set_key long, size int")
 
 
 def _packed_sets(docs: DataFrame, wanted: np.ndarray) -> DataFrame:
@@ -231,10 +334,6 @@ def alike(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     )
 
 
-def _sizes_allow(n: str, m: str):
-    return F.expr(f"100 * least({n}, {m}) >= {SIMILARITY} * greatest({n}, {m})")
-
-
 def link_documents(docs: DataFrame) -> DataFrame:
     """Set size and component (smallest linked doc_id) of every document."""
     rows = written(profile(docs), "shingle-profile")
@@ -251,56 +350,43 @@ def link_documents(docs: DataFrame) -> DataFrame:
     keys = ListKeys(
         frequent["set_key"].to_numpy().view(np.uint64), frequent["n"].to_numpy(), total
     )
-    shared = (
-        _per_set(docs, "set_key long, n int, key long", keys.of)
-        .groupBy("key")
-        .agg(F.min("set_key").alias("pivot"), F.max("set_key").alias("last"))
-        .where("pivot != last")
-        .select("key")
-    )
-    several = slot_filter(shared, "key", LIST_SLOTS)
-
-    def on_shared_lists(shingles: np.ndarray) -> np.ndarray:
-        found = keys.of(shingles)
-        return found[passes(several, found)]
-
-    lists = written(
-        _per_set(docs, "set_key long, n int, key long", on_shared_lists).distinct(), "lists"
-    )
-    pivots = lists.groupBy("key").agg(F.min(F.struct("set_key", "n")).alias("pivot"))
-    stars = written(
-        lists.join(pivots, "key")
-        .where((F.col("set_key") != F.col("pivot.set_key")) & _sizes_allow("n", "pivot.n"))
-        .select(F.col("pivot.set_key").alias("a"), F.col("set_key").alias("b"))
-        .distinct(),
-        "star-pairs",
-    )
-    members = lists.select("set_key").distinct()
+    lists = written(inverted_lists(docs, keys, 32 + total // SHINGLES_PER_RANGE), "lists")
+    stars = written(star_pairs(lists), "star-pairs")
+    members = stars.select(F.explode(F.array("a", "b")).alias("set_key"))
     sets = written(_packed_sets(docs, slot_filter(members, "set_key", LIST_SLOTS)), "sets")
     links = written(alike(stars, sets), "star-links")
     groups = connected_components(links)
 
-    # Lists whose members are not yet all in one component.
-    grouped = lists.join(groups.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn(
-        "component", F.coalesce("component", "set_key")
+    # Sets that did not end up with the first set of one of their lists.
+    labels = groups.withColumnRenamed("node", "set_key")
+    apart = (
+        stars.join(groups.toDF("a", "left"), "a", "left")
+        .join(groups.toDF("b", "right"), "b", "left")
+        .where(F.coalesce("left", "a") != F.coalesce("right", "b"))
+    )
+    grouped = (
+        lists_holding(lists, slot_filter(apart, "b", LIST_SLOTS))
+        .join(labels, "set_key", "left")
+        .withColumn("component", F.coalesce("component", "set_key"))
     )
+    open_lists = written(grouped, "open-lists")
     mixed = (
-        grouped.groupBy("key")
+        open_lists.groupBy("key")
         .agg(F.min("component").alias("first"), F.max("component").alias("last"))
         .where("first != last")
         .select("key")
     )
-    open_lists = written(grouped.join(mixed, "key", "left_semi"), "open-lists")
+    open_lists = open_lists.join(mixed, "key", "left_semi")
     other = open_lists.select(
         "key",
         F.col("set_key").alias("b"),
-        F.col("n").alias("m"),
+        F.col("size").alias("other_size"),
         F.col("component").alias("other"),
     )
     rest = (
         open_lists.join(other, "key")
         .where((F.col("set_key") < F.col("b")) & (F.col("component") != F.col("other")))
-        .where(_sizes_allow("n", "m"))
+        .where(F.abs(F.col("size") - F.col("other_size")) <= 5)
         .select(F.col("set_key").alias("a"), "b")
         .distinct()
         .join(stars, ["a", "b"], "left_anti")
