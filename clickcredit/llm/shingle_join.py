@@ -8,9 +8,11 @@ shingles, which are far more selective. The size that separates them is where
 the pairs would cost more than the candidates they save. Rare shingles lead
 the order, so passages that many documents share rarely put them on a list.
 
-Every list is first compared with one of its members, which joins most groups
-of copies. Only members still in different components are then compared with
-each other, so large groups never turn into all their pairs.
+Sets of similar size on a list are first compared with one of them, which joins
+most groups of copies. Only members still in different components are then
+compared with each other, so large groups never turn into all their pairs. Each
+set carries a few parity bits that bound how many shingles two sets differ in;
+whole sets travel only for pairs within that bound.
 
 Odd input: a null or empty text has no shingles and links with nothing; one to
 four words count as one shingle. Rows with equal ids count as separate texts
@@ -25,7 +27,7 @@ from math import comb, log
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickcredit.llm.components import connected_components
@@ -54,6 +56,11 @@ MAX_FREQUENT = 1 << 18
 SHINGLES_PER_RANGE = 4_000_000
 # Slots of the filters for sets: 8 MB as bits.
 LIST_SLOTS = 1 << 26
+# Parity bits of a set, compared first. Sets of more shingles also have a longer parity.
+PARITY_BITS = 512
+PARITY_COLUMNS = [f"parity_{k}" for k in range(PARITY_BITS // 64)]
+# Alike sets are at most this many size classes apart.
+NEAR_CLASSES = 5
 
 
 def shingle_sets(column: pa.Array) -> Iterator[np.ndarray]:
@@ -77,15 +84,38 @@ def set_key(shingles: np.ndarray) -> int:
     return int(mix(mix(shingles).sum(keepdims=True) + np.uint64(len(shingles))).view(np.int64)[0])
 
 
+def parity(shingles: np.ndarray, bits: int = PARITY_BITS) -> np.ndarray:
+    """For each slot, whether an odd number of the shingles falls into it, as 64-bit numbers.
+
+    Two sets differ in at least as many shingles as their parities differ in bits.
+    """
+    slots = ((shingles >> np.uint64(24)) % np.uint64(bits)).astype(np.int64)
+    return np.packbits(np.bincount(slots, minlength=bits) % 2 == 1).view(np.int64)
+
+
+def long_parity(shingles: np.ndarray) -> bytes | None:
+    """Parity with two to four bits for each shingle; null where the short one has as many."""
+    if 4 * len(shingles) <= PARITY_BITS:
+        return None
+    return parity(shingles, 2 << len(shingles).bit_length()).tobytes()
+
+
+def differing_bits(left: bytes, right: bytes) -> int:
+    """Bits in which two parities differ, the longer one folded to the length of the other."""
+    one, other = sorted((np.frombuffer(p, dtype=np.int64) for p in (left, right)), key=len)
+    folded = np.bitwise_xor.reduce(other.reshape(-1, len(one)), axis=0)
+    return int(np.bitwise_count((one ^ folded).view(np.uint64)).sum())
+
+
 def profile(docs: DataFrame) -> DataFrame:
-    """Set size and key of every document, and rows with counts of frequent shingles.
+    """Set size, key and parity of every document, and rows with counts of frequent shingles.
 
     The latter have a null ``doc_id``, the shingle as ``set_key`` and its count
     as ``n_shingles``.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["doc_id", "n_shingles", "set_key", "is_count"]
+        names = ["doc_id", "n_shingles", "set_key", "is_count", *PARITY_COLUMNS, "parity"]
         stretch, size = [], 0
 
         def frequent() -> pa.RecordBatch:
@@ -94,18 +124,23 @@ def profile(docs: DataFrame) -> DataFrame:
             shingles = pa.array(values[often].view(np.int64))
             return pa.RecordBatch.from_arrays(
                 [pa.nulls(len(shingles), pa.int64()), pa.array(counts[often]), shingles]
-                + [pa.array(np.ones(len(shingles), bool))],
+                + [pa.array(np.ones(len(shingles), bool))]
+                + [pa.nulls(len(shingles), pa.int64()) for _ in PARITY_COLUMNS]
+                + [pa.nulls(len(shingles), pa.binary())],
                 names,
             )
 
         for batch in slices(batches):
             sets = list(shingle_sets(batch["text"]))
+            bits = np.array([parity(s) for s in sets], dtype=np.int64)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch["doc_id"].cast(pa.int64()),
                     pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([set_key(s) if len(s) else None for s in sets], pa.int64()),
                     pa.array(np.zeros(len(sets), bool)),
+                    *map(pa.array, bits.reshape(-1, len(PARITY_COLUMNS)).T),
+                    pa.array([long_parity(s) for s in sets], pa.binary()),
                 ],
                 names,
             )
@@ -117,9 +152,9 @@ def profile(docs: DataFrame) -> DataFrame:
         if stretch:
             yield frequent()
 
-    return texts(docs).mapInArrow(
-        read, "doc_id long, n_shingles long, set_key long, is_count boolean"
-    )
+    parities = ", ".join(f"{name} long" for name in PARITY_COLUMNS)
+    schema = f"doc_id long, n_shingles long, set_key long, is_count boolean, {parities}"
+    return texts(docs).mapInArrow(read, f"{schema}, parity binary")
 
 
 class ListKeys:
@@ -245,18 +280,30 @@ def inverted_lists(docs: DataFrame, keys: ListKeys, ranges: int) -> DataFrame:
 
 
 def star_pairs(lists: DataFrame) -> DataFrame:
-    """The first set of every list with each other set that is not too different in size."""
+    """Pairs that connect all sets of similar size on every list.
+
+    A list is cut into blocks of size classes. The first set of a block is
+    paired with each other one and with the first of the block before it, so a
+    list on which all pairs are in one component has no link left to find.
+    """
 
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for value in (value for batch in batches for value in batch["lists"]):
             entries = np.frombuffer(value.as_py(), dtype=_ENTRY)
             if not len(entries):
                 continue
-            first = np.flatnonzero(_first_of_each(entries["key"]))
-            pivot = entries[np.repeat(first, np.diff(np.append(first, len(entries))))]
-            near = np.abs(pivot["size"].astype(int) - entries["size"]) <= 5
-            near &= pivot["set"] != entries["set"]
-            pairs = np.unique(np.stack([pivot["set"][near], entries["set"][near]]), axis=1)
+            block = entries["size"] // (NEAR_CLASSES + 1)
+            order = np.lexsort((entries["set"], block, entries["key"]))
+            entries, block = entries[order], block[order]
+            first = np.flatnonzero(_first_of_each(entries["key"], block))
+            pivot = np.repeat(entries["set"][first], np.diff(np.append(first, len(entries))))
+            last, here = first[:-1], first[1:]
+            next_to = entries["key"][last] == entries["key"][here]
+            next_to &= block[here] - block[last] == 1
+            left = np.concatenate([pivot, entries["set"][last[next_to]]])
+            right = np.concatenate([entries["set"], entries["set"][here[next_to]]])
+            pairs = np.stack([np.minimum(left, right), np.maximum(left, right)])
+            pairs = np.unique(pairs[:, left != right], axis=1)
             yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
 
     return lists.mapInArrow(pair, "a long, b long").distinct()
@@ -280,12 +327,62 @@ def lists_holding(lists: DataFrame, wanted: np.ndarray) -> DataFrame:
                     [
                         pa.array(key),
                         pa.array(entries["set"][kept]),
-                        pa.array(entries["size"][kept].astype(np.int32)),
                     ],
-                    ["key", "set_key", "size"],
+                    ["key", "set_key"],
                 )
 
-    return lists.mapInArrow(pick, "key long, set_key long, size int")
+    return lists.mapInArrow(pick, "key long, set_key long")
+
+
+def outlines(sizes: DataFrame) -> DataFrame:
+    """Size and parity of every different set."""
+    columns = ["set_key", "n_shingles", *PARITY_COLUMNS, "parity"]
+    return sizes.select(*columns).where("n_shingles > 0").dropDuplicates(["set_key"])
+
+
+def outlined(rows: DataFrame, sets: DataFrame, name: str) -> DataFrame:
+    """Add size and parity of the set in column ``name``."""
+    columns = [F.col(c).alias(f"{name}_{c}") for c in ("n_shingles", *PARITY_COLUMNS)]
+    return rows.join(sets.select(F.col("set_key").alias(name), *columns), name)
+
+
+def may_be_alike() -> Column:
+    """Whether the outlines of ``a`` and ``b`` leave room for the similarity."""
+    differing = sum(
+        (F.bit_count(F.col(f"a_{c}").bitwiseXOR(F.col(f"b_{c}"))) for c in PARITY_COLUMNS), F.lit(0)
+    )
+    both = F.col("a_n_shingles") + F.col("b_n_shingles")
+    return (100 + SIMILARITY) * differing <= (100 - SIMILARITY) * both
+
+
+def closer(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Drop pairs (a, b) of large sets whose long parities rule out the similarity."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kept = [
+                left is None
+                or right is None
+                or (100 + SIMILARITY) * differing_bits(left, right) <= (100 - SIMILARITY) * both
+                for left, right, both in zip(
+                    batch["left"].to_pylist(),
+                    batch["right"].to_pylist(),
+                    batch["both"].to_pylist(),
+                    strict=True,
+                )
+            ]
+            yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], ["a", "b"]).filter(
+                pa.array(kept, pa.bool_())
+            )
+
+    left = sets.select(F.col("set_key").alias("a"), F.col("n_shingles").alias("n"), "parity")
+    right = sets.select(F.col("set_key").alias("b"), F.col("n_shingles").alias("m"), "parity")
+    return (
+        pairs.join(left.withColumnRenamed("parity", "left"), "a")
+        .join(right.withColumnRenamed("parity", "right"), "b")
+        .select("a", "b", "left", "right", (F.col("n") + F.col("m")).alias("both"))
+        .mapInArrow(compare, "a long, b long")
+    )
 
 
 def _packed_sets(docs: DataFrame, wanted: np.ndarray) -> DataFrame:
@@ -312,8 +409,10 @@ def _unpacked(value: bytes) -> np.ndarray:
     return wide.view(">u8").reshape(-1)
 
 
-def alike(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def alike(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs (a, b) of set keys whose sets meet the similarity."""
+    members = pairs.select(F.explode(F.array("a", "b")).alias("set_key"))
+    sets = written(_packed_sets(docs, slot_filter(members, "set_key", LIST_SLOTS)), "sets")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -352,12 +451,13 @@ def link_documents(docs: DataFrame) -> DataFrame:
     )
     lists = written(inverted_lists(docs, keys, 32 + total // SHINGLES_PER_RANGE), "lists")
     stars = written(star_pairs(lists), "star-pairs")
-    members = stars.select(F.explode(F.array("a", "b")).alias("set_key"))
-    sets = written(_packed_sets(docs, slot_filter(members, "set_key", LIST_SLOTS)), "sets")
-    links = written(alike(stars, sets), "star-links")
+    sets = written(outlines(sizes), "outlines")
+    close = outlined(outlined(stars, sets, "a"), sets, "b").where(may_be_alike())
+    close = written(closer(close.select("a", "b"), sets), "close-stars")
+    links = written(alike(close, docs), "star-links")
     groups = connected_components(links)
 
-    # Sets that did not end up with the first set of one of their lists.
+    # Pairs on a list that did not end up in one component.
     labels = groups.withColumnRenamed("node", "set_key")
     apart = (
         stars.join(groups.toDF("a", "left"), "a", "left")
@@ -376,24 +476,20 @@ def link_documents(docs: DataFrame) -> DataFrame:
         .where("first != last")
         .select("key")
     )
-    open_lists = open_lists.join(mixed, "key", "left_semi")
-    other = open_lists.select(
-        "key",
-        F.col("set_key").alias("b"),
-        F.col("size").alias("other_size"),
-        F.col("component").alias("other"),
-    )
+    open_lists = open_lists.join(mixed, "key", "left_semi").select("key", "set_key", "component")
+    left = outlined(open_lists.toDF("key", "a", "a_component"), sets, "a")
+    right = outlined(open_lists.toDF("key", "b", "b_component"), sets, "b")
     rest = (
-        open_lists.join(other, "key")
-        .where((F.col("set_key") < F.col("b")) & (F.col("component") != F.col("other")))
-        .where(F.abs(F.col("size") - F.col("other_size")) <= 5)
-        .select(F.col("set_key").alias("a"), "b")
+        left.join(right, "key")
+        .where((F.col("a") < F.col("b")) & (F.col("a_component") != F.col("b_component")))
+        .where(may_be_alike())
+        .select("a", "b")
         .distinct()
         .join(stars, ["a", "b"], "left_anti")
     )
-    more = written(alike(rest, sets), "more-links")
-    if not more.isEmpty():
-        groups = connected_components(links.union(more))
+    rest = written(closer(rest, sets), "close-pairs")
+    if not rest.isEmpty():
+        groups = connected_components(links.union(written(alike(rest, docs), "more-links")))
 
     classes = sizes.groupBy("set_key").agg(F.min("doc_id").alias("first_doc"))
     classes = classes.join(groups.withColumnRenamed("node", "set_key"), "set_key", "left")
