@@ -59,6 +59,8 @@ LIST_SLOTS = 1 << 26
 # Parity bits of a set, compared first. Sets of more shingles also have a longer parity.
 PARITY_BITS = 512
 PARITY_COLUMNS = [f"parity_{k}" for k in range(PARITY_BITS // 64)]
+# Pairs that are compared together, so that a set with many partners travels once for them.
+PAIRS_TOGETHER = 2048
 # Alike sets are at most this many size classes apart.
 NEAR_CLASSES = 5
 
@@ -356,7 +358,7 @@ def may_be_alike() -> Column:
 
 
 def closer(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Drop pairs (a, b) of large sets whose long parities rule out the similarity."""
+    """Drop pairs (key, a, b) of large sets whose long parities rule out the similarity."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -371,7 +373,7 @@ def closer(pairs: DataFrame, sets: DataFrame) -> DataFrame:
                     strict=True,
                 )
             ]
-            yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], ["a", "b"]).filter(
+            yield batch.select(["key", "a", "b"]).filter(
                 pa.array(kept, pa.bool_())
             )
 
@@ -380,8 +382,8 @@ def closer(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return (
         pairs.join(left.withColumnRenamed("parity", "left"), "a")
         .join(right.withColumnRenamed("parity", "right"), "b")
-        .select("a", "b", "left", "right", (F.col("n") + F.col("m")).alias("both"))
-        .mapInArrow(compare, "a long, b long")
+        .select("key", "a", "b", "left", "right", (F.col("n") + F.col("m")).alias("both"))
+        .mapInArrow(compare, "key long, a long, b long")
     )
 
 
@@ -410,26 +412,44 @@ def _unpacked(value: bytes) -> np.ndarray:
 
 
 def alike(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs (a, b) of set keys whose sets meet the similarity."""
+    """The pairs (a, b) of set keys whose sets meet the similarity.
+
+    Pairs with the same ``key`` tend to share sets. They are compared in one
+    group, or in a grid of groups if they are many.
+    """
     members = pairs.select(F.explode(F.array("a", "b")).alias("set_key"))
     sets = written(_packed_sets(docs, slot_filter(members, "set_key", LIST_SLOTS)), "sets")
+    groups = 32 + pairs.count() // PAIRS_TOGETHER
+    grids = pairs.groupBy("key").agg(
+        F.ceil(F.sqrt(F.count("*") / F.lit(PAIRS_TOGETHER))).alias("pieces")
+    )
+    cell = F.xxhash64("key", F.expr("pmod(a, pieces)"), F.expr("pmod(b, pieces)"))
+    placed = pairs.join(grids, "key").select(
+        "a", "b", F.pmod(cell, F.lit(groups)).alias("group")
+    )
+    needed = (
+        placed.select(
+            F.col("group").alias("held_by"), F.explode(F.array("a", "b")).alias("set_key")
+        )
+        .distinct()
+        .join(sets, "set_key")
+    )
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            linked = []
-            for left, right in zip(batch["left"], batch["right"], strict=True):
-                left, right = _unpacked(left.as_py()), _unpacked(right.as_py())
-                both = np.sort(np.concatenate([left, right]))
-                shared = int((both[1:] == both[:-1]).sum())
-                linked.append(100 * shared >= SIMILARITY * (len(both) - shared))
-            yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], ["a", "b"]).filter(
-                pa.array(linked, pa.bool_())
-            )
+    def compare(group_pairs: pa.Table, group_sets: pa.Table) -> pa.Table:
+        packed = dict(
+            zip(group_sets["set_key"].to_pylist(), group_sets["shingles"].to_pylist(), strict=True)
+        )
+        linked = []
+        for a, b in zip(group_pairs["a"].to_pylist(), group_pairs["b"].to_pylist(), strict=True):
+            both = np.sort(np.concatenate([_unpacked(packed[a]), _unpacked(packed[b])]))
+            shared = int((both[1:] == both[:-1]).sum())
+            linked.append(100 * shared >= SIMILARITY * (len(both) - shared))
+        return group_pairs.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
-    left = sets.select(F.col("set_key").alias("a"), F.col("shingles").alias("left"))
-    right = sets.select(F.col("set_key").alias("b"), F.col("shingles").alias("right"))
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(
-        compare, "a long, b long"
+    return (
+        placed.groupBy("group")
+        .cogroup(needed.groupBy("held_by"))
+        .applyInArrow(compare, "a long, b long")
     )
 
 
@@ -453,7 +473,7 @@ def link_documents(docs: DataFrame) -> DataFrame:
     stars = written(star_pairs(lists), "star-pairs")
     sets = written(outlines(sizes), "outlines")
     close = outlined(outlined(stars, sets, "a"), sets, "b").where(may_be_alike())
-    close = written(closer(close.select("a", "b"), sets), "close-stars")
+    close = written(closer(close.select(F.col("b").alias("key"), "a", "b"), sets), "close-stars")
     links = written(alike(close, docs), "star-links")
     groups = connected_components(links)
 
@@ -483,8 +503,8 @@ def link_documents(docs: DataFrame) -> DataFrame:
         left.join(right, "key")
         .where((F.col("a") < F.col("b")) & (F.col("a_component") != F.col("b_component")))
         .where(may_be_alike())
-        .select("a", "b")
-        .distinct()
+        .groupBy("a", "b")
+        .agg(F.min("key").alias("key"))
         .join(stars, ["a", "b"], "left_anti")
     )
     rest = written(closer(rest, sets), "close-pairs")
