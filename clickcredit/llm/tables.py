@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from clickcredit.session import new_work_path
 
+# Removes a query's shuffle files when it ends, instead of at some later garbage collection.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """doc_id and text of every document."""
@@ -22,8 +25,15 @@ def written(df: DataFrame, name: str) -> DataFrame:
     """Write a table below the shared work folder and read it back.
 
     Later jobs start from the files, so a lost executor costs no recomputation
-    of what came before, and several readers do not repeat the work.
+    of what came before, and several readers do not repeat the work. Shuffle
+    files behind the table are not needed after that and go at once.
     """
-    path = new_work_path(df.sparkSession, name)
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = new_work_path(spark, name)
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
