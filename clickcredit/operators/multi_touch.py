@@ -23,7 +23,7 @@ do not depend on the order in which tasks add them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickcredit.functions.calendar import to_day, whole_days_since_day
@@ -111,6 +111,14 @@ def _touch():
     return F.struct("visit_date", *CHANNEL)
 
 
+def _position_share(touches: Column, ends: Column, n: Column) -> Column:
+    """Share of ``touches`` visits, ``ends`` of them first or last, out of a lead's ``n``."""
+    # in whole numbers: 4/10 per end, 2/10 over the n - 2 visits between
+    num = F.when(n <= 2, touches).otherwise(ends * 4 * (n - 2) + (touches - ends) * 2)
+    den = F.when(n <= 2, n).otherwise((n - 2) * 10)
+    return (num.cast(_WHOLE) / den.cast(_WHOLE)).cast("decimal(20,18)")
+
+
 def position_lead_shares(
     sessions: DataFrame, leads: DataFrame, organic: str = ORGANIC, **skew
 ) -> DataFrame:
@@ -145,21 +153,63 @@ def position_lead_shares(
         F.when(F.struct(*[first[c] for c in CHANNEL]).eqNullSafe(channel), 1).otherwise(0).alias("f"),
         F.when(F.struct(*[last[c] for c in CHANNEL]).eqNullSafe(channel), 1).otherwise(0).alias("l"),
     )
-    # share = num / den in whole numbers: 4/10 per end, 2/10 over the n - 2 visits between
-    middle = F.col("touches") - F.col("f") - F.col("l")
-    num = F.when(F.col("n") == 1, F.lit(1)).when(F.col("n") == 2, F.col("touches")).otherwise(
-        (F.col("f") + F.col("l")) * 4 * (F.col("n") - 2) + middle * 2
-    )
-    den = F.when(F.col("n") == 1, F.lit(1)).when(F.col("n") == 2, F.lit(2)).otherwise(
-        (F.col("n") - 2) * 10
-    )
-    share = (num.cast(_WHOLE) / den.cast(_WHOLE)).cast("decimal(20,18)")
+    share = _position_share(F.col("touches"), F.col("f") + F.col("l"), F.col("n"))
     amount = F.coalesce(F.col("amount"), F.lit(0)).cast("decimal(19,0)")
     return marked.select(
         "lead_id", "amount", "status_id", *CHANNEL, "touches", share.alias("share")
     ).withColumn("revenue_share", amount * F.col("share"))
 
 
+def all_lead_shares(
+    sessions: DataFrame,
+    leads: DataFrame,
+    half_life_days: float = HALF_LIFE_DAYS,
+    organic: str = ORGANIC,
+    **skew,
+) -> DataFrame:
+    """Linear, time-decay and position-based shares from one pass over the visit-lead pairs.
+
+    One row per lead, channel and whole days to the lead: lead_id, amount,
+    utm_source, utm_medium, utm_campaign, linear_share, time_decay_share,
+    position_based_share. Shares follow the rules of :func:`lead_shares`,
+    :func:`decayed_lead_shares` and :func:`position_lead_shares`.
+    """
+    paid = sessions.filter(is_paid("medium", organic))
+    pairs = pair_visits_with_leads(paid, leads, lead_after_visit=True, how="inner", **skew)
+    days = whole_days_since_day(to_day(F.col("visit_date")), F.col("created_at"))
+    per_day = pairs.groupBy("lead_id", "amount", *CHANNEL, days.alias("days")).agg(
+        F.count(F.lit(1)).alias("touches"),
+        F.min(_touch()).alias("earliest"),
+        F.max(_touch()).alias("latest"),
+    )
+    lead = Window.partitionBy("lead_id")
+    age = F.col("days") - F.min("days").over(lead)
+    decay = F.pow(F.lit(0.5), age / F.lit(float(half_life_days))).cast(_DECAY)
+    weighed = per_day.select(
+        "lead_id",
+        "amount",
+        *CHANNEL,
+        "touches",
+        F.sum("touches").over(lead).alias("n"),
+        (F.col("touches").cast("decimal(14,0)") * decay).alias("weight"),
+        (
+            F.col("earliest").eqNullSafe(F.min("earliest").over(lead)).cast("long")
+            + F.col("latest").eqNullSafe(F.max("latest").over(lead)).cast("long")
+        ).alias("ends"),
+    )
+    weight, total = F.col("weight").cast("double"), F.sum("weight").over(lead).cast("double")
+    return weighed.select(
+        "lead_id",
+        "amount",
+        *CHANNEL,
+        (F.col("touches").cast(_WHOLE) / F.col("n").cast(_WHOLE))
+        .cast("decimal(20,18)")
+        .alias("linear_share"),
+        (weight / total).cast("decimal(20,18)").alias("time_decay_share"),
+        _position_share(F.col("touches"), F.col("ends"), F.col("n")).alias("position_based_share"),
+    )
+
+
 def credit_per_channel(shares: DataFrame, paid_status: int = PURCHASE_STATUS) -> DataFrame:
     """Channel sums of lead shares: touches, leads, purchases and revenue credit.
 

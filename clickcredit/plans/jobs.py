@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickcredit.operators import attribution, cells, filters, ranking, spend
 from clickcredit.operators import multi_touch, pairs
-from clickcredit.plans import reports
+from clickcredit.plans import channel_decisions, reports
 from clickcredit.session import new_work_path
 from clickcredit.sources import csv_files
 from clickcredit.sources.schemas import LEADS
@@ -373,6 +373,37 @@ def performance_by_format(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.performance_by_format(t.sessions, t.leads)
 
 
+# ----------------------------------------------------------- budget decisions
+
+
+def attribution_model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Leads and revenue per channel under four attribution models."""
+    t = MarketingTables.load(spark, tables_dir)
+    return channel_decisions.attribution_model_comparison(t.sessions, t.leads)
+
+
+def ad_channel_review(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Advertised channels to keep, improve or switch off."""
+    t = MarketingTables.load(spark, tables_dir)
+    return channel_decisions.ad_channel_review(t.sessions, t.leads, *t.ad_feeds)
+
+
+def ad_spend_and_organic_traffic(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Write the daily advertising series; return its correlation with organic visits per lag."""
+    t = MarketingTables.load(spark, tables_dir)
+    path = output_dir or new_work_path(spark, "daily_advertising")
+    channel_decisions.daily_advertising(t.sessions, *t.ad_feeds).write.parquet(path)
+    return channel_decisions.organic_correlation(spark.read.parquet(path))
+
+
+def visitor_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Return visits, leads and purchases of each week's new visitors."""
+    t = MarketingTables.load(spark, tables_dir)
+    return channel_decisions.visitor_cohorts(t.sessions, t.leads)
+
+
 # -------------------------------------------------------------------- exports
 
 

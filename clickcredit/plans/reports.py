@@ -452,10 +452,7 @@ def lead_count(leads: DataFrame) -> DataFrame:
 
 
 def conversion_funnel(
-    sessions: DataFrame,
-    leads: DataFrame,
-    paid_status: int = PURCHASE_STATUS,
-    lead_ids_unique: bool = True,
+    sessions: DataFrame, leads: DataFrame, paid_status: int = PURCHASE_STATUS
 ) -> DataFrame:
     """Visitor-to-lead and lead-to-purchase rates over visits joined to leads by visitor.
 
@@ -463,33 +460,24 @@ def conversion_funnel(
     a purchase counts once per visit of its visitor, so the second rate can
     pass 100. Rates are percentages to 2 places, null on a zero divisor.
 
-    Computed without building visit x lead pairs: visits are counted per
-    visitor first, and each lead carries its visitor's visit count. Visitor
-    ids are unique after that grouping, and lead ids are unique in the CRM, so
-    plain counts give the distinct counts (``lead_ids_unique=False`` counts
-    lead ids distinctly).
+    Computed without building visit x lead pairs: visits and leads are each
+    counted per visitor, so the visits are read and shuffled once and the join
+    has one row per visitor on both sides. Lead ids are unique in the CRM, so
+    plain counts give the distinct counts.
     """
     visits = (
         sessions.filter(F.col("visitor_id").isNotNull())
         .groupBy("visitor_id")
         .agg(F.count(F.lit(1)).alias("visits"))
     )
-    matched = leads.join(visits, "visitor_id", "inner")
-    purchase_rows = F.when(
-        is_purchase("status_id", paid_status) & F.col("lead_id").isNotNull(), F.col("visits")
-    ).otherwise(F.lit(0).cast("long"))
-    parts = visits.select(
-        "visitor_id", F.lit(None).cast("string").alias("lead_id"), F.lit(0).cast("long").alias("p")
-    ).unionByName(
-        matched.select(
-            F.lit(None).cast("string").alias("visitor_id"), "lead_id", purchase_rows.alias("p")
-        )
+    per_visitor = leads.groupBy("visitor_id").agg(
+        F.count("lead_id").alias("leads"),
+        F.count_if(is_purchase("status_id", paid_status)).alias("purchases"),
     )
-    lead_count = F.count("lead_id") if lead_ids_unique else F.count_distinct("lead_id")
-    totals = parts.agg(
-        F.count("visitor_id").alias("count_visitors"),
-        lead_count.alias("count_leads"),
-        zero_if_null(F.sum("p")).cast("long").alias("purchases_count"),
+    totals = visits.join(per_visitor, "visitor_id", "left").agg(
+        F.count(F.lit(1)).alias("count_visitors"),
+        zero_if_null(F.sum("leads")).alias("count_leads"),
+        zero_if_null(F.sum(F.col("visits") * F.col("purchases"))).alias("purchases_count"),
     )
     return totals.select(
         "count_visitors",
