@@ -2,13 +2,15 @@
 
 Documents and questions become sequences of lower-cased words in which
 numbers, names and units are replaced by typed placeholders. Windows of eight
-such words are joined by hash. A question has leaked into a
+such words are joined by hash; a shorter question is one window. Windows are
+also joined on their words as written, so those made up mostly of placeholders
+are found where their values are unchanged. A question has leaked into a
 document if one copy in it holds most of the question's windows and the
 placeholders fit: wherever the question repeats a value, the copy repeats one
 too.
 
-Odd input: a null or empty text, on either side, leaks nothing, and so does a
-question of fewer than eight words. Questions with equal ids
+Odd input: a null or empty text, on either side, leaks nothing. A question of
+one or two common words is found wherever they occur. Questions with equal ids
 count as one, leaked if any of their texts is.
 Rows of documents with equal ids count as one document. Columns besides the
 ids and texts are ignored.
@@ -81,7 +83,10 @@ def template_windows(
 ) -> DataFrame:
     """Windows of words: key, text, place in the text, hash, and the values behind placeholders.
 
-    With a slot filter, only windows that pass it are returned.
+    Every window comes with the hash of its words as they are, and once more
+    with that of its canonical words if enough of them are no placeholders.
+    Without ``widths``, texts shorter than a window give one of their whole
+    length. With a slot filter, only windows that pass it are returned.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,10 +96,12 @@ def template_windows(
             raw = hash_words(LOWER[data], words)
             canonical = canonical_words(data, words, raw)
             literal = np.concatenate(([0], np.cumsum(canonical >= 20)))
-            for width in widths or [WINDOW]:
+            for width in widths or range(1, WINDOW + 1):
                 every = window_starts(words, width)
+                if widths is None and width < WINDOW:
+                    every = every[words.counts[np.searchsorted(words.bounds, every, "right") - 1] == width]
                 telling = every[literal[every + width] - literal[every] >= MIN_LITERALS]
-                for as_written, starts in ((False, telling),):
+                for as_written, starts in ((True, every), (False, telling)):
                     hashes = hash_windows(raw if as_written else canonical, width)[starts]
                     if filled is not None:
                         kept = passes(filled, hashes)
