@@ -3,13 +3,12 @@
 Two kinds of finding per document:
 
 * phrases: fixed word sequences such as "under the mit license";
-* notices: lines that contain most of the words of a license notice, found by
-  an exact set-similarity join of lines with notice templates. Template words
-  are ordered from rare to frequent in the whole corpus. A line can reach the
-  containment threshold only if it holds one of a template's first few words
-  in that order (prefix filter), enough words at all (length filter) and
-  enough words from there on (positional filter); the lines left are counted
-  exactly.
+* notices: runs of words, also across line breaks, that contain most of the
+  words of a license notice, found by an exact set-similarity join of runs with
+  notice templates. Template words are ordered from rare to frequent in the
+  whole corpus. A run can reach the containment threshold only if it holds one
+  of a template's first few words in that order (prefix filter); all runs
+  around such words are counted exactly.
 
 Odd input: a null or empty text gives zero words, null word positions, empty
 labels and score 0. Rows with equal ids are scanned one by one. Columns
@@ -53,6 +52,8 @@ NOTICES = {
     "reserved": "all rights reserved no part of this publication may be reproduced",
 }
 CONTAINMENT = 0.85
+# Runs are this many times as long as the notice, so other words may stand in between.
+ROOM = 2
 
 # Digits, letters and bytes of non-ASCII characters make up words.
 BREAKS = np.ones(256, dtype=bool)
@@ -70,12 +71,12 @@ def _hashes(text: str) -> np.ndarray:
 
 
 def _scanned(batches: Iterator[pa.RecordBatch]):
-    """Each slice with its lower-cased bytes, text offsets, words and word hashes."""
+    """Each slice with its words and their hashes in lower case."""
     for batch in slices(batches):
         data, offsets = text_bytes(batch["text"])
         data = LOWER[data]
         words = find_words(data, offsets, BREAKS)
-        yield batch, data, offsets, words, hash_words(data, words)
+        yield batch, words, hash_words(data, words)
 
 
 def template_word_counts(docs: DataFrame, notices: dict[str, str]) -> dict[int, int]:
@@ -84,7 +85,7 @@ def template_word_counts(docs: DataFrame, notices: dict[str, str]) -> dict[int,
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(len(vocabulary), dtype=np.int64)
-        for _, _, _, _, hashes in _scanned(batches):
+        for _, _, hashes in _scanned(batches):
             at = np.minimum(np.searchsorted(vocabulary, hashes), len(vocabulary) - 1)
             total += np.bincount(at[vocabulary[at] == hashes], minlength=len(vocabulary))
         yield pa.RecordBatch.from_arrays(
@@ -98,48 +99,38 @@ def template_word_counts(docs: DataFrame, notices: dict[str, str]) -> dict[int,
 
 
 class NoticeIndex:
-    """Templates with their words from rare to frequent, and the words that open a match."""
+    """Templates with their words from rare to frequent, and the length of the runs compared."""
 
     def __init__(self, notices: dict[str, str], counts: dict[int, int], containment: float):
-        self.words: dict[str, list[int]] = {}
-        self.needed: dict[str, int] = {}
-        openers: dict[int, list[tuple[str, int]]] = {}
+        self.templates: list[tuple[str, np.ndarray, int, int]] = []
         for label, text in notices.items():
-            ordered = sorted({int(h) for h in _hashes(text)}, key=lambda h: (counts.get(h, 0), h))
-            self.words[label] = ordered
-            self.needed[label] = math.ceil(containment * len(ordered))
-            for place, word in enumerate(ordered[: len(ordered) - self.needed[label] + 1]):
-                openers.setdefault(word, []).append((label, place))
-        self.openers = openers
-        self.opening = np.array(sorted(openers), dtype=np.uint64)
-
-    def matches(self, data, words: Words, hashes: np.ndarray) -> Iterator[tuple[int, str, float]]:
-        """(text number, label, containment) of every line that meets a template."""
-        at = np.minimum(np.searchsorted(self.opening, hashes), len(self.opening) - 1)
-        hits = np.flatnonzero(self.opening[at] == hashes)
-        if not len(hits):
-            return
-        newlines = np.flatnonzero(data == 10)
-        line_of = np.searchsorted(newlines, words.starts)
-        text_of = np.searchsorted(words.bounds, hits, side="right") - 1
-        seen = set()
-        for hit, text in zip(hits.tolist(), text_of.tolist(), strict=True):
-            line = line_of[hit]
-            first = max(np.searchsorted(line_of, line), words.bounds[text])
-            last = min(np.searchsorted(line_of, line, side="right"), words.bounds[text + 1])
-            for label, place in self.openers[int(hashes[hit])]:
-                needed, ordered = self.needed[label], self.words[label]
-                if (text, line, label) in seen or last - first < needed:
-                    continue
-                block = hashes[first:last]
-                if place and np.isin(np.array(ordered[:place], dtype=np.uint64), block).any():
-                    continue  # an earlier word of the order opens this line
-                if len(ordered) - place < needed:
-                    continue
-                seen.add((text, line, label))
-                shared = int(np.isin(np.array(ordered, dtype=np.uint64), block).sum())
-                if shared >= needed:
-                    yield text, label, shared / len(ordered)
+            hashes = _hashes(text)
+            ordered = sorted({int(h) for h in hashes}, key=lambda h: (counts.get(h, 0), h))
+            needed = math.ceil(containment * len(ordered))
+            self.templates.append(
+                (label, np.array(ordered, dtype=np.uint64), needed, ROOM * len(hashes))
+            )
+
+    def matches(self, words: Words, hashes: np.ndarray) -> Iterator[tuple[int, str, float]]:
+        """(text number, label, best containment) of every text with a run that meets a template."""
+        for label, ordered, needed, width in self.templates:
+            openers = np.flatnonzero(np.isin(hashes, ordered[: len(ordered) - needed + 1]))
+            if not len(openers):
+                continue
+            places = [np.flatnonzero(hashes == word) for word in ordered]
+            # The best run starts with a word of the template and holds an opener.
+            starts = np.sort(np.concatenate(places))
+            following = np.append(openers, len(hashes) + width)[np.searchsorted(openers, starts)]
+            starts = starts[following < starts + width]
+            text = np.searchsorted(words.bounds, starts, side="right") - 1
+            ends = np.minimum(starts + width, words.bounds[text + 1])
+            shared = np.zeros(len(starts), dtype=np.int64)
+            for place in places:
+                shared += np.searchsorted(place, ends) > np.searchsorted(place, starts)
+            best = np.zeros(len(words.bounds) - 1, dtype=np.int64)
+            np.maximum.at(best, text, shared)
+            for k in np.flatnonzero(best >= needed).tolist():
+                yield k, label, best[k] / len(ordered)
 
 
 def scan_licenses(
@@ -161,7 +152,7 @@ def scan_licenses(
     sequences = [(_hashes(phrase), label) for phrase, label in phrases.items()]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, data, _, words, hashes in _scanned(batches):
+        for batch, words, hashes in _scanned(batches):
             n = batch.num_rows
             count = np.zeros(n, dtype=np.int64)
             first, last = np.full(n, np.iinfo(np.int64).max), np.full(n, -1)
@@ -181,7 +172,7 @@ def scan_licenses(
                     base[k].add(label)
             labels = [set(found) for found in base]
             score = np.array([1.0 if found else 0.0 for found in base])
-            for text, label, share in index.matches(data, words, hashes):
+            for text, label, share in index.matches(words, hashes):
                 labels[text].add(label)
                 score[text] = max(score[text], share)
             none = count == 0
