@@ -4,7 +4,8 @@ E-mail and IP addresses, card and phone numbers are found by pattern. Words
 near such a value can reveal it even when the value itself is gone: over the
 whole corpus, each nearby word is counted together with the value and on its
 own. A word that is nearly always seen next to one value discloses it and is
-removed or generalised with it.
+removed or generalised with it. More texts with both make the finding surer, but
+values that occur once are judged too.
 
 Odd input: a null or empty text has no spans, and its hash is that of an empty
 string. Rows with equal ids are scanned one by one; rows with equal id and
@@ -30,11 +31,11 @@ from clickcredit.llm.text_arrays import find_words, hash_words, slices, text_byt
 KINDS = ("email", "ip", "card", "phone")
 # Words within this many words of a value are counted with it.
 CONTEXT_WORDS = 5
-# A word discloses a value it was seen with in this many different texts ...
-MIN_TEXTS = 3
-# ... if so large a share of all its places in the corpus is next to that value.
-GENERALISE_SHARE = 0.5
-REMOVE_SHARE = 0.9
+# A word discloses a value if its score for it is at least this. The score is the share of the
+# word's places, or of its texts if larger, that have the value next to it, times n / (n + 1)
+# for n different texts with both: 0.5 at most for one text, 0.75 for three.
+GENERALISE_SCORE = 0.375
+REMOVE_SCORE = 0.675
 
 _LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -131,19 +132,32 @@ def context_words(docs: DataFrame) -> DataFrame:
 
 
 def word_counts(docs: DataFrame, filled: np.ndarray) -> DataFrame:
-    """Places of each word in the whole corpus, for words that pass a slot filter."""
+    """Places and texts of each word in the whole corpus, for words that pass a slot filter."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             data, offsets = text_bytes(batch["text"])
-            hashes = hash_words(data, find_words(data, offsets))
-            terms, counts = np.unique(hashes[passes(filled, hashes)], return_counts=True)
+            words = find_words(data, offsets)
+            hashes = hash_words(data, words)
+            kept = passes(filled, hashes)
+            hashes, text = hashes[kept], words.text_of[kept]
+            order = np.lexsort((text, hashes))
+            hashes, text = hashes[order], text[order]
+            opens = np.ones(len(hashes), dtype=bool)
+            opens[1:] = (hashes[1:] != hashes[:-1]) | (text[1:] != text[:-1])
+            terms, counts = np.unique(hashes, return_counts=True)
+            _, in_texts = np.unique(hashes[opens], return_counts=True)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(terms.view(np.int64)), pa.array(counts.astype(np.int64))], ["term", "n"]
+                [pa.array(terms.view(np.int64))]
+                + [pa.array(n.astype(np.int64)) for n in (counts, in_texts)],
+                ["term", "n", "n_texts"],
             )
 
     return (
-        texts(docs).mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n"))
+        texts(docs)
+        .mapInArrow(count, "term long, n long, n_texts long")
+        .groupBy("term")
+        .agg(F.sum("n").alias("n"), F.sum("n_texts").alias("n_texts"))
     )
 
 
@@ -155,17 +169,24 @@ def disclosing_words(docs: DataFrame) -> DataFrame:
     context = context_words(docs)
     together = (
         context.groupBy("entity", "term", "text_key")
-        .agg(F.count_distinct("doc_id", "start").alias("places"))
+        .agg(
+            F.count_distinct("doc_id", "start").alias("places"),
+            F.count_distinct("doc_id").alias("texts"),
+        )
         .groupBy("entity", "term")
-        .agg(F.sum("places").alias("places"), F.count("*").alias("different_texts"))
-        .where(F.col("different_texts") >= MIN_TEXTS)
+        .agg(
+            F.sum("places").alias("places"),
+            F.sum("texts").alias("texts"),
+            F.count("*").alias("different_texts"),
+        )
     )
     alone = word_counts(docs, slot_filter(together, "term"))
     disclosing = (
         together.join(alone, "term")
-        .withColumn("share", F.col("places") / F.col("n"))
-        .where(F.col("share") >= GENERALISE_SHARE)
-        .select("entity", "term", (F.col("share") >= REMOVE_SHARE).alias("remove"))
+        .withColumn("share", F.expr("greatest(places / n, texts / n_texts)"))
+        .withColumn("score", F.expr("share * different_texts / (different_texts + 1)"))
+        .where(F.col("score") >= GENERALISE_SCORE)
+        .select("entity", "term", (F.col("score") >= REMOVE_SCORE).alias("remove"))
     )
     kind = F.when(F.max("remove"), "remove").otherwise("generalise")
     return (
