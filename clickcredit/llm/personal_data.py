@@ -4,7 +4,7 @@ E-mail and IP addresses, card and phone numbers are found by pattern. Words
 near such a value can reveal it even when the value itself is gone: over the
 whole corpus, each nearby word is counted together with the value and on its
 own. A word that is nearly always seen next to one value discloses it and is
-removed or generalised with it. More texts with both make the finding surer, but
+removed or generalised wherever it stands. More texts with both make the finding surer, but
 values that occur once are judged too.
 
 Odd input: a null or empty text has no spans, and its hash is that of an empty
@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickcredit.llm.slot_filter import passes, slot_filter
-from clickcredit.llm.tables import documents, texts
+from clickcredit.llm.tables import documents, texts, written
 from clickcredit.llm.text_arrays import find_words, hash_words, slices, text_bytes
 
 KINDS = ("email", "ip", "card", "phone")
@@ -36,6 +36,8 @@ CONTEXT_WORDS = 5
 # for n different texts with both: 0.5 at most for one text, 0.75 for three.
 GENERALISE_SCORE = 0.375
 REMOVE_SCORE = 0.675
+# Words near values are many; with fewer slots most other words would pass with them.
+SLOTS = 1 << 26
 
 _LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -94,15 +96,20 @@ def _key(text: str) -> int:
     return int.from_bytes(hashlib.blake2b(text.encode(), digest_size=8).digest(), "little", signed=True)
 
 
+def keyed_texts(docs: DataFrame) -> DataFrame:
+    """doc_id and text, with a key that tells texts of equal ids apart."""
+    return texts(docs).withColumn("text_key", F.xxhash64("text"))
+
+
 def context_words(docs: DataFrame) -> DataFrame:
     """Every word near a value: text and value keys, word hash and place in the text."""
 
     def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["doc_id", "text_key", "entity", "term", "start", "end"]
+        names = ["doc_id", "text_key", "entity", "term", "start"]
         for batch in slices(batches):
             rows = []
-            for doc_id, text in zip(
-                batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True
+            for doc_id, text, text_key in zip(
+                *(batch[name].to_pylist() for name in ("doc_id", "text", "text_key")), strict=True
             ):
                 spans = known_spans(text or "")
                 if not spans:
@@ -111,7 +118,7 @@ def context_words(docs: DataFrame) -> DataFrame:
                 words = find_words(data, np.array([0, len(data)]))
                 hashes = hash_words(data, words).view(np.int64)
                 chars = np.concatenate(([0], np.cumsum((data & 0xC0) != 0x80)))
-                starts, ends, text_key = chars[words.starts], chars[words.ends], _key(text)
+                starts, ends = chars[words.starts], chars[words.ends]
                 taken = np.zeros(len(starts), dtype=bool)
                 reach = []
                 for _, start, end in spans:
@@ -121,13 +128,13 @@ def context_words(docs: DataFrame) -> DataFrame:
                 for first, last, entity in reach:
                     for k in range(max(0, first - CONTEXT_WORDS), min(len(starts), last + CONTEXT_WORDS)):
                         if not taken[k]:
-                            rows.append((doc_id, text_key, entity, hashes[k], starts[k], ends[k]))
+                            rows.append((doc_id, text_key, entity, hashes[k], starts[k]))
             yield pa.RecordBatch.from_arrays(
-                [pa.array([row[k] for row in rows], pa.int64()) for k in range(6)], names
+                [pa.array([row[k] for row in rows], pa.int64()) for k in range(5)], names
             )
 
-    return texts(docs).mapInArrow(
-        near, "doc_id long, text_key long, entity long, term long, start long, end long"
+    return keyed_texts(docs).mapInArrow(
+        near, "doc_id long, text_key long, entity long, term long, start long"
     )
 
 
@@ -161,14 +168,11 @@ def word_counts(docs: DataFrame, filled: np.ndarray) -> DataFrame:
     )
 
 
-def disclosing_words(docs: DataFrame) -> DataFrame:
-    """Places of words that disclose a value of their document: doc_id, text_key, terms.
-
-    ``terms`` lists kind (generalise or remove), start and end.
-    """
-    context = context_words(docs)
+def disclosing_terms(docs: DataFrame) -> DataFrame:
+    """Hashes of the words that disclose a value, and whether to remove or generalise them."""
     together = (
-        context.groupBy("entity", "term", "text_key")
+        context_words(docs)
+        .groupBy("entity", "term", "text_key")
         .agg(
             F.count_distinct("doc_id", "start").alias("places"),
             F.count_distinct("doc_id").alias("texts"),
@@ -180,21 +184,59 @@ def disclosing_words(docs: DataFrame) -> DataFrame:
             F.count("*").alias("different_texts"),
         )
     )
-    alone = word_counts(docs, slot_filter(together, "term"))
-    disclosing = (
+    together = written(together, "words-near-values")
+    alone = word_counts(docs, slot_filter(together, "term", SLOTS))
+    return (
         together.join(alone, "term")
         .withColumn("share", F.expr("greatest(places / n, texts / n_texts)"))
         .withColumn("score", F.expr("share * different_texts / (different_texts + 1)"))
         .where(F.col("score") >= GENERALISE_SCORE)
-        .select("entity", "term", (F.col("score") >= REMOVE_SCORE).alias("remove"))
+        .groupBy("term")
+        .agg((F.max("score") >= REMOVE_SCORE).alias("remove"))
+    )
+
+
+def word_places(docs: DataFrame, filled: np.ndarray) -> DataFrame:
+    """Every place outside of values of the words that pass a slot filter."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            data, offsets = text_bytes(batch["text"])
+            words = find_words(data, offsets)
+            hashes = hash_words(data, words)
+            hits = np.flatnonzero(passes(filled, hashes))
+            text = np.searchsorted(words.bounds, hits, side="right") - 1
+            chars = np.concatenate(([0], np.cumsum((data & 0xC0) != 0x80)))
+            starts, ends = (chars[at[hits]] - chars[offsets[text]] for at in (words.starts, words.ends))
+            free = np.ones(len(hits), dtype=bool)
+            for k in np.unique(text).tolist():
+                first, last = np.searchsorted(text, [k, k + 1])
+                for _, start, end in known_spans(batch["text"][k].as_py()):
+                    free[first:last] &= (ends[first:last] <= start) | (starts[first:last] >= end)
+            rows = pa.array(text[free])
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"].take(rows).cast(pa.int64()), batch["text_key"].take(rows)]
+                + [pa.array(c[free], pa.int64()) for c in (hashes[hits].view(np.int64), starts, ends)],
+                ["doc_id", "text_key", "term", "start", "end"],
+            )
+
+    return keyed_texts(docs).mapInArrow(
+        find, "doc_id long, text_key long, term long, start long, end long"
     )
-    kind = F.when(F.max("remove"), "remove").otherwise("generalise")
+
+
+def disclosing_words(docs: DataFrame) -> DataFrame:
+    """All places of words that disclose a value, near it or not: doc_id, text_key, terms.
+
+    ``terms`` lists start, end and kind (generalise or remove).
+    """
+    disclosing = written(disclosing_terms(docs), "disclosing-words")
     return (
-        context.join(disclosing, ["entity", "term"])
-        .groupBy("doc_id", "text_key", "start", "end")
-        .agg(kind.alias("kind"))
+        word_places(docs, slot_filter(disclosing, "term", SLOTS))
+        .join(disclosing, "term")
+        .withColumn("kind", F.when(F.col("remove"), "remove").otherwise("generalise"))
         .groupBy("doc_id", "text_key")
-        .agg(F.array_sort(F.collect_list(F.struct("start", "end", "kind"))).alias("terms"))
+        .agg(F.array_sort(F.collect_set(F.struct("start", "end", "kind"))).alias("terms"))
     )
 
 
@@ -205,22 +247,18 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
         for batch in slices(batches):
             found = [known_spans(text or "") for text in batch["text"].to_pylist()]
             listed = [",".join(f"{KINDS[k]}:{a}:{b}" for k, a, b in spans) for spans in found]
-            keys = [
-                _key(text) if spans else None
-                for text, spans in zip(batch["text"].to_pylist(), found, strict=True)
-            ]
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"].cast(pa.int64())]
                 + [
                     pa.array([sum(s[0] == kind for s in spans) for spans in found], pa.int64())
                     for kind in range(len(KINDS))
                 ]
-                + [pa.array(listed, pa.string()), pa.array(keys, pa.int64())],
+                + [pa.array(listed, pa.string()), batch["text_key"]],
                 ["doc_id", *[f"n_{kind}" for kind in KINDS], "listed", "text_key"],
             )
 
     counts = ", ".join(f"n_{kind} long" for kind in KINDS)
-    known = texts(docs).mapInArrow(scan, f"doc_id long, {counts}, listed string, text_key long")
+    known = keyed_texts(docs).mapInArrow(scan, f"doc_id long, {counts}, listed string, text_key long")
     terms = F.array_join(
         F.transform("terms", lambda t: F.concat_ws(":", F.lit("term"), t.start, t.end)), ","
     )
@@ -247,7 +285,7 @@ def redact(text: str, terms: list[dict] | None) -> str:
 
 def sanitised(docs: DataFrame) -> DataFrame:
     """The same rows and columns with personal data taken out of ``text``."""
-    terms = disclosing_words(docs).groupBy("doc_id").agg(F.first("terms").alias("_terms"))
+    terms = disclosing_words(docs).withColumnsRenamed({"text_key": "_text_key", "terms": "_terms"})
     schema = docs.schema
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -262,7 +300,9 @@ def sanitised(docs: DataFrame) -> DataFrame:
             columns["text"] = pa.array(cleaned, batch["text"].type)
             yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
 
-    return docs.join(terms, "doc_id", "left").select(*docs.columns, "_terms").mapInArrow(clean, schema)
+    keyed = docs.withColumn("_text_key", F.xxhash64(F.col("text").cast("string")))
+    found = keyed.join(terms, ["doc_id", "_text_key"], "left")
+    return found.select(*docs.columns, "_terms").mapInArrow(clean, schema)
 
 
 def personal_data_in_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
