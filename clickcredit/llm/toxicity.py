@@ -3,8 +3,8 @@
 Words enter the network as three numbers: how much more often the word itself,
 and its five-byte character sequences, occur in toxic training documents. A
 bidirectional gated recurrent network reads windows of words, attention pools
-its states, and a document gets the score of its most toxic window. Windows
-overlap and cover every text to its end. Training runs in numpy on a bounded
+its states, and a document gets the score of its most toxic window. Scoring
+reads every window, so it does not matter where in a text a passage falls. Training runs in numpy on a bounded
 sample of labelled documents; scoring runs in Arrow batches.
 
 Odd input: null and empty texts are scored like a window without any word.
@@ -38,7 +38,8 @@ from clickcredit.llm.text_arrays import (
 TRAINING_ROWS = 4000
 REJECT_SCORE = 0.7
 WINDOW_WORDS = 32
-WINDOW_STEP = 24
+# Training windows start this many words apart; scoring reads the window at every word.
+TRAINING_STEP = 24
 # Each training document contributes its most suspicious windows, at most this many.
 TRAINING_WINDOWS = 4
 
@@ -98,17 +99,19 @@ def _log_odds(toxic: np.ndarray, clean: np.ndarray, n_toxic: int, n_clean: int)
     return (odds * seen / (seen + 3)).astype(np.float32)
 
 
-def window_words(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """Word numbers of every window (windows x words) and each window's text.
-
-    Places past the end of a text hold the number of the padding row.
-    """
+def windows_of(words: Words, step: int) -> tuple[np.ndarray, np.ndarray]:
+    """First word and text of every window; the last one reaches the end of its text."""
     counts = words.counts
-    windows = 1 + np.maximum(-(-(counts - WINDOW_WORDS) // WINDOW_STEP), 0)
+    windows = 1 + np.maximum(-(-(counts - WINDOW_WORDS) // step), 0)
     text = np.repeat(np.arange(len(counts)), windows)
     number = np.arange(len(text)) - np.repeat(np.cumsum(windows) - windows, windows)
-    places = (words.bounds[:-1][text] + number * WINDOW_STEP)[:, None] + np.arange(WINDOW_WORDS)
-    return np.where(places < words.bounds[1:][text][:, None], places, len(words.starts)), text
+    return words.bounds[:-1][text] + number * step, text
+
+
+def window_words(words: Words, first: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """Word numbers of windows (windows x words); past the end of a text, that of the padding row."""
+    places = first[:, None] + np.arange(WINDOW_WORDS)
+    return np.where(places < words.bounds[1:][text][:, None], places, len(words.starts))
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -224,11 +227,12 @@ class ToxicityModel:
         """The highest window score of each text."""
         data, _, words = _read(column)
         inputs = self.evidence.inputs(data, words)
-        places, text = window_words(words)
+        starts, text = windows_of(words, 1)
         best = np.full(len(column), -np.inf)
-        for first in range(0, len(places), 8192):
-            part = places[first : first + 8192]
-            np.maximum.at(best, text[first : first + 8192], self.network.margins(inputs[part.T]))
+        for first in range(0, len(starts), 2048):
+            of = text[first : first + 2048]
+            part = window_words(words, starts[first : first + 2048], of)
+            np.maximum.at(best, of, self.network.margins(inputs[part.T]))
         return _sigmoid(self.slope * best + self.shift)
 
 
@@ -284,7 +288,8 @@ def train_toxicity_model(
         for batch in slices(batches):
             data, _, words = _read(batch["text"])
             inputs = evidence.inputs(data, words)
-            places, text = window_words(words)
+            starts, text = windows_of(words, TRAINING_STEP)
+            places = window_words(words, starts, text)
             weight = np.zeros(len(places))
             for first in range(0, len(places), 8192):
                 part = inputs[places[first : first + 8192]]
