@@ -36,7 +36,7 @@ CONTEXT_WORDS = 5
 # for n different texts with both: 0.5 at most for one text, 0.75 for three.
 GENERALISE_SCORE = 0.375
 REMOVE_SCORE = 0.675
-# Words near values are many; with fewer slots most other words would pass with them.
+# Words near values are many; with fewer slots ever more other words would pass by chance.
 SLOTS = 1 << 26
 
 _LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
