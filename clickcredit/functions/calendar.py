@@ -56,3 +56,14 @@ def whole_days_since_day(day: Column, ts: Column) -> Column:
     ``day`` is the start of a day.
     """
     return F.datediff(to_day(ts), day)
+
+
+def micros_since_epoch(ts: Column) -> Column:
+    """Microseconds since 1970-01-01 of a zoneless timestamp, independent of time zones."""
+    return F.timestamp_diff("MICROSECOND", F.to_timestamp_ntz(F.lit("1970-01-01 00:00:00")), ts)
+
+
+def period_of(ts: Column, seconds: int) -> Column:
+    """Number of the period of ``seconds`` that a zoneless timestamp falls into, rising with time."""
+    micros, length = micros_since_epoch(ts), F.lit(seconds * 1_000_000)
+    return ((micros - F.pmod(micros, length)) / length).cast("long")

@@ -21,7 +21,7 @@ split as well; the visit table is scanned and shuffled once.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,27 +35,46 @@ ATTRIBUTED = ["visitor_id", "visit_date", *CHANNEL, *ATTRIBUTED_LEAD]
 _LEAD_PREFERENCE = ["created_at", "lead_id", "amount", "closing_reason", "status_id"]
 
 
+def _visit() -> Column:
+    """A visit as a struct whose largest value is the latest visit, an undated one last."""
+    return F.struct(
+        F.col("visit_date").isNull().alias("undated"),
+        F.col("visit_date"),
+        F.col("source").alias("utm_source"),
+        F.col("medium").alias("utm_medium"),
+        F.col("campaign").alias("utm_campaign"),
+    )
+
+
+def latest_visits_per_visitor(sessions: DataFrame, rules: Mapping[str, Column | None]) -> DataFrame:
+    """The latest visit of each visitor under several rules, in one aggregation.
+
+    ``rules`` maps a name to the condition a visit must meet to compete (None:
+    all compete). One row per visitor_id with one struct column per name, null
+    where no visit of the visitor competes; :func:`picked_visits` unfolds one.
+    """
+    return sessions.groupBy("visitor_id").agg(
+        *[
+            F.max(_visit() if rule is None else F.when(rule, _visit())).alias(name)
+            for name, rule in rules.items()
+        ]
+    )
+
+
+def picked_visits(latest: DataFrame, name: str) -> DataFrame:
+    """Rows like those of :func:`latest_visit_per_visitor`, for one of the rules."""
+    return latest.where(F.col(name).isNotNull()).select(
+        "visitor_id", *[F.col(f"{name}.{c}").alias(c) for c in ["visit_date", *CHANNEL]]
+    )
+
+
 def latest_visit_per_visitor(sessions: DataFrame) -> DataFrame:
     """One row per visitor_id (null ids form one visitor): the latest visit.
 
     Columns: visitor_id, visit_date, utm_source, utm_medium, utm_campaign.
     """
-    latest = F.max(
-        F.struct(
-            F.col("visit_date").isNull().alias("undated"),
-            F.col("visit_date"),
-            F.col("source"),
-            F.col("medium"),
-            F.col("campaign"),
-        )
-    )
-    return sessions.groupBy("visitor_id").agg(latest.alias("v")).select(
-        "visitor_id",
-        F.col("v.visit_date").alias("visit_date"),
-        F.col("v.source").alias("utm_source"),
-        F.col("v.medium").alias("utm_medium"),
-        F.col("v.campaign").alias("utm_campaign"),
-    )
+    latest = sessions.groupBy("visitor_id").agg(F.max(_visit()).alias("v"))
+    return latest.select("visitor_id", *[F.col(f"v.{c}").alias(c) for c in ["visit_date", *CHANNEL]])
 
 
 def first_and_last_visit_per_visitor(sessions: DataFrame) -> DataFrame:

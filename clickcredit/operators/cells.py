@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from clickcredit.functions.calendar import to_day
 from clickcredit.operators.filters import PURCHASE_STATUS
+from clickcredit.operators.skew import HOT_KEY_ROWS, SALT, salt_hot_keys
 from clickcredit.operators.spend import (
     CELL,
     cell_spend_rows,
@@ -110,18 +111,22 @@ def cell_spend(attributed: DataFrame, *feeds: DataFrame, paid_status: int = PURC
     )
 
 
-def attributed_spend_rows(attributed: DataFrame, *feeds: DataFrame) -> DataFrame:
+def attributed_spend_rows(
+    attributed: DataFrame, *feeds: DataFrame, hot_cell_rows: int = HOT_KEY_ROWS
+) -> DataFrame:
     """Each attributed visitor with every spend row of their cell.
 
     One row per visitor and joined spend row, or one row with null
-    daily_spent when none joins; visit_date is the date.
+    daily_spent when none joins; visit_date is the date. One popular campaign
+    day can hold a large share of all visitors, so cells with at least
+    ``hot_cell_rows`` of them are cut into pieces.
     """
     spend = daily_ad_spend(*feeds).withColumnRenamed("campaign_date", "visit_date")
     visitors = with_visit_day(attributed)
-    cond = None
+    visitors_s, spend_s = salt_hot_keys(visitors, CELL, spend, CELL, hot_cell_rows)
+    cond = visitors_s[SALT] == spend_s[SALT]
     for c in CELL:
-        eq = visitors[c] == spend[c]
-        cond = eq if cond is None else cond & eq
-    return visitors.join(spend, cond, "left").select(
-        *[visitors[c] for c in visitors.columns], spend["daily_spent"]
+        cond = cond & (visitors_s[c] == spend_s[c])
+    return visitors_s.join(spend_s, cond, "left").select(
+        *[visitors_s[c] for c in visitors.columns], spend_s["daily_spent"]
     )

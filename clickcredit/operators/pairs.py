@@ -9,10 +9,13 @@ of one visitor's visits.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickcredit.functions.calendar import to_day, whole_days_since_day
+from clickcredit.operators.filters import PURCHASE_STATUS, is_purchase
 from clickcredit.operators.skew import HOT_KEY_ROWS, SALT, salt_hot_keys
 
 LEAD_COLUMNS = [
@@ -94,3 +97,77 @@ def days_to_lead(sessions: DataFrame, leads: DataFrame, **skew) -> DataFrame:
         "lead_id",
         whole_days_since_day(visit_day, F.col("created_at")).alias("days"),
     )
+
+
+def pair_totals_by_day(
+    sessions: DataFrame,
+    leads: DataFrame,
+    visit_keys: Sequence[str],
+    lead_keys: Sequence[str] = (),
+    paid_status: int = PURCHASE_STATUS,
+) -> DataFrame:
+    """What the pairs of visits and later leads add up to, without building the pairs.
+
+    A lead created on a later day than a visit follows every visit of that
+    day, so visits and leads are first counted per visitor and day and the
+    counts are multiplied. Only where a visitor has visits and leads on the
+    same day do their times decide, and only those are paired one by one.
+
+    ``visit_keys`` are utm columns, ``lead_keys`` lead columns. Returns rows
+    to be summed up further: visit_day, lead_day, the keys, pairs, leads
+    (different leads, as lead ids are unique), purchases and revenue (both
+    counted once per pair).
+    """
+    days = ["visit_day", "lead_day"]
+    visits = _visits(sessions).select(
+        "visitor_id", "visit_date", to_day(F.col("visit_date")).alias("visit_day"), *visit_keys
+    )
+    later = leads.select(
+        F.col("visitor_id").alias("lead_visitor_id"),
+        "lead_id",
+        "created_at",
+        to_day(F.col("created_at")).alias("lead_day"),
+        *lead_keys,
+        is_purchase("status_id", paid_status).cast("long").alias("purchase"),
+        "amount",
+    )
+    same_visitor = F.col("visitor_id") == F.col("lead_visitor_id")
+    visit_days = visits.groupBy("visitor_id", "visit_day", *visit_keys).agg(
+        F.count(F.lit(1)).alias("visits")
+    )
+    lead_days = later.groupBy("lead_visitor_id", "lead_day", *lead_keys).agg(
+        F.count("lead_id").alias("leads"),
+        F.sum("purchase").alias("purchases"),
+        F.sum("amount").alias("amount"),
+    )
+    on_later_days = visit_days.join(
+        lead_days, same_visitor & (F.col("visit_day") < F.col("lead_day"))
+    ).select(
+        *days,
+        *visit_keys,
+        *lead_keys,
+        (F.col("visits") * F.col("leads")).alias("pairs"),
+        "leads",
+        (F.col("visits") * F.col("purchases")).alias("purchases"),
+        (F.col("visits") * F.col("amount")).alias("revenue"),
+    )
+    per_lead = (
+        visits.join(
+            later,
+            same_visitor
+            & (F.col("visit_day") == F.col("lead_day"))
+            & (F.col("visit_date") <= F.col("created_at")),
+        )
+        .groupBy("lead_id", *days, *visit_keys, *lead_keys, "purchase", "amount")
+        .agg(F.count(F.lit(1)).alias("pairs"))
+    )
+    on_the_same_day = per_lead.select(
+        *days,
+        *visit_keys,
+        *lead_keys,
+        "pairs",
+        F.lit(1).cast("long").alias("leads"),
+        (F.col("pairs") * F.col("purchase")).alias("purchases"),
+        (F.col("pairs") * F.col("amount")).alias("revenue"),
+    )
+    return on_later_days.unionByName(on_the_same_day)

@@ -2,18 +2,16 @@
 
 ``row_number() over (partition by key order by ...)`` sends all rows of a key
 to one task. That is fine for ordinary visitors but not for a bot owning a
-large share of the visits. Here every key with at least ``hot_key_rows``
-rows is cut into time slices of its own span, about ``rows_per_slice`` rows
-each, and the window runs per (key, slice); keys below the threshold form a
-single slice. Each slice's numbers are then offset by the row count of the
-same key in the slices before it, taken from a table with one row per
-(hot key, slice), which is small and bounded by rows / rows_per_slice plus
-the number of hot keys.
-
-The visit table is shuffled once; two extra passes read only the key and
-time columns (per-key statistics, then per-slice counts of hot keys).
-Visits piled into one instant stay in one slice, because equal times must
-keep their place in the order.
+large share of the visits. Keys with at least ``hot_key_rows`` rows take
+another way: their equal rows are counted instead of carried, the rest is
+numbered second by second, and every second's numbers are moved on by the
+rows of the seconds before it. Last, each counted row is written out again, in
+pieces of at most ``rows_per_slice`` rows that any task can take. So neither
+many visits over time nor many in one instant gather in one task.
+
+Each row of the visit table is shuffled once for its numbering; a pass over
+the key column finds the hot keys first. Their list is broadcast: at most
+``rows / hot_key_rows`` keys can be hot.
 """
 
 from __future__ import annotations
@@ -23,16 +21,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickcredit.functions.calendar import period_of
 from clickcredit.operators.filters import ORGANIC, paid_sessions
 from clickcredit.operators.skew import HOT_KEY_ROWS
 
-_SLICE = "_slice"
-_LOCAL = "_local_number"
-
-
-def _micros(ts: Column) -> Column:
-    """Microseconds since 1970-01-01 of a zoneless timestamp, independent of time zones."""
-    return F.timestamp_diff("MICROSECOND", F.to_timestamp_ntz(F.lit("1970-01-01 00:00:00")), ts)
+# Columns of the numbering of hot keys.
+_HOT, _SECOND, _COPIES = "_hot_key", "_second", "_copies"
+_BEFORE, _EARLIER, _FROM = "_before", "_earlier", "_from"
+# The place of rows without a time: after every second, so first when newest come first.
+_UNDATED = (1 << 63) - 1
 
 
 def number_within_key(
@@ -50,58 +47,51 @@ def number_within_key(
     descending, nulls first; later order columns break ties. Rows equal in
     every order column take their numbers in any order.
     """
-    per_slice = rows_per_slice or hot_key_rows
-    t = _micros(F.col(latest_first))
-    hot = (
-        df.groupBy(key)
-        .agg(
-            F.count(F.lit(1)).alias("_rows"),
-            F.min(t).alias("_lo"),
-            F.max(t).alias("_hi"),
-        )
-        .filter(F.col("_rows") >= F.lit(hot_key_rows))
-        .select(
-            F.col(key).alias("_hot_key"),
-            "_lo",
-            "_hi",
-            F.ceil(F.col("_rows") / F.lit(per_slice)).cast("long").alias("_slices"),
-        )
+    hot = df.groupBy(key).count().where(F.col("count") >= hot_key_rows).select(F.col(key).alias(_HOT))
+    is_hot = df[key].eqNullSafe(hot[_HOT])
+    ordinary = df.join(F.broadcast(hot), is_hot, "left_anti").withColumn(
+        out, F.row_number().over(Window.partitionBy(key).orderBy(*order))
     )
-
-    def with_slice(frame: DataFrame) -> DataFrame:
-        tagged = frame.join(F.broadcast(hot), frame[key].eqNullSafe(hot["_hot_key"]), "left")
-        span = (F.col("_hi") - F.col("_lo") + F.lit(1)).cast("double")
-        position = F.floor((t - F.col("_lo")).cast("double") / span * F.col("_slices"))
-        clamped = F.least(F.greatest(position, F.lit(0)), F.col("_slices") - 1)
-        # later times get lower slice numbers; undated rows come first
-        slice_no = F.when(F.col("_slices").isNull(), F.lit(0)).otherwise(
-            F.when(F.col(latest_first).isNull(), F.lit(-1)).otherwise(F.col("_slices") - 1 - clamped)
-        )
-        return tagged.withColumn(_SLICE, slice_no.cast("long"))
-
-    sized = (
-        with_slice(df.select(key, latest_first))
-        .filter(F.col("_slices").isNotNull())
-        .groupBy(key, _SLICE)
-        .agg(F.count(F.lit(1)).alias("_slice_rows"))
+    crowded = number_crowded_keys(
+        df.join(F.broadcast(hot), is_hot, "left_semi"),
+        key,
+        latest_first,
+        order,
+        out,
+        rows_per_slice or hot_key_rows,
     )
-    before = Window.partitionBy(key).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sized.select(
-        F.col(key).alias("_offset_key"),
-        F.col(_SLICE).alias("_offset_slice"),
-        F.coalesce(F.sum("_slice_rows").over(before), F.lit(0)).alias("_offset"),
+    return ordinary.unionByName(crowded)
+
+
+def number_crowded_keys(
+    df: DataFrame, key: str, latest_first: str, order: Sequence[Column], out: str, rows_per_slice: int
+) -> DataFrame:
+    """As :func:`number_within_key`, for keys with more rows than one task should take."""
+    second = F.coalesce(period_of(F.col(latest_first), 1), F.lit(_UNDATED))
+    alike = (
+        df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(_COPIES)).withColumn(_SECOND, second)
     )
 
-    numbered = with_slice(df).withColumn(
-        _LOCAL, F.row_number().over(Window.partitionBy(key, _SLICE).orderBy(*order))
+    def running(window) -> Column:
+        before = window.rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum(_COPIES).over(before), F.lit(0))
+
+    numbered = alike.withColumn(_BEFORE, running(Window.partitionBy(key, _SECOND).orderBy(*order)))
+    seconds = alike.groupBy(F.col(key).alias(_HOT), F.col(_SECOND).alias(_EARLIER + _SECOND)).agg(
+        F.sum(_COPIES).alias(_COPIES)
     )
-    joined = numbered.join(
-        F.broadcast(offsets),
-        numbered[key].eqNullSafe(offsets["_offset_key"]) & (numbered[_SLICE] == offsets["_offset_slice"]),
-        "left",
+    newest_first = Window.partitionBy(_HOT).orderBy(F.desc(_EARLIER + _SECOND))
+    offsets = seconds.withColumn(_EARLIER, running(newest_first)).drop(_COPIES)
+    placed = numbered.join(
+        offsets, F.col(key).eqNullSafe(F.col(_HOT)) & (F.col(_SECOND) == F.col(_EARLIER + _SECOND))
     )
-    rank = (F.col(_LOCAL) + F.coalesce(F.col("_offset"), F.lit(0))).cast("int")
-    return joined.select(*df.columns, rank.alias(out))
+    pieces = placed.withColumn(
+        _FROM, F.explode(F.sequence(F.lit(1).cast("long"), F.col(_COPIES), F.lit(rows_per_slice).cast("long")))
+    ).repartition(_SECOND, _BEFORE, _FROM)
+    last = F.least(F.col(_FROM) + rows_per_slice - 1, F.col(_COPIES))
+    copies = pieces.withColumn(out, F.explode(F.sequence(F.col(_FROM), last)))
+    number = F.col(_EARLIER) + F.col(_BEFORE) + F.col(out)
+    return copies.select(*df.columns, number.cast("int").alias(out))
 
 
 def session_recency_rank(sessions: DataFrame, organic: str = ORGANIC, **slicing) -> DataFrame:

@@ -1,7 +1,8 @@
 """Refresh the whole dashboard: every report published as its own table.
 
-The three attribution tables several reports share are computed once and
-written first; the reports then read them back. Writing them cuts the
+The three attribution tables several reports share are built first: one pass
+over the visits picks each visitor's latest visit under all three rules, and
+the leads are attached to what it wrote. The reports then read them back. Writing them cuts the
 lineage, so a lost executor recomputes a report from the written
 attribution, not from the raw visits, and no attribution is computed twice.
 The reports do not depend on each other, so they are submitted from a few
@@ -19,7 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickcredit.operators import attribution
-from clickcredit.operators.filters import AD_PLATFORMS, is_from
+from clickcredit.operators.cells import with_visit_day
+from clickcredit.operators.filters import AD_PLATFORMS, is_from, is_paid
 from clickcredit.plans import reports
 from clickcredit.session import new_work_path
 from clickcredit.sources.tables import MarketingTables
@@ -46,18 +48,23 @@ def refresh_dashboard(
     from the written tables. A failing report fails the refresh.
     """
     feeds = tables.ad_feeds
-    shared = {
-        "last_paid_click": attribution.last_paid_click(tables.sessions, tables.leads),
-        "last_paid_click_in_sources": attribution.last_paid_click_in_sources(
-            tables.sessions, tables.leads
-        ),
-        "last_click": attribution.last_click(tables.sessions, tables.leads),
+    rules = {
+        "last_paid_click": is_paid(),
+        "last_paid_click_in_sources": is_paid() & is_from(AD_PLATFORMS),
+        "last_click": None,
     }
+    latest = _publish(
+        attribution.latest_visits_per_visitor(tables.sessions, rules),
+        new_work_path(spark, "latest-visits"),
+    )
     published: dict[str, str] = {}
     attributed: dict[str, DataFrame] = {}
-    for name, df in shared.items():
+    for name in rules:
         path = os.path.join(output_dir, name)
-        attributed[name] = _publish(df, path)
+        credited = attribution.attach_first_lead(attribution.picked_visits(latest, name), tables.leads)
+        if name == "last_click":
+            credited = with_visit_day(credited)
+        attributed[name] = _publish(credited, path)
         published[name] = path
 
     lpc = attributed["last_paid_click"]

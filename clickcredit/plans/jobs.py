@@ -1,8 +1,8 @@
 """Jobs: each reads the tables in a folder and returns one result DataFrame.
 
 Every job takes ``(spark, tables_dir)``, where ``tables_dir`` holds
-``sessions.parquet``, ``leads.parquet``, ``vk_ads.parquet`` and
-``ya_ads.parquet``. Jobs return lazy DataFrames; only the export jobs write
+``sessions.parquet``, ``leads.parquet``, ``lead_closings.parquet``,
+``vk_ads.parquet`` and ``ya_ads.parquet``, or those of them that the job uses. Jobs return lazy DataFrames; only the export jobs write
 files (below the session's shared work folder) before returning the files
 read back.
 """
@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clickcredit.operators import attribution, cells, filters, ranking, spend
-from clickcredit.operators import multi_touch, pairs
-from clickcredit.plans import channel_decisions, reports
+from clickcredit.operators import journeys, multi_touch, pairs
+from clickcredit.plans import channel_decisions, purchase_timing, reports
 from clickcredit.session import new_work_path
 from clickcredit.sources import csv_files
 from clickcredit.sources.schemas import LEADS
@@ -404,6 +404,24 @@ def visitor_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return channel_decisions.visitor_cohorts(t.sessions, t.leads)
 
 
+def data_driven_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Purchases credited per source and medium by a chain learned from all journeys."""
+    t = MarketingTables.load(spark, tables_dir)
+    return journeys.data_driven_credit(t.sessions, t.leads)
+
+
+def campaign_payback(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each advertising campaign had earned back what it cost."""
+    t = MarketingTables.load(spark, tables_dir)
+    return purchase_timing.campaign_payback(t.sessions, t.leads, *t.ad_feeds)
+
+
+def lead_to_purchase_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days within which 90% of each channel's purchases were paid."""
+    t = MarketingTables.load(spark, tables_dir)
+    return purchase_timing.lead_to_purchase_days(t.sessions, t.leads, t.lead_closings)
+
+
 # -------------------------------------------------------------------- exports
 
 

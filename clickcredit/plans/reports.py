@@ -8,9 +8,7 @@ docstring says which, and the defaults reproduce the dashboard's figures.
 
 from __future__ import annotations
 
-from fractions import Fraction
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickcredit.functions.calendar import (
@@ -30,9 +28,10 @@ from clickcredit.functions.exact import (
 )
 from clickcredit.operators.attribution import ATTRIBUTED
 from clickcredit.operators.cells import cell_metrics, cell_spend, cell_totals, with_visit_day
-from clickcredit.operators.filters import PURCHASE_STATUS, is_purchase
+from clickcredit.operators.filters import PURCHASE_STATUS, is_purchase, leads_with_status
+from clickcredit.operators.pairs import pair_totals_by_day, pair_visits_with_leads
+from clickcredit.operators.percentile import discrete_percentile
 from clickcredit.operators.spend import CELL, SPEND_CELL, daily_ad_spend
-from clickcredit.operators.pairs import pair_visits_with_leads
 
 CHANNEL = ["utm_source", "utm_medium", "utm_campaign"]
 
@@ -488,48 +487,32 @@ def conversion_funnel(
     )
 
 
-def _lead_lag_counts(sessions: DataFrame, leads: DataFrame, **skew) -> DataFrame:
-    pairs = pair_visits_with_leads(sessions, leads, lead_after_visit=True, how="left", **skew)
-    day = to_day(F.col("visit_date"))
-    days = F.datediff(to_day(F.col("created_at")), day)
-    return pairs.select("utm_source", "utm_medium", days.alias("days"))
-
-
 def lead_lag_percentile(
-    sessions: DataFrame, leads: DataFrame, share: float = LEAD_LAG_SHARE, **skew
+    sessions: DataFrame, leads: DataFrame, share: float = LEAD_LAG_SHARE
 ) -> DataFrame:
     """Discrete percentile of whole days from visit day to each later lead.
 
     Over every visit paired with every lead of its visitor created at or
     after it, per (utm_source, utm_medium): the smallest day count v with at
     least ``share`` of the pairs at or below v; null for a group without a
-    lead. The pairs are reduced to counts per (group, day count) first, so
-    the percentile works on a small table. Ordered descending, nulls last.
+    lead. The pairs are counted, not built. Ordered descending, nulls last.
     """
-    counts = (
-        _lead_lag_counts(sessions, leads, **skew)
-        .groupBy("utm_source", "utm_medium", "days")
-        .agg(F.count(F.lit(1)).alias("pairs"))
-    )
-    with_lead = F.when(F.col("days").isNotNull(), F.col("pairs")).otherwise(F.lit(0))
-    group = Window.partitionBy("utm_source", "utm_medium")
-    running = group.orderBy(F.col("days").asc_nulls_last()).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
+    channel = ["utm_source", "utm_medium"]
+    counted = pair_totals_by_day(sessions, leads, channel).select(
+        *channel, F.datediff("lead_day", "visit_day").alias("days"), "pairs"
     )
-    # share as the fraction it is written as, compared in whole numbers
-    frac = Fraction(str(share))
-    num, den = (F.lit(n).cast("decimal(18,0)") for n in frac.as_integer_ratio())
-    ranked = counts.select(
-        "utm_source",
-        "utm_medium",
-        "days",
-        F.sum(with_lead).over(group).alias("n"),
-        F.sum(with_lead).over(running).alias("cum"),
+    without_lead = sessions.select(
+        F.col("source").alias("utm_source"),
+        F.col("medium").alias("utm_medium"),
+        F.lit(None).cast("int").alias("days"),
+        F.lit(0).cast("long").alias("pairs"),
+    ).distinct()
+    counts = counted.unionByName(without_lead).groupBy(*channel, "days").agg(
+        F.sum("pairs").alias("pairs")
     )
-    reached = F.col("days").isNotNull() & (F.col("cum").cast("decimal(20,0)") * den >= F.col("n").cast("decimal(20,0)") * num)
     return (
-        ranked.groupBy("utm_source", "utm_medium")
-        .agg(F.min(F.when(reached, F.col("days"))).cast("int").alias("days_to_lead"))
+        discrete_percentile(counts, channel, "days", "pairs", share, "days_to_lead")
+        .select(*channel, F.col("days_to_lead").cast("int").alias("days_to_lead"))
         .orderBy(F.col("days_to_lead").desc_nulls_last())
     )
 
@@ -541,35 +524,36 @@ def lead_lag_percentile_approx(
 
     Rank error is at most about 1/``accuracy`` of the group's pairs.
     """
-    pairs = _lead_lag_counts(sessions, leads, **skew)
+    pairs = pair_visits_with_leads(sessions, leads, **skew).select(
+        "utm_source",
+        "utm_medium",
+        F.datediff(to_day(F.col("created_at")), to_day(F.col("visit_date"))).alias("days"),
+    )
     return pairs.groupBy("utm_source", "utm_medium").agg(
         F.percentile_approx("days", share, accuracy).cast("int").alias("days_to_lead")
     )
 
 
-def performance_by_format(sessions: DataFrame, leads: DataFrame, paid_status: int = PURCHASE_STATUS, **skew) -> DataFrame:
+def performance_by_format(
+    sessions: DataFrame, leads: DataFrame, paid_status: int = PURCHASE_STATUS
+) -> DataFrame:
     """Funnel per day, channel and learning format over visit-lead pairs.
 
     Every visit paired with every later lead of its visitor that has a CRM
     stage; each pair gets full credit, so visitors, purchases and revenue
-    count once per pair. Ordered by revenue descending.
+    count once per pair. The pairs are counted, not built. Ordered by revenue
+    descending.
     """
-    pairs = pair_visits_with_leads(
-        sessions, leads, lead_after_visit=True, how="inner", **skew
-    ).filter(F.col("status_id").isNotNull())
+    totals = pair_totals_by_day(
+        sessions, leads_with_status(leads), CHANNEL, ["learning_format"], paid_status
+    )
     return (
-        pairs.groupBy(
-            to_day(F.col("visit_date")).alias("visit_date"),
-            *CHANNEL,
-            "learning_format",
-        )
+        totals.groupBy(F.col("visit_day").alias("visit_date"), *CHANNEL, "learning_format")
         .agg(
-            F.count("visitor_id").alias("visitors_count"),
-            F.count_distinct("lead_id").alias("leads_count"),
-            F.count(F.when(is_purchase("status_id", paid_status), F.col("lead_id"))).alias(
-                "purchases_count"
-            ),
-            zero_if_null(F.sum("amount")).cast("long").alias("revenue"),
+            F.sum("pairs").alias("visitors_count"),
+            F.sum("leads").alias("leads_count"),
+            F.sum("purchases").alias("purchases_count"),
+            zero_if_null(F.sum("revenue")).cast("long").alias("revenue"),
         )
         .orderBy(F.col("revenue").desc_nulls_last())
     )

@@ -1,4 +1,4 @@
-"""Declared schemas of the four input tables.
+"""Declared schemas of the input tables.
 
 Timestamps are zoneless (``timestamp_ntz``): the tracker and the CRM record
 local wall-clock time, and no session time zone may shift them. Lead ids are
@@ -36,6 +36,16 @@ LEADS = StructType(
     ]
 )
 
+# One row per closing; a lead may be closed, reopened and closed again.
+LEAD_CLOSINGS = StructType(
+    [
+        StructField("closing_id", LongType()),
+        StructField("lead_id", StringType()),
+        StructField("closed_at", TimestampNTZType()),
+        StructField("status_id", IntegerType()),
+    ]
+)
+
 # Both ad platforms deliver daily spend lines of the same shape.
 AD_SPEND = StructType(
     [
@@ -50,6 +60,7 @@ AD_SPEND = StructType(
 SCHEMAS = {
     "sessions": SESSIONS,
     "leads": LEADS,
+    "lead_closings": LEAD_CLOSINGS,
     "vk_ads": AD_SPEND,
     "ya_ads": AD_SPEND,
 }

@@ -8,15 +8,17 @@ repeated rows, nulls and case or white-space variants stay as stored.
 
 from __future__ import annotations
 
+import hashlib
 import os
-from dataclasses import dataclass
+import re
+from functools import cached_property
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from clickcredit.sources.schemas import AD_SPEND, LEADS, SESSIONS
+from clickcredit.sources.schemas import AD_SPEND, LEAD_CLOSINGS, LEADS, SESSIONS
 
 
 class SchemaMismatch(ValueError):
@@ -40,20 +42,43 @@ def check_stored_schema(stored: StructType, declared: StructType, where: str) ->
         raise SchemaMismatch(f"{where}: " + "; ".join(problems))
 
 
+def listed_files(spark: SparkSession, path: str) -> str:
+    """A digest of every file below ``path`` with its size and modification time.
+
+    The file system is asked once for the whole listing; no file is read.
+    """
+    jvm = spark.sparkContext._jvm
+    table = jvm.org.apache.hadoop.fs.Path(path)
+    file_system = table.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files = jvm.org.apache.hadoop.util.functional.RemoteIterators.toList(
+        file_system.listFiles(table, True)
+    )
+    listing = re.sub(r"access_time=\d+", "", files.toString())
+    return hashlib.sha256(listing.encode()).hexdigest()
+
+
+# Files whose types were found right, by path and declared schema.
+_checked_files: dict[tuple[str, str], str] = {}
+
+
 def read_parquet_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read Parquet at ``path`` with ``schema`` after checking the stored types.
 
-    The check reads the footers of all files, in parallel. The returned
+    The check reads the footers of all files, in parallel, and is repeated
+    only when a file was added, removed or written again since. The returned
     DataFrame is a plain scan, so filters and column selections of later steps
     reach the Parquet reader.
     """
-    try:
-        stored = spark.read.option("mergeSchema", "true").parquet(path).schema
-    except (PySparkException, Py4JJavaError) as problem:
-        if "MERGE" not in str(problem).upper():
-            raise
-        raise SchemaMismatch(f"{path}: files of different types: {problem}") from problem
-    check_stored_schema(stored, schema, path)
+    table, files = (path, schema.json()), listed_files(spark, path)
+    if _checked_files.get(table) != files:
+        try:
+            stored = spark.read.option("mergeSchema", "true").parquet(path).schema
+        except (PySparkException, Py4JJavaError) as problem:
+            if "MERGE" not in str(problem).upper():
+                raise
+            raise SchemaMismatch(f"{path}: files of different types: {problem}") from problem
+        check_stored_schema(stored, schema, path)
+        _checked_files[table] = files
     return spark.read.schema(schema).parquet(path)
 
 
@@ -82,24 +107,41 @@ def scan_ya_ads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_parquet_table(spark, table_path(tables_dir, "ya_ads"), AD_SPEND)
 
 
-@dataclass(frozen=True)
+def scan_lead_closings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The CRM's log of closed leads: closing_id, lead_id, closed_at, status_id."""
+    return read_parquet_table(spark, table_path(tables_dir, "lead_closings"), LEAD_CLOSINGS)
+
+
 class MarketingTables:
-    """The four inputs of every attribution job."""
+    """The inputs of the attribution jobs; a table is read when a job first uses it."""
 
-    sessions: DataFrame
-    leads: DataFrame
-    vk_ads: DataFrame
-    ya_ads: DataFrame
+    def __init__(self, spark: SparkSession, tables_dir: str):
+        self._source = (spark, tables_dir)
+
+    @classmethod
+    def load(cls, spark: SparkSession, tables_dir: str) -> MarketingTables:
+        return cls(spark, tables_dir)
+
+    @cached_property
+    def sessions(self) -> DataFrame:
+        return scan_sessions(*self._source)
+
+    @cached_property
+    def leads(self) -> DataFrame:
+        return scan_leads(*self._source)
+
+    @cached_property
+    def lead_closings(self) -> DataFrame:
+        return scan_lead_closings(*self._source)
+
+    @cached_property
+    def vk_ads(self) -> DataFrame:
+        return scan_vk_ads(*self._source)
+
+    @cached_property
+    def ya_ads(self) -> DataFrame:
+        return scan_ya_ads(*self._source)
 
     @property
     def ad_feeds(self) -> tuple[DataFrame, DataFrame]:
         return (self.vk_ads, self.ya_ads)
-
-    @classmethod
-    def load(cls, spark: SparkSession, tables_dir: str) -> "MarketingTables":
-        return cls(
-            sessions=scan_sessions(spark, tables_dir),
-            leads=scan_leads(spark, tables_dir),
-            vk_ads=scan_vk_ads(spark, tables_dir),
-            ya_ads=scan_ya_ads(spark, tables_dir),
-        )

@@ -1,51 +1,32 @@
 """Streaming jobs: attribution and daily traffic kept current as visits arrive.
 
 Visits are read as a file stream in arrival order, late visits included; no
-watermark is set, because no visit may be dropped for lateness. The running
-state lives in the query's checkpoint, so a stopped query resumes from its
-last committed batch without losing or counting a visit twice, and each
-batch publishes only the keys it changed (see
-:mod:`clickcredit.streaming.keyed_log`).
-
-For very large visitor counts run the queries with the RocksDB state store
-(``spark.sql.streaming.stateStore.providerClass``), which keeps state on disk.
+watermark is set, because no visit may be dropped for lateness. A stopped job
+resumes from its last committed batch without losing or counting a visit
+twice. The attribution is updated in the result table itself (see
+:mod:`clickcredit.streaming.visitor_table`) and needs no streaming state; the
+visits per day are running counts, one per calendar day, whose changes are
+published batch by batch (see :mod:`clickcredit.streaming.keyed_log`).
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    DateType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-    TimestampNTZType,
-)
+from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 from clickcredit.functions.calendar import date_text, to_day, week_start
-from clickcredit.operators.attribution import ATTRIBUTED, attach_first_lead
-from clickcredit.operators.filters import ORGANIC, is_paid
-from clickcredit.session import new_work_path
+from clickcredit.operators.filters import ORGANIC, paid_sessions
+from clickcredit.session import shared_work_dir
 from clickcredit.sources.schemas import SESSIONS
 from clickcredit.sources.tables import scan_leads, table_path
 from clickcredit.streaming.keyed_log import COMPACT_EVERY, batch_writer, read_current, stream_source_path
+from clickcredit.streaming.visitor_table import BUCKETS, add_visits, read_attribution
 
-
-# Rows the two streaming queries publish per batch.
-LATEST_VISIT = StructType(
-    [
-        StructField("visitor_id", StringType()),
-        StructField("visit_date", TimestampNTZType()),
-        StructField("utm_source", StringType()),
-        StructField("utm_medium", StringType()),
-        StructField("utm_campaign", StringType()),
-    ]
-)
 DAY_COUNT = StructType([StructField("day", DateType()), StructField("count_visitor", LongType())])
 
 
@@ -57,9 +38,15 @@ class StreamFolders:
     table: str
 
     @classmethod
-    def below(cls, root: str) -> "StreamFolders":
+    def below(cls, root: str) -> StreamFolders:
         return cls(os.path.join(root, "checkpoint"), os.path.join(root, "table"))
 
+    @classmethod
+    def of_job(cls, spark: SparkSession, job: str, tables_dir: str) -> StreamFolders:
+        """The same folders for every run of a job over the same tables, so later runs resume."""
+        tables = hashlib.sha256(tables_dir.encode()).hexdigest()[:16]
+        return cls.below(os.path.join(shared_work_dir(spark), f"{job}-{tables}"))
+
 
 def read_visit_stream(spark: SparkSession, sessions_path: str, files_per_batch: int | None = None) -> DataFrame:
     """Visits as a stream of files in arrival order, with the declared schema."""
@@ -80,51 +67,26 @@ def _run(query_builder, folders: StreamFolders, process_available_only: bool):
     return query
 
 
-def start_latest_paid_visits(
+def start_last_paid_click(
     visits: DataFrame,
+    leads: DataFrame,
     folders: StreamFolders,
     organic: str = ORGANIC,
     process_available_only: bool = True,
-    compact_every: int = COMPACT_EVERY,
+    buckets: int = BUCKETS,
 ):
-    """Keep each visitor's latest paid visit current; returns the streaming query.
+    """Keep the last-paid-click table current; returns the streaming query.
 
     A late visit newer than the current choice replaces it; an older one
-    changes nothing. The state holds one row per visitor. Every
-    ``compact_every`` batches the result table gets a snapshot.
+    changes nothing. Leads that arrive later are attached when a new visit
+    next touches their visitor's bucket.
     """
-    latest = (
-        visits.filter(is_paid("medium", organic))
-        .groupBy("visitor_id")
-        .agg(
-            F.max(
-                F.struct(
-                    F.col("visit_date").isNull().alias("undated"),
-                    "visit_date",
-                    "source",
-                    "medium",
-                    "campaign",
-                )
-            ).alias("v")
-        )
-        .select(
-            "visitor_id",
-            F.col("v.visit_date").alias("visit_date"),
-            F.col("v.source").alias("utm_source"),
-            F.col("v.medium").alias("utm_medium"),
-            F.col("v.campaign").alias("utm_campaign"),
-        )
-    )
-    builder = latest.writeStream.outputMode("update").foreachBatch(
-        batch_writer(folders.table, ["visitor_id"], LATEST_VISIT, compact_every)
-    )
-    return _run(builder, folders, process_available_only)
 
+    def update(batch: DataFrame, batch_id: int) -> None:
+        add_visits(batch, batch_id, leads, folders.table, buckets)
 
-def current_last_paid_click(spark: SparkSession, folders: StreamFolders, leads: DataFrame) -> DataFrame:
-    """The attribution table as of the last committed batch, with leads attached."""
-    visits = read_current(spark, folders.table, ["visitor_id"], LATEST_VISIT)
-    return attach_first_lead(visits, leads).select(*ATTRIBUTED)
+    builder = paid_sessions(visits, organic).writeStream.foreachBatch(update)
+    return _run(builder, folders, process_available_only)
 
 
 def start_daily_visits(
@@ -156,18 +118,33 @@ def current_daily_visits(spark: SparkSession, folders: StreamFolders) -> DataFra
 def last_paid_click_stream(
     spark: SparkSession, tables_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Stream the visit table to its end and return the current attribution."""
-    folders = StreamFolders.below(work_dir or new_work_path(spark, "last_paid_click_stream"))
+    """Stream the visits not seen yet into the attribution table and return it.
+
+    The table and the stream's position lie in ``work_dir``, by default a
+    folder of this job and these tables below the shared work folder.
+    """
+    folders = (
+        StreamFolders.below(work_dir)
+        if work_dir
+        else StreamFolders.of_job(spark, "last_paid_click_stream", tables_dir)
+    )
     visits = read_visit_stream(spark, table_path(tables_dir, "sessions"))
-    start_latest_paid_visits(visits, folders)
-    return current_last_paid_click(spark, folders, scan_leads(spark, tables_dir))
+    start_last_paid_click(visits, scan_leads(spark, tables_dir), folders)
+    return read_attribution(spark, folders.table)
 
 
 def daily_visits_stream(
     spark: SparkSession, tables_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Stream the visit table to its end and return the current visits per day."""
-    folders = StreamFolders.below(work_dir or new_work_path(spark, "daily_visits_stream"))
+    """Stream the visits not seen yet into the counts per day and return them.
+
+    ``work_dir`` as in :func:`last_paid_click_stream`.
+    """
+    folders = (
+        StreamFolders.below(work_dir)
+        if work_dir
+        else StreamFolders.of_job(spark, "daily_visits_stream", tables_dir)
+    )
     visits = read_visit_stream(spark, table_path(tables_dir, "sessions"))
     start_daily_visits(visits, folders)
     return current_daily_visits(spark, folders)

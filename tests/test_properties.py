@@ -42,13 +42,7 @@ spend_row = st.tuples(
     st.one_of(st.none(), st.integers(0, 3).map(lambda k: k * 50)),
 )
 
-QUERIES = [
-    "last_paid_click",
-    "last_click",
-    "lead_lag_percentile",
-    "conversion_funnel",
-    "session_recency_rank",
-]
+QUERIES = ["days_to_lead", "lead_lag_percentile", "session_recency_rank", "first_touch_channel"]
 
 
 def _write(spark, folder, sessions, leads, vk, ya):

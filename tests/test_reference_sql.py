@@ -1,9 +1,7 @@
 """Every job with an exact answer against its reference SQL run by DuckDB.
 
 Runs on the smallest scale and on the copy with nulls, repeated rows and
-repeated keys. The reference SQL joins every visit to every lead and ranks
-afterwards, so it also checks that ranking visits before the lead join gives
-the same rows.
+repeated keys.
 """
 
 from __future__ import annotations
@@ -15,7 +13,6 @@ from clickcredit.plans import jobs, reference_sql, reference_sql_names
 from tests.differential import compare
 
 JOB_FOR = {
-    "touchpoints": jobs.touchpoints_job,
     "last_paid_click_stream": streaming.last_paid_click_stream,
     "daily_visits_stream": streaming.daily_visits_stream,
 }

@@ -169,3 +169,99 @@ def test_performance_by_format_and_its_order(spark, odd_dir):
         [(*k, len(m), leads_of(m), purchases_of(m), revenue_of(m) or 0) for k, m in formats.items()],
     )
     assert [r.revenue for r in rows] == sorted((r.revenue for r in rows), reverse=True)
+
+
+def pairs_of(spark, folder, ordered=True):
+    """Every visit row with each lead of its visitor (not before it, if ordered), or with None."""
+    leads = defaultdict(list)
+    for lead in jobs.scan_leads(spark, folder).collect():
+        leads[lead.visitor_id].append(lead)
+    for v in jobs.scan_sessions(spark, folder).collect():
+        own = leads[v.visitor_id] if v.visitor_id is not None else []
+        if ordered:
+            own = [x for x in own if v.visit_date and x.created_at >= v.visit_date]
+        for lead in own or [None]:
+            yield v, lead
+
+
+def test_touchpoints(spark, odd_dir):
+    expected = [
+        (*v, *((x.lead_id, *x[2:]) if x else [None] * 6)) for v, x in pairs_of(spark, odd_dir)
+    ]
+    same_rows([tuple(r) for r in jobs.touchpoints_job(spark, odd_dir).collect()], expected)
+
+
+@pytest.mark.parametrize(
+    ("job", "competes"),
+    [
+        ("last_paid_click_in_sources", lambda v: v.medium not in (None, "organic") and v.source in ("vk", "yandex")),
+        ("last_click", lambda v: True),
+    ],
+)
+def test_other_attribution_rules(spark, odd_dir, job, competes):
+    visits = defaultdict(list)
+    for v in jobs.scan_sessions(spark, odd_dir).collect():
+        if competes(v):
+            visits[v.visitor_id].append(v)
+    as_shown = day if job == "last_click" else (lambda moment: moment)
+    leads = {x.lead_id: x for x in jobs.scan_leads(spark, odd_dir).collect()}
+    rows = getattr(jobs, job)(spark, odd_dir).collect()
+    assert sorted(r.visitor_id for r in rows) == sorted(visits)
+    for r in rows:
+        dates = [v.visit_date for v in visits[r.visitor_id]]
+        latest = None if None in dates else max(dates)
+        assert r.visit_date == as_shown(latest)
+        assert (latest, *(r[c] for c in CHANNEL)) in [tuple(v)[1:] for v in visits[r.visitor_id]]
+        later = {i for i, x in leads.items() if x.visitor_id == r.visitor_id and latest and x.created_at >= latest}
+        assert r.lead_id in later or (r.lead_id is None and not later)
+
+
+def test_sources_after_the_last_click(spark, odd_dir):
+    credited = jobs.last_paid_click(spark, odd_dir).collect()
+    rows = jobs.last_paid_click_then_sources(spark, odd_dir).collect()
+    same_rows([tuple(r) for r in rows], [tuple(r) for r in credited if r.utm_source in ("vk", "yandex")])
+
+
+def test_visitor_reports_take_the_first_rows(spark, odd_dir):
+    credited = jobs.last_paid_click(spark, odd_dir).collect()
+
+    def last(value):
+        return (value is None, value)
+
+    def by_time(r):
+        return [last(v) for v in (r.visit_date, *(r[c] for c in CHANNEL))]
+
+    def by_amount(r):
+        return last(None if r.amount is None else -r.amount)
+
+    rows = jobs.attributed_visitors(spark, odd_dir).collect()
+    assert [by_time(r) for r in rows] == sorted(map(by_time, credited))[:10]
+    rows = jobs.attributed_visitors_by_amount(spark, odd_dir).collect()
+    assert [by_amount(r) for r in rows] == sorted(map(by_amount, credited))[:10]
+
+
+def test_visitors_with_their_spend_and_spend_without_visitors(spark, odd_dir):
+    credited = jobs.last_paid_click(spark, odd_dir).collect()
+    expected = [(r.visitor_id, day(r.visit_date), *r[2:], cost) for r, cost in with_spend(spark, odd_dir, credited)]
+    same_rows([tuple(r) for r in jobs.attributed_spend_rows(spark, odd_dir).collect()], expected)
+    reached = {(day(r.visit_date), *(r[c] for c in CHANNEL)) for r in credited}
+    left = [r for r in jobs.daily_ad_spend(spark, odd_dir).collect() if None in r[:4] or tuple(r[:4]) not in reached]
+    same_rows([tuple(r) for r in jobs.unattributed_spend(spark, odd_dir).collect()], [tuple(r) for r in left])
+
+
+def test_conversion_funnel(spark, odd_dir):
+    pairs = list(pairs_of(spark, odd_dir, ordered=False))
+    visitors = len({v.visitor_id for v, _ in pairs if v.visitor_id is not None})
+    leads = len({x.lead_id for _, x in pairs if x})
+    bought = sum(x is not None and x.status_id == 142 for _, x in pairs)
+    row = jobs.conversion_funnel(spark, odd_dir).first()
+    assert tuple(row)[:3] == (visitors, leads, bought)
+    rates = (rounded(leads * 100, visitors, 2), rounded(bought * 100, leads, 2))
+    assert tuple(row)[3:] == tuple(map(float, rates))
+
+
+def test_traffic_summary(spark, odd_dir):
+    visits = [v for v in jobs.scan_sessions(spark, odd_dir).collect() if v.visitor_id is not None]
+    days = len({day(v.visit_date) for v in visits})
+    expected = (len(visits), rounded(len(visits), 5, 0), rounded(len(visits), days, 0))
+    assert tuple(jobs.traffic_summary(spark, odd_dir).first()) == expected

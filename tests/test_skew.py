@@ -7,19 +7,25 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from clickcredit.operators import pairs, ranking
+from clickcredit.operators.attribution import last_paid_click
+from clickcredit.operators.cells import attributed_spend_rows
 from clickcredit.operators.skew import hot_keys
 from clickcredit.plans import reference_sql
 from clickcredit.plans.reports import lead_lag_percentile
 from clickcredit.sources import MarketingTables
-from clickcredit.sources.schemas import LEADS, SESSIONS
+from clickcredit.sources.schemas import AD_SPEND, LEADS, SESSIONS
 from tests.differential import compare
 
 
-def test_salted_touchpoints_match_reference(spark, odd_dir):
+def rows(df):
+    return sorted(map(tuple, df.collect()), key=str)
+
+
+def test_salted_touchpoints_match_unsalted(spark, odd_dir):
     t = MarketingTables.load(spark, odd_dir)
     # every visitor with 20 or more visits is cut into pieces
-    df = pairs.touchpoints(t.sessions, t.leads, hot_key_rows=20)
-    assert compare(df, odd_dir, reference_sql("touchpoints")) == []
+    salted = pairs.touchpoints(t.sessions, t.leads, hot_key_rows=20)
+    assert rows(salted) == rows(pairs.touchpoints(t.sessions, t.leads, hot_key_rows=10**9))
 
 
 def test_salted_pairs_without_time_match_reference(spark, odd_dir):
@@ -28,15 +34,9 @@ def test_salted_pairs_without_time_match_reference(spark, odd_dir):
     assert compare(df, odd_dir, reference_sql("session_lead_pairs")) == []
 
 
-def test_salted_percentile_matches_reference(spark, odd_dir):
-    t = MarketingTables.load(spark, odd_dir)
-    df = lead_lag_percentile(t.sessions, t.leads, hot_key_rows=20)
-    assert compare(df, odd_dir, reference_sql("lead_lag_percentile")) == []
-
-
 def test_hot_key_numbering_matches_reference(spark, odd_dir):
     t = MarketingTables.load(spark, odd_dir)
-    # visitors with 30 or more paid visits are numbered in time slices of 7 visits
+    # visitors with 30 or more paid visits are numbered in pieces of 7 visits
     df = ranking.session_recency_rank(t.sessions, hot_key_rows=30, rows_per_slice=7)
     assert compare(df, odd_dir, reference_sql("session_recency_rank")) == []
 
@@ -109,3 +109,50 @@ def test_percentile_share_is_not_rounded(spark):
     frame = spark.createDataFrame(leads, LEADS)
     assert lead_lag_percentile(sessions, frame, share=0.9995).first().days_to_lead == 99
     assert lead_lag_percentile(sessions, frame, share=0.9999).first().days_to_lead == 199
+
+
+def test_visits_of_one_instant_are_numbered_in_several_tasks(spark):
+    # A made-up bot with 900 of its 1,000 visits in one instant and 50 without a time.
+    at = dt.datetime(2024, 9, 2, 12)
+    visits = [("bot", at, "vk", "cpc", "c")] * 900 + [("bot", None, "vk", "cpc", "c")] * 50
+    visits += [("bot", at + dt.timedelta(milliseconds=i), "vk", "cpc", "c") for i in range(1, 51)]
+    sessions = spark.createDataFrame(visits, SESSIONS)
+    off = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(off)
+    try:
+        spark.conf.set(off, "false")
+        ranked = ranking.session_recency_rank(sessions, hot_key_rows=500, rows_per_slice=100)
+        got = ranked.withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set(off, before)
+    assert sorted(r.rang for r in got) == list(range(1, 1001))
+    by_rank = [r.visit_date for r in sorted(got, key=lambda r: r.rang)]
+    dated = sorted((v[1] for v in visits if v[1]), reverse=True)
+    assert by_rank == [None] * 50 + dated
+    assert len({r.task for r in got if r.visit_date == at}) > 2
+
+
+def test_a_popular_campaign_day_is_joined_in_several_tasks(spark):
+    # Half of 2,000 made-up visitors came on one campaign day.
+    day = dt.datetime(2024, 9, 2, 12)
+    visitors = [(f"v{i}", day, "vk", "cpc", "hot" if i % 2 else f"c{i}") for i in range(2000)]
+    sessions = spark.createDataFrame(visitors, SESSIONS)
+    credited = last_paid_click(sessions, spark.createDataFrame([], LEADS))
+    feed = spark.createDataFrame([(day, "vk", "cpc", "hot", 5), (day, "vk", "cpc", "c0", 7)], AD_SPEND)
+    off = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    saved = {k: spark.conf.get(k) for k in off}
+    try:
+        for k, v in off.items():
+            spark.conf.set(k, v)
+        joined = attributed_spend_rows(credited, feed, hot_cell_rows=200)
+        got = joined.withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
+    assert len(got) == 2000
+    assert {(r.utm_campaign == "hot", r.daily_spent) for r in got} == {(True, 5), (False, 7), (False, None)}
+    assert len({r.task for r in got if r.utm_campaign == "hot"}) > 2

@@ -8,6 +8,7 @@ import os
 import pytest
 
 from clickcredit.plans import jobs
+from clickcredit.sources import tables
 from clickcredit.sources import LEADS, SchemaMismatch, read_csv, scan_leads, scan_vk_ads, write_csv
 from clickcredit.sources.schemas import AD_SPEND
 
@@ -36,6 +37,20 @@ def test_reader_rejects_one_odd_file_and_a_later_change_of_type(spark, tmp_path)
         scan_vk_ads(spark, str(tmp_path))
 
 
+def test_an_unchanged_table_is_checked_once(spark, tmp_path, monkeypatch):
+    path = os.path.join(tmp_path, "vk_ads.parquet")
+    line = (dt.datetime(2024, 9, 2), "vk", "cpc", "c1", 100)
+    checked = []
+    monkeypatch.setattr(tables, "check_stored_schema", lambda *args: checked.append(args[2]))
+    spark.createDataFrame([line], AD_SPEND).write.parquet(path)
+    for _ in range(3):
+        scan_vk_ads(spark, str(tmp_path))
+    assert checked == [path]
+    spark.createDataFrame([line], AD_SPEND).write.mode("append").parquet(path)
+    assert scan_vk_ads(spark, str(tmp_path)).count() == 2
+    assert checked == [path, path]
+
+
 def test_reader_keeps_rows_as_stored(spark, odd_dir):
     import duckdb
 
