@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from clickcredit.llm.tables import documents, texts, written
 from clickcredit.llm.text_arrays import slices
-from clickcredit.llm.tokenizer import load_encoding
+from clickcredit.llm.tokenizer import text_encoder
 
 SEQUENCE_TOKENS = 2048
 END_TOKEN = 1
@@ -52,7 +52,7 @@ def token_pieces(
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = load_encoding(tokenizer_dir).encode_ordinary
+        encode = text_encoder(tokenizer_dir)
         for batch in slices(batches):
             rows = []
             for doc_id, text in zip(

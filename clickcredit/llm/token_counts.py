@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from clickcredit.llm.text_arrays import slices
-from clickcredit.llm.tokenizer import load_encoding
+from clickcredit.llm.tokenizer import text_encoder
 
 # A leaf ends at the first safe place after this many characters.
 LEAF_CHARS = 256
@@ -95,7 +95,7 @@ class SegmentTree:
 
 
 def _counter(tokenizer_dir: str | None) -> Callable[[str], int]:
-    encode = load_encoding(tokenizer_dir).encode_ordinary
+    encode = text_encoder(tokenizer_dir)
     return lambda text: len(encode(text))
 
 
