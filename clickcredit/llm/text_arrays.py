@@ -30,8 +30,10 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
 
-def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut batches into row ranges of about SLICE_BYTES of text; a longer text comes alone."""
+def slices(
+    batches: Iterator[pa.RecordBatch], slice_bytes: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """Cut batches into row ranges of about ``slice_bytes`` of text; a longer text comes alone."""
     for batch in batches:
         sizes = np.asarray(
             pc.fill_null(pc.binary_length(batch["text"]), 0), dtype=np.int64
@@ -40,7 +42,7 @@ def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = 0
         while first < len(sizes):
             base = ends[first] - sizes[first]
-            last = max(first + 1, int(np.searchsorted(ends, base + SLICE_BYTES, side="right")))
+            last = max(first + 1, int(np.searchsorted(ends, base + slice_bytes, side="right")))
             yield batch.slice(first, last - first)
             first = last
 

@@ -37,6 +37,8 @@ from clickcredit.llm.tokenizer import load_encoding, load_pieces, piece_bytes, t
 
 # A pair of ids as one number: the first side's id times this, plus the second's.
 PAIR_BASE = 1 << 32
+# Text aligned at once; its tokens take some two hundred times as much memory.
+BLOCK_BYTES = 512 << 10
 
 ALIGNED = (
     "block long, pairs array<struct<pair: long, links: long>>, docs array<struct<doc_id: long, "
@@ -167,7 +169,7 @@ def aligned_blocks(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFra
         aligner = Aligner(tokenizer_dir)
         # Numbers are written with the rows, so a task that runs again does no harm.
         number = TaskContext.get().partitionId() << 32
-        for batch in slices(batches):
+        for batch in slices(batches, BLOCK_BYTES):
             batch_texts = [text or "" for text in batch["text"].to_pylist()]
             a, b = aligner.tokens(batch_texts)
             in_a, in_b = overlaps(a, b)
