@@ -20,6 +20,7 @@ hundred bytes per token of it. Columns besides doc_id and text are ignored.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain
@@ -42,7 +43,7 @@ BLOCK_BYTES = 512 << 10
 
 ALIGNED = (
     "block long, pairs array<struct<pair: long, links: long>>, docs array<struct<doc_id: long, "
-    "n_a: long, n_b: long, n_groups: long, groups: string, links: array<int>>>"
+    "n_a: long, n_b: long, n_groups: long, groups_sha256: string, groups: string, links: array<int>>>"
 )
 
 
@@ -159,10 +160,14 @@ class Aligner:
         return ["".join(pieces[end - n : end]) for end, n in zip(ends.tolist(), counts.tolist(), strict=True)]
 
 
-def aligned_blocks(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+def aligned_blocks(
+    docs: DataFrame, tokenizer_dir: str | None = None, with_groups: bool = False
+) -> DataFrame:
     """One row per batch of documents: its different id pairs with their links, and its documents.
 
-    A document's ``links`` are places in the batch's ``pairs``.
+    A document's ``links`` are places in the batch's ``pairs``. Its groups are
+    several times as long as its text, so only their digest is kept unless
+    ``with_groups`` asks for them.
     """
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -179,16 +184,18 @@ def aligned_blocks(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFra
                 a.ids[in_a] * PAIR_BASE + b.ids[in_b], return_inverse=True, return_counts=True
             )
             groups = aligner.group_texts(a, b, in_a, in_b, len(batch_texts))
+            digests = [hashlib.sha256(g.encode()).hexdigest() if g else "" for g in groups]
             bounds = np.searchsorted(a.text[in_a], np.arange(len(batch_texts) + 1))
             rows = pa.StructArray.from_arrays(
                 [
                     batch["doc_id"].cast(pa.int64()),
                     *[pa.array(np.bincount(side.text, minlength=len(batch_texts))) for side in (a, b)],
                     pa.array(np.diff(bounds)),
-                    pa.array(groups, pa.string()),
+                    pa.array(digests, pa.string()),
+                    pa.array(groups if with_groups else [None] * len(groups), pa.string()),
                     pa.ListArray.from_arrays(bounds.astype(np.int32), links.astype(np.int32)),
                 ],
-                ["doc_id", "n_a", "n_b", "n_groups", "groups", "links"],
+                ["doc_id", "n_a", "n_b", "n_groups", "groups_sha256", "groups", "links"],
             )
             found = pa.StructArray.from_arrays([pa.array(pairs), pa.array(counts)], ["pair", "links"])
             yield pa.RecordBatch.from_arrays(
@@ -211,14 +218,17 @@ def pair_counts(blocks: DataFrame) -> DataFrame:
     return counts.withColumn("best", F.col("count") == F.max("count").over(partners))
 
 
-def align_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+def align_documents(
+    docs: DataFrame, tokenizer_dir: str | None = None, with_groups: bool = False
+) -> DataFrame:
     """Every document's groups and how common its links are.
 
-    Columns: doc_id, n_a, n_b (tokens of each side), n_groups, groups (their
-    ids as text), n_links, n_best (links whose pair is the most frequent one
+    Columns: doc_id, n_a, n_b (tokens of each side), n_groups, groups_sha256
+    (digest of their ids as text, empty without tokens), groups (that text if
+    ``with_groups``, else null), n_links, n_best (links whose pair is the most frequent one
     of its second id) and count_sum (the pairs' counts, over all links).
     """
-    blocks = written(aligned_blocks(docs, tokenizer_dir), "aligned-tokens")
+    blocks = written(aligned_blocks(docs, tokenizer_dir, with_groups), "aligned-tokens")
     places = blocks.select("block", F.posexplode("pairs").alias("place", "pair"))
     known = (
         places.select("block", "place", "pair.pair")
@@ -245,6 +255,7 @@ def align_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFr
             "n_a",
             "n_b",
             "n_groups",
+            "groups_sha256",
             "groups",
             F.size("links").cast("long").alias("n_links"),
             total("bests").alias("n_best"),
@@ -255,8 +266,6 @@ def align_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFr
 
 def aligned_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Alignment of every document's tokens, its groups as a digest."""
-    aligned = align_documents(documents(spark, tables_dir))
-    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise(F.lit(""))
-    return aligned.select(
-        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest.alias("groups_sha256")
+    return align_documents(documents(spark, tables_dir)).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
     )

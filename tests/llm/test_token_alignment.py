@@ -98,5 +98,12 @@ def test_real_documents(spark, odd_dir):
     assert sorted(map(tuple, got.collect())) == sorted(e[:7] for e in expected(rows))
 
 
+def test_groups_as_text(spark):
+    frame = spark.createDataFrame([(1, "To be or"), (2, None)], "doc_id long, text string")
+    rows = {r.doc_id: (r.groups, r.groups_sha256) for r in align_documents(frame, with_groups=True).collect()}
+    assert rows[2] == ("", "")
+    assert rows[1][0].count(";") == 2 and hashlib.sha256(rows[1][0].encode()).hexdigest() == rows[1][1]
+
+
 def test_no_documents(spark):
     assert align_documents(spark.createDataFrame([], "doc_id long, text string")).collect() == []
