@@ -37,7 +37,7 @@ from clickcredit.llm.text_arrays import (
 # The network is fitted on at most this many labelled documents, chosen by a hash of their id.
 TRAINING_ROWS = 4000
 REJECT_SCORE = 0.7
-WINDOW_WORDS = 32
+WINDOW_WORDS = 20
 # Training windows start this many words apart; scoring reads the window at every word.
 TRAINING_STEP = 24
 # Each training document contributes its most suspicious windows, at most this many.
@@ -118,6 +118,14 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * x)
 
 
+def _squash(x: np.ndarray, top: float) -> None:
+    """Replace x by top / (1 + exp(x))."""
+    with np.errstate(over="ignore"):
+        np.exp(x, out=x)
+    x += 1
+    np.divide(top, x, out=x)
+
+
 @dataclass
 class RecurrentNetwork:
     """Two gated recurrent layers, one per reading direction, with attention pooling."""
@@ -166,6 +174,54 @@ class RecurrentNetwork:
             trace.update(steps=steps, states=states, share=share, pooled=pooled)
         return pooled @ self.weights["out"] + self.weights["bias"][0]
 
+    def sliding_margins(self, x: np.ndarray, block: int = 2048) -> np.ndarray:
+        """The margin of the window at every row of ``x`` (rows, INPUTS) that has one.
+
+        The same network as in :meth:`margins`, arranged for windows that
+        overlap: each row's inputs are projected once, a step of all windows
+        reads them side by side, and the attention's sums are taken along the way.
+        """
+        windows, w = len(x) - WINDOW_WORDS + 1, self.weights
+        # 1 / (1 + exp(-x)) gives both gates and, with -2x, half of tanh(x) + 1
+        sign = np.repeat(np.float32([-1, -1, -2]), STATES)[:, None]
+        sides = []
+        for k, side in enumerate("fb"):
+            gates = sign * (x @ w[f"x{side}"] + w[f"c{side}"]).T
+            part = slice(k * STATES, (k + 1) * STATES)
+            heads = np.stack([w["look"][part], w["out"][part]])
+            sides.append((gates, sign * w[f"h{side}"].T, heads))
+        found = np.empty(windows, dtype=np.float32)
+        for first in range(0, windows, block):
+            size = min(block, windows - first)
+            seen = np.empty((WINDOW_WORDS, 2, size), dtype=np.float32)
+            total, weight = np.zeros((2, size), dtype=np.float32)
+            carried = np.empty((3 * STATES, size), dtype=np.float32)
+            new, change = np.empty((2, STATES, size), dtype=np.float32)
+            for backward, (gates, carry, heads) in enumerate(sides):
+                h = np.zeros((STATES, size), dtype=np.float32)
+                for t in range(WINDOW_WORDS)[:: -1 if backward else 1]:
+                    step = gates[:, first + t : first + t + size]
+                    np.matmul(carry, h, out=carried)
+                    switches, candidate = carried[: 2 * STATES], carried[2 * STATES :]
+                    switches += step[: 2 * STATES]
+                    _squash(switches, 1)
+                    np.multiply(switches[STATES:], candidate, out=new)
+                    new += step[2 * STATES :]
+                    _squash(new, 2)
+                    new -= 1
+                    np.subtract(h, new, out=change)
+                    change *= switches[:STATES]
+                    np.add(new, change, out=h)
+                    if not backward:
+                        np.matmul(heads, h, out=seen[t])
+                        continue
+                    look, value = seen[t] + heads @ h
+                    look = np.exp(look)
+                    weight += look
+                    total += look * value
+            found[first : first + size] = total / weight + w["bias"][0]
+        return found
+
     def gradients(self, x: np.ndarray, trace: dict, error: np.ndarray) -> dict[str, np.ndarray]:
         """Back-propagation through pooling and both directions; error is d loss / d margin."""
         states, share, w = trace["states"], trace["share"], self.weights
@@ -227,12 +283,16 @@ class ToxicityModel:
         """The highest window score of each text."""
         data, _, words = _read(column)
         inputs = self.evidence.inputs(data, words)
-        starts, text = windows_of(words, 1)
-        best = np.full(len(column), -np.inf)
-        for first in range(0, len(starts), 2048):
-            of = text[first : first + 2048]
-            part = window_words(words, starts[first : first + 2048], of)
-            np.maximum.at(best, of, self.network.margins(inputs[part.T]))
+        # Texts follow each other, short ones filled up with the padding row to a whole window.
+        lengths = np.maximum(words.counts, WINDOW_WORDS)
+        begins = np.cumsum(lengths) - lengths
+        within = np.arange(int(lengths.sum())) - np.repeat(begins, lengths)
+        places = within + np.repeat(words.bounds[:-1], lengths)
+        places[within >= np.repeat(words.counts, lengths)] = len(words.starts)
+        margins = self.network.sliding_margins(inputs[places])
+        crosses = within > np.repeat(lengths - WINDOW_WORDS, lengths)
+        margins[crosses[: len(margins)]] = -np.inf
+        best = np.maximum.reduceat(margins, begins)
         return _sigmoid(self.slope * best + self.shift)
 
 
