@@ -216,9 +216,17 @@ def pack_documents(
     tokenizer_dir: str | None = None,
     with_ids: bool = False,
 ) -> DataFrame:
-    """Tokenize, cut and pack: one row per piece with its sequence and offset."""
-    pieces = written(token_pieces(docs, sequence_tokens, tokenizer_dir, with_ids), "token-pieces")
-    return pack_pieces(pieces, sequence_tokens)
+    """Tokenize, cut and pack: one row per piece with its sequence and offset.
+
+    Token ids stay where they were written while their pieces are placed, and
+    are joined to them once at the end.
+    """
+    pieces = token_pieces(docs, sequence_tokens, tokenizer_dir, with_ids)
+    if not with_ids:
+        return pack_pieces(written(pieces, "token-pieces"), sequence_tokens)
+    pieces = written(pieces.withColumn("piece", F.monotonically_increasing_id()), "token-pieces")
+    placed = pack_pieces(pieces.drop("ids"), sequence_tokens)
+    return placed.join(pieces.select("piece", "ids"), "piece").drop("piece")
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
