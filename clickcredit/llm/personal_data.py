@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickcredit.llm.slot_filter import passes, slot_filter
-from clickcredit.llm.tables import documents, texts, written
+from clickcredit.llm.tables import documents, texts, unused_name, written
 from clickcredit.llm.text_arrays import find_words, hash_words, slices, text_bytes
 
 KINDS = ("email", "ip", "card", "phone")
@@ -38,6 +38,8 @@ GENERALISE_SCORE = 0.375
 REMOVE_SCORE = 0.675
 # Words near values are many; with fewer slots ever more other words would pass by chance.
 SLOTS = 1 << 26
+# A task keeps the counts of about this many words at a time.
+COUNTED_TERMS = 4_000_000
 
 _LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -138,27 +140,41 @@ def context_words(docs: DataFrame) -> DataFrame:
     )
 
 
-def word_counts(docs: DataFrame, filled: np.ndarray) -> DataFrame:
-    """Places and texts of each word in the whole corpus, for words that pass a slot filter."""
+def _merged(parts: list[np.ndarray]) -> np.ndarray:
+    """Sum the counts (places, texts) of equal terms; rows are terms as numbers, places and texts."""
+    rows = np.concatenate(parts, axis=1)
+    rows = rows[:, np.argsort(rows[0], kind="stable")]
+    first = np.flatnonzero(np.diff(rows[0], prepend=rows[0, :1] - 1))
+    return np.stack([rows[0, first], *(np.add.reduceat(row, first) for row in rows[1:])]) if len(first) else rows
+
+
+def word_counts(docs: DataFrame) -> DataFrame:
+    """Places and texts of each word in the whole corpus.
+
+    A task adds its counts up before it hands them on, so its rows are the
+    different words of its texts.
+    """
+
+    def counted(batch: pa.RecordBatch) -> np.ndarray:
+        data, offsets = text_bytes(batch["text"])
+        words = find_words(data, offsets)
+        hashes, text = hash_words(data, words).view(np.int64), words.text_of
+        order = np.lexsort((text, hashes))
+        hashes, text = hashes[order], text[order]
+        opens = np.ones(len(hashes), dtype=np.int64)
+        opens[1:] = (hashes[1:] != hashes[:-1]) | (text[1:] != text[:-1])
+        return _merged([np.stack([hashes, np.ones_like(hashes), opens])])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, names = [np.zeros((3, 0), dtype=np.int64)], ["term", "n", "n_texts"]
         for batch in slices(batches):
-            data, offsets = text_bytes(batch["text"])
-            words = find_words(data, offsets)
-            hashes = hash_words(data, words)
-            kept = passes(filled, hashes)
-            hashes, text = hashes[kept], words.text_of[kept]
-            order = np.lexsort((text, hashes))
-            hashes, text = hashes[order], text[order]
-            opens = np.ones(len(hashes), dtype=bool)
-            opens[1:] = (hashes[1:] != hashes[:-1]) | (text[1:] != text[:-1])
-            terms, counts = np.unique(hashes, return_counts=True)
-            _, in_texts = np.unique(hashes[opens], return_counts=True)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(terms.view(np.int64))]
-                + [pa.array(n.astype(np.int64)) for n in (counts, in_texts)],
-                ["term", "n", "n_texts"],
-            )
+            parts.append(counted(batch))
+            if sum(part.shape[1] for part in parts) > COUNTED_TERMS:
+                parts = [_merged(parts)]
+                if parts[0].shape[1] > COUNTED_TERMS // 2:
+                    yield pa.RecordBatch.from_arrays([pa.array(row) for row in parts.pop()], names)
+        if parts:
+            yield pa.RecordBatch.from_arrays([pa.array(row) for row in _merged(parts)], names)
 
     return (
         texts(docs)
@@ -185,9 +201,8 @@ def disclosing_terms(docs: DataFrame) -> DataFrame:
         )
     )
     together = written(together, "words-near-values")
-    alone = word_counts(docs, slot_filter(together, "term", SLOTS))
     return (
-        together.join(alone, "term")
+        together.join(word_counts(docs), "term")
         .withColumn("share", F.expr("greatest(places / n, texts / n_texts)"))
         .withColumn("score", F.expr("share * different_texts / (different_texts + 1)"))
         .where(F.col("score") >= GENERALISE_SCORE)
@@ -285,7 +300,8 @@ def redact(text: str, terms: list[dict] | None) -> str:
 
 def sanitised(docs: DataFrame) -> DataFrame:
     """The same rows and columns with personal data taken out of ``text``."""
-    terms = disclosing_words(docs).withColumnsRenamed({"text_key": "_text_key", "terms": "_terms"})
+    key, words = unused_name("text_key", docs.columns), unused_name("terms", docs.columns)
+    terms = disclosing_words(docs).withColumnsRenamed({"text_key": key, "terms": words})
     schema = docs.schema
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -293,16 +309,16 @@ def sanitised(docs: DataFrame) -> DataFrame:
             cleaned = [
                 None if text is None else redact(text, found)
                 for text, found in zip(
-                    batch["text"].to_pylist(), batch["_terms"].to_pylist(), strict=True
+                    batch["text"].to_pylist(), batch[words].to_pylist(), strict=True
                 )
             ]
-            columns = {name: batch[name] for name in batch.schema.names if name != "_terms"}
+            columns = {name: batch[name] for name in batch.schema.names if name != words}
             columns["text"] = pa.array(cleaned, batch["text"].type)
             yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
 
-    keyed = docs.withColumn("_text_key", F.xxhash64(F.col("text").cast("string")))
-    found = keyed.join(terms, ["doc_id", "_text_key"], "left")
-    return found.select(*docs.columns, "_terms").mapInArrow(clean, schema)
+    keyed = docs.withColumn(key, F.xxhash64(F.col("text").cast("string")))
+    found = keyed.join(terms, ["doc_id", key], "left")
+    return found.select(*docs.columns, words).mapInArrow(clean, schema)
 
 
 def personal_data_in_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

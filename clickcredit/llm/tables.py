@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,14 @@ def texts(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.col("text").cast("string").alias("text"))
 
 
+def unused_name(name: str, columns: Iterable[str]) -> str:
+    """``name``, with underscores before it until no column is called that in any case."""
+    taken = {column.lower() for column in columns}
+    while name.lower() in taken:
+        name = "_" + name
+    return name
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """Write a table below the shared work folder and read it back.
 
