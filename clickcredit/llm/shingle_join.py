@@ -8,10 +8,10 @@ shingles, which are far more selective. The size that separates them is where
 the pairs would cost more than the candidates they save. Rare shingles lead
 the order, so passages that many documents share rarely put them on a list.
 
-Sets of similar size on a list are first compared with one of them, which joins
-most groups of copies. Only members still in different components are then
-compared with each other, so large groups never turn into all their pairs. Each
-set carries a few parity bits that bound how many shingles two sets differ in;
+Each set is first compared with one partner from its lists, which joins most
+groups of copies. Lists with members still in different components are then
+compared as groups: their sets meet in tasks, which return connections only, so
+large groups never turn into all their pairs. Each set carries a few parity bits that bound how many shingles two sets differ in;
 whole sets travel only for pairs within that bound.
 
 Odd input: a null or empty text has no shingles and links with nothing; one to
@@ -31,6 +31,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickcredit.llm.components import connected_components
+from clickcredit.llm.set_groups import dealt_to_tasks, shared_values, smallest_linked
 from clickcredit.llm.slot_filter import passes, slot_filter
 from clickcredit.llm.tables import documents, texts, written
 from clickcredit.llm.text_arrays import (
@@ -312,7 +313,7 @@ def star_pairs(lists: DataFrame) -> DataFrame:
 
 
 def lists_holding(lists: DataFrame, wanted: np.ndarray) -> DataFrame:
-    """Members of the lists of three sets or more that hold a set passing a slot filter."""
+    """Members of the lists that hold a set passing a slot filter."""
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -323,7 +324,7 @@ def lists_holding(lists: DataFrame, wanted: np.ndarray) -> DataFrame:
                 first = np.flatnonzero(_first_of_each(entries["key"]))
                 sizes = np.diff(np.append(first, len(entries)))
                 hit = passes(wanted, np.ascontiguousarray(entries["set"]).view(np.uint64))
-                kept = np.repeat((np.add.reduceat(hit.astype(int), first) > 0) & (sizes > 2), sizes)
+                kept = np.repeat(np.add.reduceat(hit.astype(int), first) > 0, sizes)
                 key = entries["key"][kept].astype(np.int64) + (number.as_py() << 32)
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -453,6 +454,33 @@ def alike(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     )
 
 
+def linked_on_lists(open_lists: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
+    """Links (a, b) that connect all alike sets on the same lists (key, set_key).
+
+    Lists with common members form a group. All sets of a group are compared
+    with each other within tasks, and only the connections found come out.
+    """
+    heads = open_lists.groupBy("key").agg(F.min("set_key").alias("a"))
+    near = open_lists.join(heads, "key").where("a != set_key").select("a", F.col("set_key").alias("b"))
+    members = connected_components(near.distinct()).toDF("set_key", "neighbourhood")
+    sized = members.join(sets.select("set_key", "n_shingles"), "set_key")
+    meetings = written(dealt_to_tasks(sized.withColumnRenamed("set_key", "member"), SIMILARITY), "meetings")
+    packed = written(_packed_sets(docs, slot_filter(meetings, "member", LIST_SLOTS)), "sets")
+
+    def compare(table: pa.Table) -> pa.Table:
+        table = table.sort_by("member")
+        shingles = [_unpacked(value) for value in table["shingles"].to_pylist()]
+        sizes, shared = np.array([len(s) for s in shingles]), shared_values(shingles)
+        linked = 100 * shared.astype(np.int64) >= SIMILARITY * (sizes[:, None] + sizes - shared).astype(np.int64)
+        np.fill_diagonal(linked, True)
+        keys, group = table["member"].to_numpy(), smallest_linked(linked)
+        moved = group != np.arange(len(group))
+        return pa.table({"a": keys[group][moved], "b": keys[moved]})
+
+    together = meetings.join(packed.withColumnRenamed("set_key", "member"), "member")
+    return together.groupBy("meeting").applyInArrow(compare, "a long, b long")
+
+
 def link_documents(docs: DataFrame) -> DataFrame:
     """Set size and component (smallest linked doc_id) of every document."""
     rows = written(profile(docs), "shingle-profile")
@@ -472,44 +500,23 @@ def link_documents(docs: DataFrame) -> DataFrame:
     lists = written(inverted_lists(docs, keys, 32 + total // SHINGLES_PER_RANGE), "lists")
     stars = written(star_pairs(lists), "star-pairs")
     sets = written(outlines(sizes), "outlines")
-    close = outlined(outlined(stars, sets, "a"), sets, "b").where(may_be_alike())
+    # One partner for each set is enough to join most groups of copies.
+    partners = stars.groupBy("b").agg(F.min("a").alias("a"))
+    close = outlined(outlined(partners, sets, "a"), sets, "b").where(may_be_alike())
     close = written(closer(close.select(F.col("b").alias("key"), "a", "b"), sets), "close-stars")
     links = written(alike(close, docs), "star-links")
     groups = connected_components(links)
 
-    # Pairs on a list that did not end up in one component.
-    labels = groups.withColumnRenamed("node", "set_key")
+    # Lists whose members did not all end up in one component.
     apart = (
         stars.join(groups.toDF("a", "left"), "a", "left")
         .join(groups.toDF("b", "right"), "b", "left")
         .where(F.coalesce("left", "a") != F.coalesce("right", "b"))
     )
-    grouped = (
-        lists_holding(lists, slot_filter(apart, "b", LIST_SLOTS))
-        .join(labels, "set_key", "left")
-        .withColumn("component", F.coalesce("component", "set_key"))
-    )
-    open_lists = written(grouped, "open-lists")
-    mixed = (
-        open_lists.groupBy("key")
-        .agg(F.min("component").alias("first"), F.max("component").alias("last"))
-        .where("first != last")
-        .select("key")
-    )
-    open_lists = open_lists.join(mixed, "key", "left_semi").select("key", "set_key", "component")
-    left = outlined(open_lists.toDF("key", "a", "a_component"), sets, "a")
-    right = outlined(open_lists.toDF("key", "b", "b_component"), sets, "b")
-    rest = (
-        left.join(right, "key")
-        .where((F.col("a") < F.col("b")) & (F.col("a_component") != F.col("b_component")))
-        .where(may_be_alike())
-        .groupBy("a", "b")
-        .agg(F.min("key").alias("key"))
-        .join(stars, ["a", "b"], "left_anti")
-    )
-    rest = written(closer(rest, sets), "close-pairs")
-    if not rest.isEmpty():
-        groups = connected_components(links.union(written(alike(rest, docs), "more-links")))
+    open_lists = written(lists_holding(lists, slot_filter(apart, "b", LIST_SLOTS)), "open-lists")
+    if not open_lists.isEmpty():
+        rest = written(linked_on_lists(open_lists, sets, docs), "more-links")
+        groups = connected_components(links.union(rest))
 
     classes = sizes.groupBy("set_key").agg(F.min("doc_id").alias("first_doc"))
     classes = classes.join(groups.withColumnRenamed("node", "set_key"), "set_key", "left")

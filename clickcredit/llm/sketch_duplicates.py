@@ -25,7 +25,6 @@ bytes per byte of text. Columns besides doc_id and text are ignored.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,6 +33,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickcredit.llm.components import connected_components
+from clickcredit.llm.set_groups import dealt_to_tasks, shared_values, smallest_linked
 from clickcredit.llm.tables import documents, texts, written
 from clickcredit.llm.text_arrays import LOWER, find_words, hash_windows, hash_words, slices, text_bytes
 
@@ -43,9 +43,6 @@ THRESHOLD = 85
 RETAINED = 64
 # Retained values that two similar sets share at least, but for one pair in a billion.
 SHARED = 34
-# Neighbourhoods beyond one of these are spread over tasks.
-BLOCK_SETS = 1024
-BLOCK_SHINGLES = 4_000_000
 
 
 def shingle_sets(column: pa.Array) -> Iterator[np.ndarray]:
@@ -126,62 +123,6 @@ def neighbourhoods(sets: DataFrame) -> DataFrame:
     )
 
 
-def dealt_to_tasks(members: DataFrame) -> DataFrame:
-    """Add ``meeting`` to (doc_id, n_shingles, neighbourhood); similar sets share one.
-
-    Small neighbourhoods meet at once. In a large one, the size class of a set
-    rises by one with each factor 100 / ``THRESHOLD``; similar sets are at most
-    one class apart and meet by the higher one. Classes still too large are
-    cut into pieces that meet two by two.
-    """
-    weight = F.greatest(F.count(F.lit(1)) / BLOCK_SETS, F.sum("n_shingles") / BLOCK_SHINGLES)
-    crowded = members.groupBy("neighbourhood").agg((weight > 1).alias("crowded"))
-    size_class = F.floor(F.log(F.col("n_shingles")) / math.log(100 / THRESHOLD)).cast("int")
-    ranges = members.join(crowded, "neighbourhood").select(
-        "*",
-        F.explode(F.when(F.col("crowded"), F.array(size_class, size_class + 1)).otherwise(F.array(F.lit(0)))).alias("range"),
-        F.when(F.col("crowded"), size_class).otherwise(F.lit(0)).alias("class"),
-    )
-    pieces = (
-        ranges.groupBy("neighbourhood", "range")
-        .agg(F.max("class").alias("highest"), weight.alias("weight"))
-        # without a set of its own class, a range only repeats the one below
-        .where("highest = range")
-        .withColumn("pieces", F.when(F.col("weight") > 1, F.ceil("weight") + 1).otherwise(1).cast("int"))
-    )
-    piece = F.pmod(F.xxhash64("doc_id"), F.col("pieces")).cast("int")
-    others = F.filter(F.sequence(F.lit(0), F.col("pieces") - 1), lambda p: (p != piece) | (F.col("pieces") == 1))
-    return ranges.join(pieces, ["neighbourhood", "range"]).select(
-        "doc_id",
-        F.explode(
-            F.transform(
-                others,
-                lambda p: F.struct("neighbourhood", "range", F.least(p, piece).alias("one"), F.greatest(p, piece).alias("two")),
-            )
-        ).alias("meeting"),
-    )
-
-
-def _shared_values(sets: list[np.ndarray]) -> np.ndarray:
-    """How many values each two sets share, by products of their incidence matrix."""
-    owners = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
-    _, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    # values of one set only add to no pair
-    number = np.cumsum(count > 1) - 1
-    several = count[column] > 1
-    owners, column = owners[several], number[column[several]]
-    order = np.argsort(column, kind="stable")
-    owners, column = owners[order], column[order]
-    shared = np.zeros((len(sets), len(sets)), dtype=np.float32)
-    width = 8192
-    for first in range(0, int(column[-1]) + 1 if len(column) else 0, width):
-        part = slice(*np.searchsorted(column, (first, first + width)))
-        held = np.zeros((len(sets), width), dtype=np.float32)
-        held[owners[part], column[part] - first] = 1
-        shared += held @ held.T
-    return shared
-
-
 def similar_sets(sets: list[np.ndarray]) -> np.ndarray:
     """Which sets are over the threshold, as a matrix; each set is similar to itself.
 
@@ -194,14 +135,14 @@ def similar_sets(sets: list[np.ndarray]) -> np.ndarray:
     # a set retained whole sets no bound
     upto = np.array([s[RETAINED - 1] if len(s) > RETAINED else ~np.uint64(0) for s in sets], np.uint64)
     within = np.array([np.searchsorted(k, upto, side="right") for k in kept], dtype=np.float32)
-    common = _shared_values(kept)
+    common = shared_values(kept)
     possible = common >= SHARED / RETAINED * (within + within.T - common)
     np.fill_diagonal(possible, False)
     similar = np.eye(len(sets), dtype=bool)
     chosen = np.flatnonzero(possible.any(axis=1))
     if len(chosen):
         sizes = np.array([len(sets[i]) for i in chosen], dtype=np.int64)
-        both = _shared_values([sets[i] for i in chosen]).astype(np.int64)
+        both = shared_values([sets[i] for i in chosen]).astype(np.int64)
         passes = 100 * both >= THRESHOLD * (sizes[:, None] + sizes - both)
         similar[np.ix_(chosen, chosen)] |= passes & possible[np.ix_(chosen, chosen)]
     return similar
@@ -216,13 +157,7 @@ def linked_sets(meetings: DataFrame) -> DataFrame:
         bounds = column.offsets.to_numpy()
         order = np.argsort(ids, kind="stable")
         similar = similar_sets([values[bounds[i] : bounds[i + 1]] for i in order])
-        # The smallest place is handed on along links until nothing changes.
-        group = np.arange(len(ids))
-        while True:
-            lowest = np.where(similar, group, len(ids)).min(axis=1)
-            if (lowest == group).all():
-                break
-            group = lowest
+        group = smallest_linked(similar)
         ids = ids[order]
         moved = ids[group] != ids
         return pa.table({"a": ids[group][moved], "b": ids[moved]})
@@ -240,7 +175,10 @@ def link_near_duplicates(docs: DataFrame) -> DataFrame:
         "distinct-sets",
     )
     members = neighbourhoods(sets).join(sets.select("doc_id", "n_shingles"), "doc_id")
-    meetings = written(dealt_to_tasks(members), "meetings")
+    meetings = written(
+        dealt_to_tasks(members.withColumnRenamed("doc_id", "member"), THRESHOLD).withColumnRenamed("member", "doc_id"),
+        "meetings",
+    )
     wanted = texts(docs).join(meetings.select("doc_id").distinct(), "doc_id", "left_semi")
     links = written(linked_sets(meetings.join(full_sets(wanted), "doc_id")), "set-links")
     components = connected_components(links).withColumnRenamed("node", "first_id")

@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from clickcredit.llm import sketch_duplicates
+from clickcredit.llm import set_groups, shingle_join, sketch_duplicates
 
 SCHEMA = "doc_id long, text string, value long, component string"
 
@@ -17,7 +17,7 @@ def word_set(text):
     return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
 
-def expected(rows):
+def expected(rows, threshold=85):
     sets = {row[0]: word_set(row[1]) for row in rows}
     group = {i: i for i in sets}
 
@@ -29,7 +29,7 @@ def expected(rows):
     for a in sets:
         for b in sets:
             common = len(sets[a] & sets[b])
-            if a < b and common and 100 * common >= 85 * len(sets[a] | sets[b]):
+            if a < b and common and 100 * common >= threshold * len(sets[a] | sets[b]):
                 low, high = sorted((first(a), first(b)))
                 group[high] = low
     return sorted((i, len(s), first(i), first(i) == i) for i, s in sets.items())
@@ -59,12 +59,20 @@ def made_up_documents(seed=5):
 
 @pytest.mark.parametrize("block_sets", [1024, 20])
 def test_same_groups_as_all_pairs(spark, tmp_path, monkeypatch, block_sets):
-    monkeypatch.setattr(sketch_duplicates, "BLOCK_SETS", block_sets)
+    monkeypatch.setattr(set_groups, "BLOCK_SETS", block_sets)
     rows = made_up_documents()
     spark.createDataFrame(rows, SCHEMA).repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
     got = sketch_duplicates.near_duplicates(spark, str(tmp_path)).collect()
     assert sorted(map(tuple, got)) == expected(rows)
 
 
+@pytest.mark.parametrize("block_sets", [1024, 20])
+def test_exact_join_finds_the_same_groups_as_all_pairs(spark, monkeypatch, block_sets):
+    monkeypatch.setattr(set_groups, "BLOCK_SETS", block_sets)
+    rows = made_up_documents(seed=9)
+    got = shingle_join.link_documents(spark.createDataFrame(rows, SCHEMA).repartition(3)).collect()
+    assert sorted(map(tuple, got)) == [row[:3] for row in expected(rows, threshold=75)]
+
+
 def test_no_documents(spark):
     assert sketch_duplicates.link_near_duplicates(spark.createDataFrame([], SCHEMA)).collect() == []
