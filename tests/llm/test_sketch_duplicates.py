@@ -66,9 +66,7 @@ def test_same_groups_as_all_pairs(spark, tmp_path, monkeypatch, block_sets):
     assert sorted(map(tuple, got)) == expected(rows)
 
 
-@pytest.mark.parametrize("block_sets", [1024, 20])
-def test_exact_join_finds_the_same_groups_as_all_pairs(spark, monkeypatch, block_sets):
-    monkeypatch.setattr(set_groups, "BLOCK_SETS", block_sets)
+def test_exact_join_finds_the_same_groups_as_all_pairs(spark):
     rows = made_up_documents(seed=9)
     got = shingle_join.link_documents(spark.createDataFrame(rows, SCHEMA).repartition(3)).collect()
     assert sorted(map(tuple, got)) == [row[:3] for row in expected(rows, threshold=75)]
