@@ -174,7 +174,7 @@ class RecurrentNetwork:
             trace.update(steps=steps, states=states, share=share, pooled=pooled)
         return pooled @ self.weights["out"] + self.weights["bias"][0]
 
-    def sliding_margins(self, x: np.ndarray, block: int = 2048) -> np.ndarray:
+    def sliding_margins(self, x: np.ndarray, block: int = 4096) -> np.ndarray:
         """The margin of the window at every row of ``x`` (rows, INPUTS) that has one.
 
         The same network as in :meth:`margins`, arranged for windows that
