@@ -35,6 +35,8 @@ RANDOM_FORM = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{24,}"
 # Upper length bounds of the classes that are judged together.
 LENGTH_CLASSES = (32, 48, 96)
 FALSE_DISCOVERY = 0.05
+# Matches of one text whose places are added up together.
+BLOCK = 128
 
 _HEX = "0123456789abcdef"
 _BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
@@ -42,20 +44,16 @@ _BASE64 = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
 _SPAN = "struct<kind:string,rank:int,start:int,end:int,value:string>"
 
 
-def find_spans(text: Column, pattern: str, kind: str, rank: int) -> Column:
-    """All leftmost matches with their places in characters.
+def _bound(value: Column, use) -> Column:
+    """``use(value)`` with ``value`` computed once, however often ``use`` reads it in a loop."""
+    return F.transform(F.array(value), use)[0]
 
-    The text between matches comes from ``split``, the matches themselves from
-    ``regexp_extract_all``; their running lengths give the places.
-    """
-    parts = F.arrays_zip(
-        F.split(text, pattern, -1).alias("gap"),
-        F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value"),
-    )
-    none = F.array().cast(f"array<{_SPAN}>")
-    walked = F.aggregate(
+
+def _walk(parts: Column, kind: str, rank: int) -> Column:
+    """Length of the text that ``parts`` cover, and the matches in it with their places there."""
+    return F.aggregate(
         parts,
-        F.struct(F.lit(0).alias("at"), none.alias("spans")),
+        F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{_SPAN}>").alias("spans")),
         lambda seen, part: F.struct(
             (seen.at + F.length(part.gap) + F.coalesce(F.length(part.value), F.lit(0))).alias("at"),
             F.when(part.value.isNull(), seen.spans)
@@ -73,9 +71,52 @@ def find_spans(text: Column, pattern: str, kind: str, rank: int) -> Column:
             )
             .alias("spans"),
         ),
-        lambda seen: seen.spans,
     )
-    return F.when(text.rlike(pattern), walked).otherwise(none)
+
+
+def find_spans(text: Column, pattern: str, kind: str, rank: int) -> Column:
+    """All leftmost matches with their places in characters.
+
+    The text between matches comes from ``split``, the matches themselves from
+    ``regexp_extract_all``; their running lengths give the places. They are
+    added up in blocks of BLOCK matches and then over the blocks, because a
+    fold copies its whole state at every step.
+    """
+    parts = F.arrays_zip(
+        F.split(text, pattern, -1).alias("gap"),
+        F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value"),
+    )
+
+    def in_blocks(parts: Column) -> Column:
+        return F.transform(
+            F.sequence(F.lit(1), F.size(parts), F.lit(BLOCK)),
+            lambda first: _walk(F.slice(parts, first, F.lit(BLOCK)), kind, rank),
+        )
+
+    def joined(blocks: Column) -> Column:
+        starts = F.aggregate(
+            blocks,
+            F.array(F.lit(0)),
+            lambda starts, block: F.array_append(starts, F.element_at(starts, -1) + block.at),
+        )
+        moved = F.zip_with(
+            blocks,
+            starts,
+            lambda block, start: F.transform(
+                F.coalesce(block.spans, none),
+                lambda s: F.struct(
+                    s.kind.alias("kind"),
+                    s["rank"].alias("rank"),
+                    (s.start + start).alias("start"),
+                    (s.end + start).alias("end"),
+                    s.value.alias("value"),
+                ),
+            ),
+        )
+        return F.flatten(moved)
+
+    none = F.array().cast(f"array<{_SPAN}>")
+    return F.when(text.rlike(pattern), _bound(_bound(parts, in_blocks), joined)).otherwise(none)
 
 
 def known_spans(text: Column) -> Column:
