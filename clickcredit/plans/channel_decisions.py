@@ -230,3 +230,59 @@ def visitor_cohorts(sessions: DataFrame, leads: DataFrame) -> DataFrame:
             "revenue",
         )
     )
+
+
+def platform_return_gap(
+    sessions: DataFrame,
+    leads: DataFrame,
+    *feeds: DataFrame,
+    platforms: tuple[str, str] = AD_PLATFORMS,
+    paid_status: int = PURCHASE_STATUS,
+) -> DataFrame:
+    """What makes revenue per cost differ between two platforms, step by step.
+
+    Each step is a ratio per platform, from cost over visitors, leads and
+    purchases to revenue; the steps multiply to ``revenue_per_cost``.
+    ``gap_factor`` is the first platform's ratio over the second's: above 1 the
+    step favours the first. Ratios with a zero divisor are null. Cost is all
+    that was spent on the platform, also on days without a visitor.
+    """
+    credited = last_paid_click_in_sources(sessions, leads, platforms)
+    results = credited.groupBy("utm_source").agg(
+        F.count(F.lit(1)).alias("visitors"),
+        F.count("lead_id").alias("leads"),
+        F.count_if(is_purchase("status_id", paid_status)).alias("purchases"),
+        F.sum("amount").alias("revenue"),
+    )
+    spent = (
+        ad_feeds_union(*feeds)
+        .where(is_from(platforms, "utm_source"))
+        .groupBy("utm_source")
+        .agg(F.sum("daily_spent").alias("cost"))
+    )
+    measures = ["cost", "visitors", "leads", "purchases", "revenue"]
+    totals = results.unionByName(spent, allowMissingColumns=True).agg(
+        *[
+            zero_if_null(F.sum(F.when(F.col("utm_source") == platform, F.col(measure))))
+            .cast("double")
+            .alias(f"{measure}_{k}")
+            for k, platform in enumerate(platforms)
+            for measure in measures
+        ]
+    )
+    steps = [*zip(measures[1:], measures), ("revenue", "cost")]
+    names = {"visitors": "visitor", "leads": "lead", "purchases": "purchase", "cost": "cost"}
+    rows = [
+        F.struct(
+            F.lit(f"{gained}_per_{names[used]}").alias("step"),
+            *[
+                F.try_divide(F.col(f"{gained}_{k}"), F.col(f"{used}_{k}")).alias(platform)
+                for k, platform in enumerate(platforms)
+            ],
+        )
+        for gained, used in steps
+    ]
+    first, second = platforms
+    return totals.select(F.inline(F.array(*rows))).withColumn(
+        "gap_factor", F.try_divide(F.col(first), F.col(second))
+    )

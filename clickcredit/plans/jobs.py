@@ -12,8 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clickcredit.operators import attribution, cells, filters, ranking, spend
-from clickcredit.operators import journeys, multi_touch, pairs
-from clickcredit.plans import channel_decisions, purchase_timing, reports
+from clickcredit.operators import cleaning, journeys, multi_touch, pairs
+from clickcredit.operators import conversion_paths as paths
+from clickcredit.plans import channel_decisions, lead_credit, purchase_timing, reports
+from clickcredit.plans import report_settling as settling
 from clickcredit.session import new_work_path
 from clickcredit.sources import csv_files
 from clickcredit.sources.schemas import LEADS
@@ -23,6 +25,7 @@ from clickcredit.sources.tables import (
     scan_sessions as _scan_sessions,
     scan_vk_ads as _scan_vk_ads,
     scan_ya_ads as _scan_ya_ads,
+    table_path,
 )
 
 # -------------------------------------------------------------------- scans
@@ -422,6 +425,62 @@ def lead_to_purchase_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     return purchase_timing.lead_to_purchase_days(t.sessions, t.leads, t.lead_closings)
 
 
+def conversion_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Series of paid channels before a lead, with what each series brought."""
+    t = MarketingTables.load(spark, tables_dir)
+    changes = new_work_path(spark, "channel_changes")
+    paths.channel_changes(t.sessions, t.leads).write.parquet(changes)
+    return paths.conversion_paths(spark.read.parquet(changes), t.leads)
+
+
+def report_settling(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How a day's visitors and leads change in the reports of the following 28 days."""
+    t = MarketingTables.load(spark, tables_dir)
+    return settling.report_settling(t.sessions, t.leads)
+
+
+def platform_return_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which step between cost and revenue sets vk and yandex apart."""
+    t = MarketingTables.load(spark, tables_dir)
+    return channel_decisions.platform_return_gap(t.sessions, t.leads, *t.ad_feeds)
+
+
+def lead_credit_audit(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Leads that the last-paid-click reports leave out, by reason.
+
+    Every lead is written with its outcome to ``output_dir``, by default a new
+    folder below the shared work folder; the totals are read from there.
+    """
+    t = MarketingTables.load(spark, tables_dir)
+    path = output_dir or new_work_path(spark, "lead_outcomes")
+    lead_credit.leads_with_outcome(t.sessions, t.leads).write.parquet(path)
+    return lead_credit.lead_credit_audit(spark.read.parquet(path))
+
+
+def clean_marketing_tables(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Write visits and ad spend with one spelling per channel; return the visits.
+
+    ``output_dir``, by default a new folder below the shared work folder, gets
+    sessions, vk_ads and ya_ads under the names that every other job reads, and
+    undated_sessions with the visits set aside.
+    """
+    t = MarketingTables.load(spark, tables_dir)
+    out = output_dir or new_work_path(spark, "clean_tables")
+    tables = {
+        "sessions": cleaning.clean_visits(t.sessions),
+        "vk_ads": cleaning.clean_ad_feed(t.vk_ads),
+        "ya_ads": cleaning.clean_ad_feed(t.ya_ads),
+        "undated_sessions": cleaning.undated_visits(t.sessions),
+    }
+    for name, table in tables.items():
+        table.write.parquet(table_path(out, name))
+    return _scan_sessions(spark, out)
+
+
 # -------------------------------------------------------------------- exports
 
 
