@@ -222,7 +222,7 @@ def test_return_gap(spark, odd_dir):
 
 def test_cleaning(spark, odd_dir, visits, tmp_path):
     def clean(label):
-        return (label or "").strip(" \t\n\r ").lower() or None
+        return (label or "").strip(" \t\n\r\u00a0").lower() or None
 
     out = str(tmp_path / "clean")
     found = jobs.clean_marketing_tables(spark, odd_dir, out)
@@ -238,7 +238,7 @@ def test_cleaning(spark, odd_dir, visits, tmp_path):
 
 
 def test_cleaning_of_spellings(spark):
-    labels = ["VK", "\u00a0 vk \u00a0", " vk\t", " vK\r\n", "v k", "ЯНДЕКС ", "  "]
+    labels = ["VK", "\u00a0 vk \u00a0", " vk\t", "\u00a0vK\r\n", "v k", "ЯНДЕКС ", " \u00a0"]
     t = fixture_frames(spark, [("v", ts(1, 9), "x", label, None) for label in labels], [], [], [])
     assert {r.medium for r in clean_visits(t["sessions"]).collect()} == {"vk", "v k", "яндекс", None}
     assert clean_visits(t["sessions"]).count() == 4
