@@ -2,9 +2,10 @@
 
 Every job takes ``(spark, tables_dir)``, where ``tables_dir`` holds
 ``sessions.parquet``, ``leads.parquet``, ``lead_closings.parquet``,
-``vk_ads.parquet`` and ``ya_ads.parquet``, or those of them that the job uses. Jobs return lazy DataFrames; only the export jobs write
-files (below the session's shared work folder) before returning the files
-read back.
+``vk_ads.parquet`` and ``ya_ads.parquet``, or those of them that the job uses.
+Jobs return lazy DataFrames. Those that export files, publish tables or reuse a
+step write it first (by default below the session's shared work folder) and
+return what they read back.
 """
 
 from __future__ import annotations
