@@ -6,7 +6,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from clickcredit.llm import toxicity
+from clickcredit.llm.quality_rules import ngram_buckets
+from clickcredit.llm.text_arrays import find_words, hash_words, text_bytes
 
 
 @pytest.mark.parametrize("text", ["", "a", "ab", "abc", "é", "a b"])
@@ -16,3 +19,21 @@ def test_a_short_text_alone_in_a_batch_has_a_toxicity_score(text):
     model = toxicity.ToxicityModel(toxicity.Evidence(odds, odds), network, 1.0, 0.0)
     alone = model.scores(pa.array([text]))
     assert 0 <= alone[0] <= 1
+
+
+def test_the_corpus_stage_trains_on_and_keeps_short_documents(spark, tmp_path):
+    rows = [(k, ("ab", "abc", "a plain short text")[k % 3]) for k in range(60)]
+    spark.createDataFrame([(k, k % 2) for k, _ in rows], "doc_id long, toxic int").write.parquet(
+        str(tmp_path / "labels.parquet")
+    )
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_toxic(spark, docs, str(tmp_path))
+    assert {row.text for row in kept.collect()} <= {text for _, text in rows}
+
+
+@pytest.mark.parametrize("text", ["a", "ab", "abc", "abcd"])
+def test_quality_features_of_a_short_text(text):
+    data, offsets = text_bytes(pa.array([text]))
+    words = find_words(data, offsets)
+    families = ngram_buckets(data, offsets, words, hash_words(data, words))
+    assert [len(buckets) for buckets, _ in families] == [1, 0, len(text), len(text)]
