@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from clickcredit.functions.calendar import to_day, whole_days_since_day
 from clickcredit.operators.filters import PURCHASE_STATUS, is_purchase
-from clickcredit.operators.skew import HOT_KEY_ROWS, SALT, salt_hot_keys
+from clickcredit.operators.skew import HOT_KEY_ROWS, SALT, salt_hot_keys, spread_hot_keys
 
 LEAD_COLUMNS = [
     "lead_id",
@@ -105,6 +105,7 @@ def pair_totals_by_day(
     visit_keys: Sequence[str],
     lead_keys: Sequence[str] = (),
     paid_status: int = PURCHASE_STATUS,
+    hot_key_rows: int = HOT_KEY_ROWS,
 ) -> DataFrame:
     """What the pairs of visits and later leads add up to, without building the pairs.
 
@@ -113,14 +114,24 @@ def pair_totals_by_day(
     counts are multiplied. Only where a visitor has visits and leads on the
     same day do their times decide, and only those are paired one by one.
 
+    The visits are shuffled once, by visitor, to meet the days on which the
+    visitor left leads. Visits after the last of these days go at once, and
+    only those on one of them are shuffled again to be paired.
+
     ``visit_keys`` are utm columns, ``lead_keys`` lead columns. Returns rows
     to be summed up further: visit_day, lead_day, the keys, pairs, leads
     (different leads, as lead ids are unique), purchases and revenue (both
     counted once per pair).
     """
     days = ["visit_day", "lead_day"]
-    visits = _visits(sessions).select(
-        "visitor_id", "visit_date", to_day(F.col("visit_date")).alias("visit_day"), *visit_keys
+    visit_day = to_day(F.col("visit_date"))
+    visits, repeated = spread_hot_keys(
+        _visits(sessions)
+        .where(F.col("visitor_id").isNotNull() & F.col("visit_date").isNotNull())
+        .select("visitor_id", "visit_date", *visit_keys),
+        "visitor_id",
+        visit_day,
+        hot_key_rows,
     )
     later = leads.select(
         F.col("visitor_id").alias("lead_visitor_id"),
@@ -131,8 +142,15 @@ def pair_totals_by_day(
         is_purchase("status_id", paid_status).cast("long").alias("purchase"),
         "amount",
     )
-    same_visitor = F.col("visitor_id") == F.col("lead_visitor_id")
-    visit_days = visits.groupBy("visitor_id", "visit_day", *visit_keys).agg(
+    days_with_leads = later.groupBy("lead_visitor_id").agg(
+        F.collect_set("lead_day").alias("lead_days"), F.max("lead_day").alias("last_lead_day")
+    )
+    followed = visits.join(
+        repeated(days_with_leads, "lead_visitor_id").withColumnRenamed("lead_visitor_id", "visitor_id"),
+        ["visitor_id", SALT],
+    ).where(visit_day <= F.col("last_lead_day"))
+    followed = followed.withColumn("visit_day", visit_day)
+    visit_days = followed.groupBy("visitor_id", SALT, "visit_day", *visit_keys).agg(
         F.count(F.lit(1)).alias("visits")
     )
     lead_days = later.groupBy("lead_visitor_id", "lead_day", *lead_keys).agg(
@@ -140,9 +158,8 @@ def pair_totals_by_day(
         F.sum("purchase").alias("purchases"),
         F.sum("amount").alias("amount"),
     )
-    on_later_days = visit_days.join(
-        lead_days, same_visitor & (F.col("visit_day") < F.col("lead_day"))
-    ).select(
+    lead_days = repeated(lead_days, "lead_visitor_id").withColumnRenamed("lead_visitor_id", "visitor_id")
+    on_later_days = visit_days.join(lead_days, ["visitor_id", SALT]).where("visit_day < lead_day").select(
         *days,
         *visit_keys,
         *lead_keys,
@@ -152,9 +169,10 @@ def pair_totals_by_day(
         (F.col("visits") * F.col("amount")).alias("revenue"),
     )
     per_lead = (
-        visits.join(
+        followed.where(F.array_contains("lead_days", F.col("visit_day")))
+        .join(
             later,
-            same_visitor
+            (F.col("visitor_id") == F.col("lead_visitor_id"))
             & (F.col("visit_day") == F.col("lead_day"))
             & (F.col("visit_date") <= F.col("created_at")),
         )

@@ -14,14 +14,17 @@ The list of hot keys is broadcast. Its size is bounded: at most
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Rows of one key above which one task should not process the key alone.
 HOT_KEY_ROWS = 2_000_000
 
+# Keys are counted by hash in this many buckets where the exact count of each is not needed.
+KEY_BUCKETS = 1 << 16
+
 SALT = "_salt"
 _HOT = "_hot"
 
@@ -88,3 +91,35 @@ def salt_hot_keys(
         ),
     ).drop(_HOT)
     return large_salted, small_salted
+
+
+def spread_hot_keys(
+    large: DataFrame, key: str, by: Column, min_rows: int = HOT_KEY_ROWS
+) -> tuple[DataFrame, Callable[[DataFrame, str], DataFrame]]:
+    """Add a ``_salt`` column to ``large`` that keeps rows with equal ``key`` and ``by`` together.
+
+    Also returns a function of (table, key column) that repeats the rows of a
+    small table for every salt value of their key. Keys are counted in hash
+    buckets, so counting shuffles a few rows per task however many keys there
+    are; the other keys of a hot bucket are spread along with the hot one.
+    """
+
+    def bucket(column: str) -> Column:
+        return F.pmod(F.xxhash64(column), F.lit(KEY_BUCKETS))
+
+    hot = F.broadcast(
+        hot_keys(large.select(bucket(key).alias("_bucket")), ["_bucket"], min_rows).withColumnRenamed(
+            "pieces", _HOT
+        )
+    )
+
+    def tagged(df: DataFrame, column: str) -> DataFrame:
+        pieces = F.coalesce(F.col(_HOT), F.lit(1))
+        return df.withColumn("_bucket", bucket(column)).join(hot, "_bucket", "left").withColumn(_HOT, pieces)
+
+    def repeated(df: DataFrame, column: str) -> DataFrame:
+        salts = F.explode(F.sequence(F.lit(0), F.col(_HOT) - 1))
+        return tagged(df, column).withColumn(SALT, salts).drop("_bucket", _HOT)
+
+    salt = F.pmod(F.xxhash64(by), F.col(_HOT)).cast("int")
+    return tagged(large, key).withColumn(SALT, salt).drop("_bucket", _HOT), repeated
