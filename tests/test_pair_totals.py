@@ -42,7 +42,7 @@ def shuffles_of_visits(spark, report):
     return sum("visitor_id#" in columns and "utm_source#" in columns for columns in inputs)
 
 
-@pytest.mark.parametrize("name", ["performance_by_format"])
+@pytest.mark.parametrize("name", ["performance_by_format", "lead_lag_percentile"])
 def test_visits_are_shuffled_once_and_those_beside_a_lead_once_more(spark, smallest_dir, name):
     assert shuffles_of_visits(spark, lambda: getattr(jobs, name)(spark, smallest_dir)) == 2
 
