@@ -51,7 +51,7 @@ def latest_visits_per_visitor(sessions: DataFrame, rules: Mapping[str, Column |
 
     ``rules`` maps a name to the condition a visit must meet to compete (None:
     all compete). One row per visitor_id with one struct column per name, null
-    where no visit of the visitor competes; :func:`picked_visits` unfolds one.
+    where no visit of the visitor competes.
     """
     return sessions.groupBy("visitor_id").agg(
         *[
@@ -61,10 +61,12 @@ def latest_visits_per_visitor(sessions: DataFrame, rules: Mapping[str, Column |
     )
 
 
-def picked_visits(latest: DataFrame, name: str) -> DataFrame:
-    """Rows like those of :func:`latest_visit_per_visitor`, for one of the rules."""
-    return latest.where(F.col(name).isNotNull()).select(
-        "visitor_id", *[F.col(f"{name}.{c}").alias(c) for c in ["visit_date", *CHANNEL]]
+def credited_visits(attributed: DataFrame, name: str) -> DataFrame:
+    """Rows like those of :func:`last_touch`, for one of the rules of :func:`attach_first_leads`."""
+    return attributed.where(F.col(name).isNotNull()).select(
+        "visitor_id",
+        *[F.col(f"{name}.{c}").alias(c) for c in ["visit_date", *CHANNEL]],
+        *[F.col(f"{name}_lead.{c}").alias(c) for c in ATTRIBUTED_LEAD],
     )
 
 
@@ -146,6 +148,32 @@ def attach_first_lead(visits: DataFrame, leads: DataFrame) -> DataFrame:
     return with_lead.unionByName(no_id)
 
 
+def attach_first_leads(latest: DataFrame, leads: DataFrame, rules: Sequence[str]) -> DataFrame:
+    """Attach leads as :func:`attach_first_lead` does, for several rules at once.
+
+    ``latest`` comes from :func:`latest_visits_per_visitor`. Each rule's lead
+    is added as a struct ``<name>_lead``, null when none qualifies. Visits and
+    leads are shuffled once for all rules; :func:`credited_visits` unfolds one.
+    """
+    lead_cols = leads.select(F.col("visitor_id").alias("lead_visitor_id"), *ATTRIBUTED_LEAD)
+    keyed = latest.filter(F.col("visitor_id").isNotNull())
+    matched = (
+        keyed.select("visitor_id", *[F.col(f"{name}.visit_date").alias(f"{name}_at") for name in rules])
+        .join(lead_cols, F.col("visitor_id") == F.col("lead_visitor_id"))
+        .groupBy("visitor_id")
+        .agg(
+            *[
+                F.min(
+                    F.when(F.col(f"{name}_at") <= F.col("created_at"), F.struct(*_LEAD_PREFERENCE))
+                ).alias(f"{name}_lead")
+                for name in rules
+            ]
+        )
+    )
+    no_id = latest.filter(F.col("visitor_id").isNull())
+    return keyed.join(matched, "visitor_id", "left").unionByName(no_id, allowMissingColumns=True)
+
+
 def last_touch(sessions: DataFrame, leads: DataFrame, competes: Column | None = None) -> DataFrame:
     """Credit each visitor to the latest visit satisfying ``competes``.
 

@@ -1,8 +1,9 @@
 """Refresh the whole dashboard: every report published as its own table.
 
 The three attribution tables several reports share are built first: one pass
-over the visits picks each visitor's latest visit under all three rules, and
-the leads are attached to what it wrote. The reports then read them back. Writing them cuts the
+over the visits picks each visitor's latest visit under all three rules and
+attaches the leads. Another pass adds up the pairs of visits and later leads
+for the two reports that count them. The reports then read them back. Writing them cuts the
 lineage, so a lost executor recomputes a report from the written
 attribution, not from the raw visits, and no attribution is computed twice.
 The reports do not depend on each other, so they are submitted from a few
@@ -53,15 +54,19 @@ def refresh_dashboard(
         "last_paid_click_in_sources": is_paid() & is_from(AD_PLATFORMS),
         "last_click": None,
     }
-    latest = _publish(
-        attribution.latest_visits_per_visitor(tables.sessions, rules),
-        new_work_path(spark, "latest-visits"),
+    latest = attribution.latest_visits_per_visitor(tables.sessions, rules)
+    credits = _publish(
+        attribution.attach_first_leads(latest, tables.leads, list(rules)),
+        new_work_path(spark, "credited-visits"),
+    )
+    pairs = _publish(
+        reports.pair_totals_of_reports(tables.sessions, tables.leads), new_work_path(spark, "pair-totals")
     )
     published: dict[str, str] = {}
     attributed: dict[str, DataFrame] = {}
     for name in rules:
         path = os.path.join(output_dir, name)
-        credited = attribution.attach_first_lead(attribution.picked_visits(latest, name), tables.leads)
+        credited = attribution.credited_visits(credits, name)
         if name == "last_click":
             credited = with_visit_day(credited)
         attributed[name] = _publish(credited, path)
@@ -82,13 +87,13 @@ def refresh_dashboard(
         "conversion_funnel": lambda: reports.conversion_funnel(tables.sessions, tables.leads),
         "spend_over_time": lambda: reports.spend_over_time(in_sources, *feeds),
         "unit_economics": lambda: reports.unit_economics(in_sources, *feeds),
-        "lead_lag_percentile": lambda: reports.lead_lag_percentile(tables.sessions, tables.leads),
+        "lead_lag_percentile": lambda: reports.lead_lag_of_pairs(pairs, tables.sessions),
         "daily_last_click_performance": lambda: reports.daily_last_click_performance(
             attributed["last_click"]
         ),
         "source_profit": lambda: reports.source_profit(in_sources, *feeds),
         "profitable_campaign_days": lambda: reports.profitable_campaign_days(then_sources, *feeds),
-        "performance_by_format": lambda: reports.performance_by_format(tables.sessions, tables.leads),
+        "performance_by_format": lambda: reports.format_funnel_of_pairs(pairs.where("has_status")),
     }
     def write(name: str) -> None:
         builders[name]().write.mode("errorifexists").parquet(os.path.join(output_dir, name))

@@ -497,8 +497,16 @@ def lead_lag_percentile(
     least ``share`` of the pairs at or below v; null for a group without a
     lead. The pairs are counted, not built. Ordered descending, nulls last.
     """
+    totals = pair_totals_by_day(sessions, leads, ["utm_source", "utm_medium"])
+    return lead_lag_of_pairs(totals, sessions, share)
+
+
+def lead_lag_of_pairs(
+    totals: DataFrame, sessions: DataFrame, share: float = LEAD_LAG_SHARE
+) -> DataFrame:
+    """:func:`lead_lag_percentile` from the totals of its pairs."""
     channel = ["utm_source", "utm_medium"]
-    counted = pair_totals_by_day(sessions, leads, channel).select(
+    counted = totals.select(
         *channel, F.datediff("lead_day", "visit_day").alias("days"), "pairs"
     )
     without_lead = sessions.select(
@@ -547,6 +555,23 @@ def performance_by_format(
     totals = pair_totals_by_day(
         sessions, leads_with_status(leads), CHANNEL, ["learning_format"], paid_status
     )
+    return format_funnel_of_pairs(totals)
+
+
+def pair_totals_of_reports(sessions: DataFrame, leads: DataFrame) -> DataFrame:
+    """Totals of visit-lead pairs from which both reports on pairs can be made.
+
+    ``has_status`` tells the pairs that :func:`performance_by_format` counts.
+    """
+    keys = [*CHANNEL, "learning_format", "has_status"]
+    leads = leads.withColumn("has_status", F.col("status_id").isNotNull())
+    totals = pair_totals_by_day(sessions, leads, CHANNEL, keys[len(CHANNEL) :])
+    sums = [F.sum(name).alias(name) for name in ("pairs", "leads", "purchases", "revenue")]
+    return totals.groupBy("visit_day", "lead_day", *keys).agg(*sums)
+
+
+def format_funnel_of_pairs(totals: DataFrame) -> DataFrame:
+    """:func:`performance_by_format` from the totals of its pairs."""
     return (
         totals.groupBy(F.col("visit_day").alias("visit_date"), *CHANNEL, "learning_format")
         .agg(
