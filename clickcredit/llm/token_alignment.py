@@ -40,6 +40,8 @@ from clickcredit.llm.tokenizer import load_encoding, load_pieces, piece_bytes, t
 PAIR_BASE = 1 << 32
 # Text aligned at once; its tokens take some two hundred times as much memory.
 BLOCK_BYTES = 512 << 10
+# A block's row is about as large as its text and more; so much of them is written and read at once.
+ROW_GROUP_BYTES = 2 << 20
 
 ALIGNED = (
     "block long, pairs array<struct<pair: long, links: long>>, docs array<struct<doc_id: long, "
@@ -228,7 +230,7 @@ def align_documents(
     ``with_groups``, else null), n_links, n_best (links whose pair is the most frequent one
     of its second id) and count_sum (the pairs' counts, over all links).
     """
-    blocks = written(aligned_blocks(docs, tokenizer_dir, with_groups), "aligned-tokens")
+    blocks = written(aligned_blocks(docs, tokenizer_dir, with_groups), "aligned-tokens", ROW_GROUP_BYTES)
     places = blocks.select("block", F.posexplode("pairs").alias("place", "pair"))
     known = (
         places.select("block", "place", "pair.pair")

@@ -6,9 +6,12 @@ import hashlib
 import os
 from collections import Counter
 
+import pyarrow.parquet as pq
 import sentencepiece
 from tokenizers import Tokenizer
 
+from clickcredit.llm import token_alignment
+from clickcredit.llm.tables import written
 from clickcredit.llm.token_alignment import align_documents, aligned_documents
 
 TEXTS = [
@@ -107,3 +110,26 @@ def test_groups_as_text(spark):
 
 def test_no_documents(spark):
     assert align_documents(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_blocks_are_stored_in_small_row_groups(spark, tmp_path, monkeypatch):
+    """A reader decodes a row group at once, so its size bounds the memory of a task."""
+    stored = []
+
+    def keep(*arguments):
+        stored.append(written(*arguments))
+        return stored[-1]
+
+    monkeypatch.setattr(token_alignment, "written", keep)
+    # Made-up words, about 5 MB of text in one task.
+    text = " ".join(f"{k * 7919 % 100_003:x}" for k in range(100_000))
+    docs = spark.createDataFrame([(k, text) for k in range(10)], "doc_id long, text string").coalesce(1)
+    token_alignment.align_documents(docs)
+    groups = [
+        file.row_group(k).total_byte_size
+        for path in stored[0].inputFiles()
+        for file in [pq.ParquetFile(path.removeprefix("file://")).metadata]
+        for k in range(file.num_row_groups)
+    ]
+    assert len(groups) > 1
+    assert max(groups) < 2 * token_alignment.ROW_GROUP_BYTES
