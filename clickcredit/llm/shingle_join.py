@@ -1,29 +1,26 @@
 """Link documents whose sets of five-word shingles are alike (exact Jaccard join).
 
-Equal sets are collapsed first. Any two different sets that are alike share
-one of the first few shingles of each in a common order, and two of a slightly
-longer start. Large sets are therefore put on the inverted list of each
-leading shingle, while small sets are put on the lists of pairs of leading
-shingles, which are far more selective. The size that separates them is where
-the pairs would cost more than the candidates they save. Rare shingles lead
-the order, so passages that many documents share rarely put them on a list.
-
-Sets of similar size on a list are first compared with one of them, which joins
-most groups of copies. Only members still in different components are then
-compared with each other, so large groups never turn into all their pairs. Each
-set carries a few parity bits that bound how many shingles two sets differ in;
-whole sets travel only for pairs within that bound.
+Equal sets are collapsed first. All shingles have one common order, and two
+different sets that are alike share a good part of the first half of each. So
+only these halves are joined: a shingle found in one set alone leaves there, and
+a set left with too few shared shingles has no partner and leaves whole. Most
+sets do. The others are listed under the rarest of their shared shingles, as
+many as an alike set could lack and one more; sets connected by common entries
+form a neighbourhood.
+
+Whole sets travel only within neighbourhoods. There all sets are compared in one
+task, or in several if they are many, so a large group never turns into a table
+of its pairs. A few parity bits bound how many shingles two sets differ in and
+spare most pairs the full comparison, which decides.
 
 Odd input: a null or empty text has no shingles and links with nothing; one to
-four words count as one shingle. Rows with equal ids count as separate texts
-of one document, which gets the smallest component of them. Columns besides
-doc_id and text are ignored.
+four words count as one shingle. Rows with equal ids are separate texts, each
+with the component of its own text. Columns besides doc_id and text are ignored.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from math import comb, log
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickcredit.llm.components import connected_components
+from clickcredit.llm.set_groups import dealt_to_tasks, shared_values, smallest_linked
 from clickcredit.llm.slot_filter import passes, slot_filter
 from clickcredit.llm.tables import documents, texts, written
 from clickcredit.llm.text_arrays import (
@@ -47,22 +45,17 @@ from clickcredit.llm.text_arrays import (
 SHINGLE_WORDS = 5
 # Two sets link if 100 * shared >= SIMILARITY * united.
 SIMILARITY = 75
-# A shingle is put late in the order if this many texts of one stretch of input share it.
-FREQUENT_TEXTS = 4
+# Alike sets share this part of their shingles, in hundredths, within what is joined of them.
+# More makes the join larger and leaves fewer sets after it.
+JOINED_OVERLAP = 25
+# Shingles are packed for the join in stretches of this many.
 STRETCH_SHINGLES = 4_000_000
-# At most this many frequent shingles are told apart (4 MB); the others count as rare.
-MAX_FREQUENT = 1 << 18
-# List entries are merged range by range; a range holds a share of this many shingles.
+# They are joined range by range; a range holds a share of this many shingles.
 SHINGLES_PER_RANGE = 4_000_000
-# Slots of the filters for sets: 8 MB as bits.
-LIST_SLOTS = 1 << 26
-# Parity bits of a set, compared first. Sets of more shingles also have a longer parity.
-PARITY_BITS = 512
-PARITY_COLUMNS = [f"parity_{k}" for k in range(PARITY_BITS // 64)]
-# Pairs that are compared together, so that a set with many partners travels once for them.
-PAIRS_TOGETHER = 2048
-# Alike sets are at most this many size classes apart.
-NEAR_CLASSES = 5
+# Slots of the filter for sets: 8 MB as bits.
+SET_SLOTS = 1 << 26
+# Parity bits of a set, at least and at most.
+PARITY_BITS = (512, 4096)
 
 
 def shingle_sets(column: pa.Array) -> Iterator[np.ndarray]:
@@ -86,146 +79,64 @@ def set_key(shingles: np.ndarray) -> int:
     return int(mix(mix(shingles).sum(keepdims=True) + np.uint64(len(shingles))).view(np.int64)[0])
 
 
-def parity(shingles: np.ndarray, bits: int = PARITY_BITS) -> np.ndarray:
-    """For each slot, whether an odd number of the shingles falls into it, as 64-bit numbers.
-
-    Two sets differ in at least as many shingles as their parities differ in bits.
-    """
-    slots = ((shingles >> np.uint64(24)) % np.uint64(bits)).astype(np.int64)
-    return np.packbits(np.bincount(slots, minlength=bits) % 2 == 1).view(np.int64)
-
-
-def long_parity(shingles: np.ndarray) -> bytes | None:
-    """Parity with two to four bits for each shingle; null where the short one has as many."""
-    if 4 * len(shingles) <= PARITY_BITS:
-        return None
-    return parity(shingles, 2 << len(shingles).bit_length()).tobytes()
-
-
-def differing_bits(left: bytes, right: bytes) -> int:
-    """Bits in which two parities differ, the longer one folded to the length of the other."""
-    one, other = sorted((np.frombuffer(p, dtype=np.int64) for p in (left, right)), key=len)
-    folded = np.bitwise_xor.reduce(other.reshape(-1, len(one)), axis=0)
-    return int(np.bitwise_count((one ^ folded).view(np.uint64)).sum())
-
-
 def profile(docs: DataFrame) -> DataFrame:
-    """Set size, key and parity of every document, and rows with counts of frequent shingles.
-
-    The latter have a null ``doc_id``, the shingle as ``set_key`` and its count
-    as ``n_shingles``.
-    """
+    """doc_id, set size and the key of the set (null if empty) of every document."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["doc_id", "n_shingles", "set_key", "is_count", *PARITY_COLUMNS, "parity"]
-        stretch, size = [], 0
-
-        def frequent() -> pa.RecordBatch:
-            values, counts = np.unique(np.concatenate(stretch), return_counts=True)
-            often = counts >= FREQUENT_TEXTS
-            shingles = pa.array(values[often].view(np.int64))
-            return pa.RecordBatch.from_arrays(
-                [pa.nulls(len(shingles), pa.int64()), pa.array(counts[often]), shingles]
-                + [pa.array(np.ones(len(shingles), bool))]
-                + [pa.nulls(len(shingles), pa.int64()) for _ in PARITY_COLUMNS]
-                + [pa.nulls(len(shingles), pa.binary())],
-                names,
-            )
-
         for batch in slices(batches):
             sets = list(shingle_sets(batch["text"]))
-            bits = np.array([parity(s) for s in sets], dtype=np.int64)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch["doc_id"].cast(pa.int64()),
                     pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([set_key(s) if len(s) else None for s in sets], pa.int64()),
-                    pa.array(np.zeros(len(sets), bool)),
-                    *map(pa.array, bits.reshape(-1, len(PARITY_COLUMNS)).T),
-                    pa.array([long_parity(s) for s in sets], pa.binary()),
                 ],
-                names,
+                ["doc_id", "n_shingles", "set_key"],
             )
-            stretch += sets
-            size += sum(len(s) for s in sets)
-            if size >= STRETCH_SHINGLES:
-                yield frequent()
-                stretch, size = [], 0
-        if stretch:
-            yield frequent()
-
-    parities = ", ".join(f"{name} long" for name in PARITY_COLUMNS)
-    schema = f"doc_id long, n_shingles long, set_key long, is_count boolean, {parities}"
-    return texts(docs).mapInArrow(read, f"{schema}, parity binary")
-
-
-class ListKeys:
-    """Names the inverted lists on which a set stands."""
-
-    def __init__(self, frequent: np.ndarray, counts: np.ndarray, n_shingles: int):
-        order = np.argsort(frequent)
-        self.frequent = frequent[order]
-        self.classes = np.log2(counts[order] + 1).astype(np.uint64)
-        # An entry costs one row, and one comparison more if others share the shingle.
-        cost = 1 + float(counts.sum()) / max(n_shingles, 1)
-        self.boundary = 3
-        while comb(self.lead(self.boundary + 1) + 1, 2) <= cost * self.lead(self.boundary + 1):
-            self.boundary += 1
-
-    @staticmethod
-    def lead(size: int) -> int:
-        """Leading shingles of which any alike set shares at least one."""
-        return size + (-SIMILARITY * size // 100) + 1
-
-    def ordered(self, shingles: np.ndarray) -> np.ndarray:
-        """Shingles from rare to frequent; the frequency class takes the upper bits."""
-        ranks = shingles >> np.uint64(8)
-        if len(self.frequent):
-            at = np.minimum(np.searchsorted(self.frequent, shingles), len(self.frequent) - 1)
-            often = self.frequent[at] == shingles
-            ranks = ranks | np.where(often, self.classes[at], 0).astype(np.uint64) << np.uint64(56)
-        return np.sort(ranks)
-
-    def of(self, shingles: np.ndarray) -> np.ndarray:
-        size = len(shingles)
-        if size < 3:
-            return shingles[:0]  # sets this small are alike only if equal
-        ranked, lead, keys = self.ordered(shingles), self.lead(size), []
-        if size <= self.boundary:
-            start = mix(ranked[: lead + 1])
-            first, second = np.triu_indices(len(start), 1)
-            keys.append(mix(start[first] * np.uint64(3) + start[second]))
-        if 100 * size >= SIMILARITY * self.boundary:
-            keys.append(mix(ranked[:lead]))
-        return np.concatenate(keys)
-
-
-# A set on an inverted list: the list's key within its range, the set, and its size on a log scale.
-_ENTRY = np.dtype([("key", "<u4"), ("set", "<i8"), ("size", "u1")])
-
-
-def size_class(size: int) -> int:
-    """Four steps for each factor at which two sets are too different in size."""
-    return min(int(4 * log(size) / log(100 / SIMILARITY)), 255)
-
-
-def _first_of_each(*columns: np.ndarray) -> np.ndarray:
-    """Where a row of sorted columns differs from the row before."""
-    first = np.ones(len(columns[0]), dtype=bool)
-    first[1:] = np.any([c[1:] != c[:-1] for c in columns], axis=0)
-    return first
-
-
-def _distinct(entries: np.ndarray) -> np.ndarray:
-    entries = entries[np.lexsort((entries["set"], entries["key"]))]
-    return entries[_first_of_each(entries["key"], entries["set"])]
-
-
-def inverted_lists(docs: DataFrame, keys: ListKeys, ranges: int) -> DataFrame:
-    """All lists with two sets or more: one row per key range, entries sorted by key and set.
-
-    Entries travel in packed form, 13 bytes each, with repeats of equal sets
-    dropped on the way. ``ranges`` is chosen so that a range fits one task.
+
+    return texts(docs).mapInArrow(read, "doc_id long, n_shingles long, set_key long")
+
+
+def least_shared(size: int) -> int:
+    """Shingles that a set of this size shares at least with an alike one."""
+    return -(-SIMILARITY * size // 100)
+
+
+def joined_part(size: int) -> int:
+    """How many of its first shingles a set takes to the join.
+
+    An alike set lacks at most ``size - least_shared(size)`` of them. The rest,
+    ``JOINED_OVERLAP`` hundredths of the smaller set, is in the joined part of both.
+    """
+    return min(size, size - least_shared(size) + -(-JOINED_OVERLAP * size // 100))
+
+
+def overlap_needed(size: Column) -> Column:
+    """Shingles that the joined parts of a set and of any alike set have in common at least."""
+    smallest_partner = F.ceil(size * SIMILARITY / 100)
+    return F.ceil(smallest_partner * JOINED_OVERLAP / 100).cast("int")
+
+
+# A shingle of a set on its way to the join: 40 bits of it beside its range, and the set.
+_ENTRY = np.dtype([("low", "<u4"), ("high", "u1"), ("set", "<i8")])
+
+
+def _distinct(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Entries in order of shingle and set, each once, and where a new shingle starts."""
+    entries = entries[np.lexsort((entries["set"], entries["low"], entries["high"]))]
+    new = np.ones(len(entries), dtype=bool)
+    new[1:] = (entries["low"][1:] != entries["low"][:-1]) | (entries["high"][1:] != entries["high"][:-1])
+    kept = new.copy()
+    kept[1:] |= entries["set"][1:] != entries["set"][:-1]
+    return entries[kept], new[kept]
+
+
+def shared_shingles(docs: DataFrame, ranges: int) -> DataFrame:
+    """(set_key, shingle, sets) for the joined shingles that several different sets have.
+
+    ``sets`` is their number. Shingles travel in packed form, 13 bytes each,
+    with repeats of equal sets dropped on the way. ``ranges`` is chosen so that
+    a range fits one task.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -233,30 +144,27 @@ def inverted_lists(docs: DataFrame, keys: ListKeys, ranges: int) -> DataFrame:
         held = 0
 
         def packed() -> pa.RecordBatch:
-            rows = {r: _distinct(np.concatenate(part)).tobytes() for r, part in parts.items()}
+            rows = {r: _distinct(np.concatenate(part))[0].tobytes() for r, part in parts.items()}
             return pa.RecordBatch.from_arrays(
                 [pa.array(list(rows), pa.int32()), pa.array(list(rows.values()), pa.binary())],
                 ["range", "entries"],
             )
 
         for batch in slices(batches):
-            rows = []
-            for shingles in shingle_sets(batch["text"]):
-                found = keys.of(shingles) if len(shingles) else shingles
-                if len(found):
-                    entries = np.empty(len(found), dtype=_ENTRY)
-                    entries["set"], entries["size"] = set_key(shingles), size_class(len(shingles))
-                    rows.append((found, entries))
-            if not rows:
+            sets = [s for s in shingle_sets(batch["text"]) if len(s)]
+            if not sets:
                 continue
-            found = np.concatenate([row[0] for row in rows])
-            entries = np.concatenate([row[1] for row in rows])
-            entries["key"] = found & np.uint64(0xFFFFFFFF)
-            number = ((found >> np.uint64(32)) % np.uint64(ranges)).astype(np.int64)
+            first = [s[: joined_part(len(s))] for s in sets]
+            found = mix(np.concatenate(first))
+            entries = np.empty(len(found), dtype=_ENTRY)
+            entries["low"] = found & np.uint64(0xFFFFFFFF)
+            entries["high"] = found >> np.uint64(32) & np.uint64(0xFF)
+            entries["set"] = np.repeat([set_key(s) for s in sets], [len(s) for s in first])
+            number = ((found >> np.uint64(40)) % np.uint64(ranges)).astype(np.int32)
             order = np.argsort(number, kind="stable")
-            bounds = np.searchsorted(number[order], np.arange(ranges + 1))
+            entries, bounds = entries[order], np.searchsorted(number[order], np.arange(ranges + 1))
             for r in np.flatnonzero(np.diff(bounds)).tolist():
-                parts.setdefault(r, []).append(entries[order[bounds[r] : bounds[r + 1]]])
+                parts.setdefault(r, []).append(entries[bounds[r] : bounds[r + 1]])
             held += len(entries)
             if held >= STRETCH_SHINGLES:
                 yield packed()
@@ -264,127 +172,48 @@ def inverted_lists(docs: DataFrame, keys: ListKeys, ranges: int) -> DataFrame:
         if parts:
             yield packed()
 
-    def merge(group: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-        entries = _distinct(
+    def join(group: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+        entries, new = _distinct(
             np.concatenate([np.frombuffer(e.as_py(), dtype=_ENTRY) for e in table["entries"]])
         )
-        first = _first_of_each(entries["key"])
-        alone = first & np.append(first[1:], True)
+        first = np.flatnonzero(new)
+        count = np.diff(np.append(first, len(entries)))
+        count = np.repeat(count, count)
+        entries, count = entries[count > 1], count[count > 1]
+        shingle = entries["low"].astype(np.int64) | entries["high"].astype(np.int64) << 32
         return pa.table(
             {
-                "range": pa.array([group[0].as_py()], pa.int32()),
-                "lists": pa.array([entries[~alone].tobytes()], pa.binary()),
+                "set_key": pa.array(np.ascontiguousarray(entries["set"])),
+                "shingle": pa.array(shingle | group[0].as_py() << 40),
+                "sets": pa.array(count.astype(np.int32)),
             }
         )
 
     rows = texts(docs).mapInArrow(read, "range int, entries binary")
-    return rows.groupBy("range").applyInArrow(merge, "range int, lists binary")
+    return rows.groupBy("range").applyInArrow(join, "set_key long, shingle long, sets int")
 
 
-def star_pairs(lists: DataFrame) -> DataFrame:
-    """Pairs that connect all sets of similar size on every list.
+def neighbourhoods(shared: DataFrame, sizes: DataFrame) -> DataFrame:
+    """(member, n_shingles, neighbourhood) of every set that may have an alike one.
 
-    A list is cut into blocks of size classes. The first set of a block is
-    paired with each other one and with the first of the block before it, so a
-    list on which all pairs are in one component has no link left to find.
+    ``shared`` are the shared shingles, ``sizes`` has one row per set. Alike sets
+    have ``overlap_needed`` of them in common, so they have one of the rarest in
+    common that remain when all but that many less one are taken.
     """
-
-    def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for value in (value for batch in batches for value in batch["lists"]):
-            entries = np.frombuffer(value.as_py(), dtype=_ENTRY)
-            if not len(entries):
-                continue
-            block = entries["size"] // (NEAR_CLASSES + 1)
-            order = np.lexsort((entries["set"], block, entries["key"]))
-            entries, block = entries[order], block[order]
-            first = np.flatnonzero(_first_of_each(entries["key"], block))
-            pivot = np.repeat(entries["set"][first], np.diff(np.append(first, len(entries))))
-            last, here = first[:-1], first[1:]
-            next_to = entries["key"][last] == entries["key"][here]
-            next_to &= block[here] - block[last] == 1
-            left = np.concatenate([pivot, entries["set"][last[next_to]]])
-            right = np.concatenate([entries["set"], entries["set"][here[next_to]]])
-            pairs = np.stack([np.minimum(left, right), np.maximum(left, right)])
-            pairs = np.unique(pairs[:, left != right], axis=1)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
-
-    return lists.mapInArrow(pair, "a long, b long").distinct()
-
-
-def lists_holding(lists: DataFrame, wanted: np.ndarray) -> DataFrame:
-    """Members of the lists of three sets or more that hold a set passing a slot filter."""
-
-    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for number, value in zip(batch["range"], batch["lists"], strict=True):
-                entries = np.frombuffer(value.as_py(), dtype=_ENTRY)
-                if not len(entries):
-                    continue
-                first = np.flatnonzero(_first_of_each(entries["key"]))
-                sizes = np.diff(np.append(first, len(entries)))
-                hit = passes(wanted, np.ascontiguousarray(entries["set"]).view(np.uint64))
-                kept = np.repeat((np.add.reduceat(hit.astype(int), first) > 0) & (sizes > 2), sizes)
-                key = entries["key"][kept].astype(np.int64) + (number.as_py() << 32)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(key),
-                        pa.array(entries["set"][kept]),
-                    ],
-                    ["key", "set_key"],
-                )
-
-    return lists.mapInArrow(pick, "key long, set_key long")
-
-
-def outlines(sizes: DataFrame) -> DataFrame:
-    """Size and parity of every different set."""
-    columns = ["set_key", "n_shingles", *PARITY_COLUMNS, "parity"]
-    return sizes.select(*columns).where("n_shingles > 0").dropDuplicates(["set_key"])
-
-
-def outlined(rows: DataFrame, sets: DataFrame, name: str) -> DataFrame:
-    """Add size and parity of the set in column ``name``."""
-    columns = [F.col(c).alias(f"{name}_{c}") for c in ("n_shingles", *PARITY_COLUMNS)]
-    return rows.join(sets.select(F.col("set_key").alias(name), *columns), name)
-
-
-def may_be_alike() -> Column:
-    """Whether the outlines of ``a`` and ``b`` leave room for the similarity."""
-    differing = sum(
-        (F.bit_count(F.col(f"a_{c}").bitwiseXOR(F.col(f"b_{c}"))) for c in PARITY_COLUMNS), F.lit(0)
-    )
-    both = F.col("a_n_shingles") + F.col("b_n_shingles")
-    return (100 + SIMILARITY) * differing <= (100 - SIMILARITY) * both
-
-
-def closer(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Drop pairs (key, a, b) of large sets whose long parities rule out the similarity."""
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            kept = [
-                left is None
-                or right is None
-                or (100 + SIMILARITY) * differing_bits(left, right) <= (100 - SIMILARITY) * both
-                for left, right, both in zip(
-                    batch["left"].to_pylist(),
-                    batch["right"].to_pylist(),
-                    batch["both"].to_pylist(),
-                    strict=True,
-                )
-            ]
-            yield batch.select(["key", "a", "b"]).filter(
-                pa.array(kept, pa.bool_())
-            )
-
-    left = sets.select(F.col("set_key").alias("a"), F.col("n_shingles").alias("n"), "parity")
-    right = sets.select(F.col("set_key").alias("b"), F.col("n_shingles").alias("m"), "parity")
-    return (
-        pairs.join(left.withColumnRenamed("parity", "left"), "a")
-        .join(right.withColumnRenamed("parity", "right"), "b")
-        .select("key", "a", "b", "left", "right", (F.col("n") + F.col("m")).alias("both"))
-        .mapInArrow(compare, "key long, a long, b long")
+    needed = overlap_needed(F.col("n_shingles"))
+    lists = written(
+        shared.groupBy("set_key")
+        .agg(F.array_sort(F.collect_list(F.struct("sets", "shingle"))).alias("shared"))
+        .join(sizes, "set_key")
+        .where(F.size("shared") >= needed)
+        .select("set_key", F.explode(F.slice("shared", F.lit(1), F.size("shared") - needed + 1)).alias("entry"))
+        .select("set_key", "entry.shingle"),
+        "shingle-lists",
     )
+    heads = lists.groupBy("shingle").agg(F.min("set_key").alias("a"))
+    near = lists.join(heads, "shingle").where("a != set_key").select("a", F.col("set_key").alias("b"))
+    groups = connected_components(near.distinct()).toDF("member", "neighbourhood")
+    return groups.join(sizes.withColumnRenamed("set_key", "member"), "member")
 
 
 def _packed_sets(docs: DataFrame, wanted: np.ndarray) -> DataFrame:
@@ -411,112 +240,72 @@ def _unpacked(value: bytes) -> np.ndarray:
     return wide.view(">u8").reshape(-1)
 
 
-def alike(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs (a, b) of set keys whose sets meet the similarity.
+def differing_bits(sets: list[np.ndarray]) -> np.ndarray:
+    """For every two sets, a number of shingles in which they differ at least.
 
-    Pairs with the same ``key`` tend to share sets. They are compared in one
-    group, or in a grid of groups if they are many.
+    A set's parity tells for each slot whether an odd number of its shingles
+    falls into it; two sets differ in as many shingles as their parities in bits.
     """
-    members = pairs.select(F.explode(F.array("a", "b")).alias("set_key"))
-    sets = written(_packed_sets(docs, slot_filter(members, "set_key", LIST_SLOTS)), "sets")
-    groups = 32 + pairs.count() // PAIRS_TOGETHER
-    grids = pairs.groupBy("key").agg(
-        F.ceil(F.sqrt(F.count("*") / F.lit(PAIRS_TOGETHER))).alias("pieces")
-    )
-    cell = F.xxhash64("key", F.expr("pmod(a, pieces)"), F.expr("pmod(b, pieces)"))
-    placed = pairs.join(grids, "key").select(
-        "a", "b", F.pmod(cell, F.lit(groups)).alias("group")
-    )
-    needed = (
-        placed.select(
-            F.col("group").alias("held_by"), F.explode(F.array("a", "b")).alias("set_key")
-        )
-        .distinct()
-        .join(sets, "set_key")
-    )
-
-    def compare(group_pairs: pa.Table, group_sets: pa.Table) -> pa.Table:
-        packed = dict(
-            zip(group_sets["set_key"].to_pylist(), group_sets["shingles"].to_pylist(), strict=True)
-        )
-        linked = []
-        for a, b in zip(group_pairs["a"].to_pylist(), group_pairs["b"].to_pylist(), strict=True):
-            both = np.sort(np.concatenate([_unpacked(packed[a]), _unpacked(packed[b])]))
-            shared = int((both[1:] == both[:-1]).sum())
-            linked.append(100 * shared >= SIMILARITY * (len(both) - shared))
-        return group_pairs.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
-
-    return (
-        placed.groupBy("group")
-        .cogroup(needed.groupBy("held_by"))
-        .applyInArrow(compare, "a long, b long")
-    )
+    sizes = [len(s) for s in sets]
+    least, most = PARITY_BITS
+    bits = min(max(least, 2 << max(sizes).bit_length()), most)
+    slot = (np.concatenate(sets) % np.uint64(bits)).astype(np.int64)
+    slot += np.repeat(np.arange(len(sets)) * bits, sizes)
+    odd = np.bincount(slot, minlength=len(sets) * bits).reshape(-1, bits) % 2
+    signs = (1 - 2 * odd).astype(np.float32)
+    return (bits - signs @ signs.T) / 2
+
+
+def alike(sets: list[np.ndarray]) -> np.ndarray:
+    """Which sets meet the similarity, as a matrix; each set is alike to itself."""
+    sizes = np.array([len(s) for s in sets], dtype=np.int64)
+    both = sizes[:, None] + sizes
+    possible = (100 + SIMILARITY) * differing_bits(sets) <= (100 - SIMILARITY) * both
+    possible &= 100 * np.minimum.outer(sizes, sizes) >= SIMILARITY * np.maximum.outer(sizes, sizes)
+    linked = np.eye(len(sets), dtype=bool)
+    group = smallest_linked(possible)
+    order = np.argsort(group, kind="stable")
+    for members in np.split(order, np.flatnonzero(np.diff(group[order])) + 1):
+        if len(members) > 1:
+            shared = shared_values([sets[k] for k in members]).astype(np.int64)
+            cell = np.ix_(members, members)
+            linked[cell] |= 100 * shared >= SIMILARITY * (both[cell] - shared)
+    return linked
+
+
+def linked_sets(meetings: DataFrame) -> DataFrame:
+    """(a, b) for sets connected by links within a meeting: a is the first of b's group."""
+
+    def link(table: pa.Table) -> pa.Table:
+        keys = table["set_key"].to_numpy()
+        group = smallest_linked(alike([_unpacked(value.as_py()) for value in table["shingles"]]))
+        moved = group != np.arange(len(keys))
+        return pa.table({"a": keys[group][moved], "b": keys[moved]})
+
+    return meetings.groupBy("meeting").applyInArrow(link, "a long, b long")
 
 
 def link_documents(docs: DataFrame) -> DataFrame:
     """Set size and component (smallest linked doc_id) of every document."""
     rows = written(profile(docs), "shingle-profile")
-    sizes = rows.where("NOT is_count").drop("is_count")
-    frequent = (
-        rows.where("is_count")
-        .groupBy("set_key")
-        .agg(F.sum("n_shingles").alias("n"))
-        .orderBy(F.desc("n"), "set_key")
-        .limit(MAX_FREQUENT)
-        .toArrow()
-    )
-    total = sizes.agg(F.coalesce(F.sum("n_shingles"), F.lit(0))).first()[0]
-    keys = ListKeys(
-        frequent["set_key"].to_numpy().view(np.uint64), frequent["n"].to_numpy(), total
-    )
-    lists = written(inverted_lists(docs, keys, 32 + total // SHINGLES_PER_RANGE), "lists")
-    stars = written(star_pairs(lists), "star-pairs")
-    sets = written(outlines(sizes), "outlines")
-    close = outlined(outlined(stars, sets, "a"), sets, "b").where(may_be_alike())
-    close = written(closer(close.select(F.col("b").alias("key"), "a", "b"), sets), "close-stars")
-    links = written(alike(close, docs), "star-links")
-    groups = connected_components(links)
-
-    # Pairs on a list that did not end up in one component.
-    labels = groups.withColumnRenamed("node", "set_key")
-    apart = (
-        stars.join(groups.toDF("a", "left"), "a", "left")
-        .join(groups.toDF("b", "right"), "b", "left")
-        .where(F.coalesce("left", "a") != F.coalesce("right", "b"))
-    )
-    grouped = (
-        lists_holding(lists, slot_filter(apart, "b", LIST_SLOTS))
-        .join(labels, "set_key", "left")
-        .withColumn("component", F.coalesce("component", "set_key"))
-    )
-    open_lists = written(grouped, "open-lists")
-    mixed = (
-        open_lists.groupBy("key")
-        .agg(F.min("component").alias("first"), F.max("component").alias("last"))
-        .where("first != last")
-        .select("key")
+    sets = rows.where("set_key IS NOT NULL").groupBy("set_key").agg(
+        F.first("n_shingles").alias("n_shingles"), F.min("doc_id").alias("first_doc")
     )
-    open_lists = open_lists.join(mixed, "key", "left_semi").select("key", "set_key", "component")
-    left = outlined(open_lists.toDF("key", "a", "a_component"), sets, "a")
-    right = outlined(open_lists.toDF("key", "b", "b_component"), sets, "b")
-    rest = (
-        left.join(right, "key")
-        .where((F.col("a") < F.col("b")) & (F.col("a_component") != F.col("b_component")))
-        .where(may_be_alike())
-        .groupBy("a", "b")
-        .agg(F.min("key").alias("key"))
-        .join(stars, ["a", "b"], "left_anti")
+    total = rows.agg(F.coalesce(F.sum("n_shingles"), F.lit(0))).first()[0]
+    shared = shared_shingles(docs, 32 + total // SHINGLES_PER_RANGE)
+    members = neighbourhoods(shared, sets.select("set_key", "n_shingles"))
+    meetings = written(
+        dealt_to_tasks(members, SIMILARITY).withColumnRenamed("member", "set_key"), "meetings"
     )
-    rest = written(closer(rest, sets), "close-pairs")
-    if not rest.isEmpty():
-        groups = connected_components(links.union(written(alike(rest, docs), "more-links")))
+    whole = _packed_sets(docs, slot_filter(meetings, "set_key", SET_SLOTS))
+    links = written(linked_sets(meetings.join(whole, "set_key")), "set-links")
+    groups = connected_components(links).withColumnRenamed("node", "set_key")
 
-    classes = sizes.groupBy("set_key").agg(F.min("doc_id").alias("first_doc"))
-    classes = classes.join(groups.withColumnRenamed("node", "set_key"), "set_key", "left")
+    classes = sets.join(groups, "set_key", "left")
     classes = classes.withColumn("component", F.coalesce("component", "set_key"))
     first = classes.groupBy("component").agg(F.min("first_doc").alias("component_id"))
     named = classes.join(first, "component").select("set_key", "component_id")
-    return sizes.join(named, "set_key", "left").select(
+    return rows.join(named, "set_key", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
     )
 

@@ -72,5 +72,22 @@ def test_exact_join_finds_the_same_groups_as_all_pairs(spark):
     assert sorted(map(tuple, got)) == [row[:3] for row in expected(rows, threshold=75)]
 
 
+def test_texts_with_a_long_common_passage_never_become_a_table_of_pairs(spark, monkeypatch):
+    # made-up texts, each just below the similarity to every other one
+    passage = " ".join(f"common{k}" for k in range(204))
+    rows = [(i, " ".join([passage, *(f"own{i}x{k}" for k in range(35))]), 0, "x") for i in range(800)]
+    tables, write = {}, shingle_join.written
+
+    def counted(df, name):
+        table = write(df, name)
+        tables[name] = table.count()
+        return table
+
+    monkeypatch.setattr(shingle_join, "written", counted)
+    got = shingle_join.link_documents(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted(map(tuple, got)) == [(i, 235, i) for i in range(800)]
+    assert max(tables.values()) <= sum(len(text.split()) for _, text, *_ in rows), tables
+
+
 def test_no_documents(spark):
     assert sketch_duplicates.link_near_duplicates(spark.createDataFrame([], SCHEMA)).collect() == []
