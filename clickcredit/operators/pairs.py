@@ -145,8 +145,10 @@ def pair_totals_by_day(
     days_with_leads = later.groupBy("lead_visitor_id").agg(
         F.collect_set("lead_day").alias("lead_days"), F.max("lead_day").alias("last_lead_day")
     )
+    days_with_leads = repeated(days_with_leads, "lead_visitor_id")
     followed = visits.join(
-        repeated(days_with_leads, "lead_visitor_id").withColumnRenamed("lead_visitor_id", "visitor_id"),
+        # one small row per visitor, so the visits need not be sorted to meet it
+        days_with_leads.withColumnRenamed("lead_visitor_id", "visitor_id").hint("shuffle_hash"),
         ["visitor_id", SALT],
     ).where(visit_day <= F.col("last_lead_day"))
     followed = followed.withColumn("visit_day", visit_day)

@@ -47,6 +47,15 @@ def test_visits_are_shuffled_once_and_those_beside_a_lead_once_more(spark, small
     assert shuffles_of_visits(spark, lambda: getattr(jobs, name)(spark, smallest_dir)) == 2
 
 
+def test_visits_meet_the_days_with_leads_without_being_sorted(spark):
+    visits = spark.createDataFrame([("v1", START, "vk", "cpc", "a")], SESSIONS)
+    leads = spark.createDataFrame([("1", "v1", START, 5, None, 142, "group")], LEADS)
+    text = io.StringIO()
+    with contextlib.redirect_stdout(text):
+        pair_totals_by_day(visits, leads, CHANNEL).explain()
+    assert re.search(r"ShuffledHashJoin \[visitor_id#\d+, _salt#\d+\]", text.getvalue())
+
+
 def test_spreading_a_hot_visitor_changes_no_sum(spark):
     # A made-up bot with most visits, its leads, and a few people.
     visits = [("bot", START + dt.timedelta(hours=5 * k), "vk", "cpc", "ab"[k % 2]) for k in range(200)]
