@@ -215,9 +215,9 @@ def _group_table(docs: DataFrame, filled: np.ndarray) -> DataFrame:
 
 
 def _single_strings(
-    docs: DataFrame, filled: np.ndarray, undecided: np.ndarray, unique: np.ndarray
+    docs: DataFrame, grouped: np.ndarray, filled: np.ndarray, undecided: np.ndarray, unique: np.ndarray
 ) -> DataFrame:
-    """Names of the strings in undecided groups.
+    """Names of the strings in undecided groups; only texts that pass ``grouped`` have groups.
 
     Strings of groups whose span is unique come with their place; of the
     others one per slice of input is enough, to be found by the former.
@@ -225,6 +225,9 @@ def _single_strings(
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
+            batch = batch.filter(pa.array(passes(grouped, _text_keys(batch["text"]).view(np.uint64))))
+            if not len(batch):
+                continue
             data, offsets = text_bytes(batch["text"])
             common, spanned, _, first, last, text = _groups(data, offsets, filled)
             kept = passes(undecided, common)
@@ -270,6 +273,7 @@ def repeated_strings(docs: DataFrame) -> DataFrame:
     strings = written(
         _single_strings(
             docs,
+            slot_filter(groups, "text_key", NAME_SLOTS),
             filled,
             slot_filter(undecided, "common", NAME_SLOTS),
             slot_filter(unique, "spanned", NAME_SLOTS),
