@@ -27,6 +27,7 @@ from clickcredit.operators.filters import (
     paid_sessions,
     purchases,
     sessions_in_sources,
+    visits_with_leads,
 )
 from clickcredit.operators.multi_touch import (
     credit_per_channel,
@@ -98,4 +99,5 @@ __all__ = [
     "spend_values_per_cell",
     "time_decay_credit",
     "touchpoints",
+    "visits_with_leads",
 ]

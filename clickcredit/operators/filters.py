@@ -39,6 +39,13 @@ def paid_sessions(sessions: DataFrame, organic: str = ORGANIC) -> DataFrame:
     return sessions.filter(is_paid("medium", organic))
 
 
+def visits_with_leads(sessions: DataFrame, leads: DataFrame) -> DataFrame:
+    """The visits of visitors who left a lead, before or after it, repeats kept."""
+    # only the ids are hashed, each once, so the visits need not be sorted to meet them
+    visitors = leads.select("visitor_id").hint("shuffle_hash")
+    return sessions.join(visitors, "visitor_id", "left_semi")
+
+
 def sessions_in_sources(
     sessions: DataFrame,
     sources: Sequence[str] = AD_PLATFORMS,

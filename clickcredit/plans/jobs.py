@@ -19,7 +19,7 @@ from clickcredit.plans import channel_decisions, lead_credit, purchase_timing, r
 from clickcredit.plans import report_settling as settling
 from clickcredit.session import new_work_path
 from clickcredit.sources import csv_files
-from clickcredit.sources.schemas import LEADS
+from clickcredit.sources.schemas import LEADS, SESSIONS
 from clickcredit.sources.tables import (
     MarketingTables,
     scan_leads as _scan_leads,
@@ -381,9 +381,17 @@ def performance_by_format(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def attribution_model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Leads and revenue per channel under four attribution models."""
+    """Leads and revenue per channel under four attribution models.
+
+    Every model credits paid visits of visitors who left a lead. These are
+    written below the shared work folder first, so that the models read them
+    and the whole visit table is read once.
+    """
     t = MarketingTables.load(spark, tables_dir)
-    return channel_decisions.attribution_model_comparison(t.sessions, t.leads)
+    path = new_work_path(spark, "paid_visits_with_leads")
+    filters.visits_with_leads(filters.paid_sessions(t.sessions), t.leads).write.parquet(path)
+    visits = spark.read.schema(SESSIONS).parquet(path)
+    return channel_decisions.attribution_model_comparison(visits, t.leads)
 
 
 def ad_channel_review(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from clickcredit.plans import channel_decisions, jobs
 from clickcredit.sources.tables import MarketingTables
+from tests.fixture_tables import ts, write_fixture
 
 
 @pytest.fixture(scope="module")
@@ -37,6 +38,31 @@ def test_models_side_by_side_equal_the_single_reports(spark, odd_dir):
     assert last == Counter({c: r.last_paid_click_leads for c, r in got.items() if r[3]})
 
 
+def test_models_read_the_visit_table_once(spark, tmp_path):
+    # Made-up: a's last click has no time, b never clicked an ad, c and the visit without an id have no lead.
+    sessions = [
+        ("a", ts(1, 9), "vk", "cpc", "x"),
+        ("a", ts(1, 9), "vk", "cpc", "x"),
+        ("a", ts(2, 9), "vk", "cpm", None),
+        ("a", None, "vk", "cpc", "y"),
+        ("b", ts(1, 9), "google", "organic", None),
+        ("c", ts(1, 9), "vk", "cpc", "z"),
+        (None, ts(1, 9), "vk", "cpc", "z"),
+        ("d", ts(1, 9), "vk", "cpc", "x"),
+    ]
+    leads = [
+        (str(k), visitor, ts(3, 9), amount, None, None, None)
+        for k, (visitor, amount) in enumerate([("a", 90), ("b", 5), (None, 7), ("d", None), ("d", 10)])
+    ]
+    folder = write_fixture(spark, str(tmp_path), sessions=sessions, leads=leads, vk=[], ya=[])
+    found = jobs.attribution_model_comparison(spark, folder)
+    assert {tuple(r)[:3]: tuple(r)[3:7] for r in found.collect()} == {
+        ("vk", "cpc", "x"): pytest.approx((1, 0, 2 + 2 / 3, 70)),
+        ("vk", "cpm", None): pytest.approx((0, 0, 1 / 3, 30)),
+    }
+    assert not [file for file in found.inputFiles() if "/sessions.parquet/" in file]
+
+
 def test_channel_review_covers_all_spend(spark, odd_dir, tables):
     got = jobs.ad_channel_review(spark, odd_dir).collect()
     cost = Counter()
