lead_to_purchase_days: shuffle the visits once, not twice

Symptom: Nearly every visit was shuffled twice, first by visitor and channel, then by visitor, though few visitors bought anything.
Evidence: On 4 million visits the two shuffles wrote 225 and 208 of 442 MB in all; 183 CPU seconds a GB.
Fix: Visits first meet the last purchase of their visitor and go if none follows; the rest is grouped by channel. Visitors with very many visits are spread over tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 494 -> 393 s, shuffle 4.50 -> 2.77 GB, spill 0.00 -> 0.00 GB, read 1.16 -> 2.21 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 537 -> 139 MB; at 6 GB of input CPU 1762 -> 1164 s, shuffle 27.27 -> 16.82 GB, spill 0.00 -> 0.00 GB, read 6.97 -> 13.27 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 537 -> 252 MB; with hot keys, at 1 GB of input CPU 415 -> 352 s, shuffle 3.80 -> 2.53 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 1.98 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 470 -> 139 MB.

@@ -10,6 +10,7 @@ from clickcredit.functions.exact import zero_if_null
 from clickcredit.operators.attribution import CHANNEL, last_paid_click
 from clickcredit.operators.filters import purchases
 from clickcredit.operators.percentile import discrete_percentile
+from clickcredit.operators.skew import HOT_KEY_ROWS, SALT, spread_hot_keys
 from clickcredit.operators.spend import ad_feeds_union
 
 # Share of the purchases that the reported number of days covers.
@@ -35,23 +36,40 @@ def paid_leads(leads: DataFrame, lead_closings: DataFrame) -> DataFrame:
 
 
 def lead_to_purchase_days(
-    sessions: DataFrame, leads: DataFrame, lead_closings: DataFrame, share: float = PAID_SHARE
+    sessions: DataFrame,
+    leads: DataFrame,
+    lead_closings: DataFrame,
+    share: float = PAID_SHARE,
+    hot_key_rows: int = HOT_KEY_ROWS,
 ) -> DataFrame:
     """Per channel: its purchases, and within how many days ``share`` of them were paid.
 
     A purchase counts once for every channel its visitor came from before the
-    lead, by a paid visit or not. A visitor's visits are reduced to the
-    earliest one per channel before the join, which is all that the question
-    whether a visit came before the lead needs.
+    lead, by a paid visit or not. The visits are shuffled once, by visitor, to
+    meet the last purchase of each; those of other visitors and later ones go
+    at once. What is left is reduced to the earliest visit per visitor and
+    channel, which is all that the question whether a visit came before the
+    lead needs.
     """
-    first_visits = (
-        sessions.where("visit_date IS NOT NULL")
-        .groupBy(
+    visits, repeated = spread_hot_keys(
+        sessions.where("visitor_id IS NOT NULL AND visit_date IS NOT NULL").select(
             "visitor_id",
+            "visit_date",
             F.col("source").alias("utm_source"),
             F.col("medium").alias("utm_medium"),
             F.col("campaign").alias("utm_campaign"),
-        )
+        ),
+        "visitor_id",
+        F.col("visit_date"),
+        hot_key_rows,
+    )
+    buyers = purchases(leads).groupBy("visitor_id").agg(F.max("created_at").alias("last_purchase"))
+    # one small row per visitor, so the visits need not be sorted to meet it
+    buyers = repeated(buyers, "visitor_id").hint("shuffle_hash")
+    first_visits = (
+        visits.join(buyers, ["visitor_id", SALT])
+        .where("visit_date <= last_purchase")
+        .groupBy("visitor_id", *CHANNEL)
         .agg(F.min("visit_date").alias("first_visit"))
     )
     days = whole_days_since_day(to_day(F.col("created_at")), F.col("paid_at"))

@@ -95,6 +95,37 @@ def test_days_to_purchase_by_hand(spark):
         }
 
 
+def test_days_to_purchase_shuffles_few_visits_twice(spark):
+    # Made-up visitors: v buys, w does not, x buys before the first visit; one visit and one purchase have no visitor.
+    sessions = [
+        *[("v", ts(1, 9, minute), "vk", "cpc", "c1") for minute in range(9)],
+        ("v", ts(1, 9), "vk", None, None),
+        ("v", ts(9, 9), "late", "cpc", "c1"),
+        *[("w", ts(1, 9, minute), "vk", "cpc", "c1") for minute in range(9)],
+        ("x", ts(5, 9), "vk", "cpc", "c1"),
+        (None, ts(1, 9), "vk", "cpc", "c1"),
+    ]
+    leads = [
+        ("1", "v", ts(2, 9), 1, None, 142, None),
+        ("2", "v", ts(3, 9), 1, None, 142, None),
+        ("3", "w", ts(2, 9), 1, None, 143, None),
+        ("4", "x", ts(2, 9), 1, None, 142, None),
+        ("5", None, ts(2, 9), 1, None, 142, None),
+    ]
+    t = fixture_frames(spark, sessions, leads, [], [])
+    log = spark.createDataFrame([(k, str(k), ts(4, 1), 142) for k in range(1, 6)], LEAD_CLOSINGS)
+    for hot_key_rows in (2, 1_000):
+        found = lead_to_purchase_days(t["sessions"], t["leads"], log, hot_key_rows=hot_key_rows)
+        assert {tuple(r) for r in found.collect()} == {
+            ("vk", "cpc", "c1", 2, 2),
+            ("vk", None, None, 2, 2),
+        }
+    # visits are grouped by channel only after those without a purchase are gone
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    grouped = plan.index("min(visit_date")
+    assert "max(created_at" in plan[grouped:]
+
+
 def test_days_to_purchase_row_by_row(spark, odd_dir):
     t = MarketingTables.load(spark, odd_dir)
     paid, visits, days = defaultdict(list), defaultdict(list), defaultdict(list)
