@@ -179,26 +179,29 @@ def all_lead_shares(
     days = whole_days_since_day(to_day(F.col("visit_date")), F.col("created_at"))
     per_day = pairs.groupBy("lead_id", "amount", *CHANNEL, days.alias("days")).agg(
         F.count(F.lit(1)).alias("touches"),
-        F.min(_touch()).alias("earliest"),
-        F.max(_touch()).alias("latest"),
+        F.min("visit_date").alias("earliest"),
+        F.max("visit_date").alias("latest"),
     )
     lead = Window.partitionBy("lead_id")
     age = F.col("days") - F.min("days").over(lead)
     decay = F.pow(F.lit(0.5), age / F.lit(float(half_life_days))).cast(_DECAY)
-    weighed = per_day.select(
-        "lead_id",
-        "amount",
-        *CHANNEL,
-        "touches",
-        F.sum("touches").over(lead).alias("n"),
-        (F.col("touches").cast("decimal(14,0)") * decay).alias("weight"),
-        (
-            F.col("earliest").eqNullSafe(F.min("earliest").over(lead)).cast("long")
-            + F.col("latest").eqNullSafe(F.max("latest").over(lead)).cast("long")
-        ).alias("ends"),
+    weighed = per_day.withColumns(
+        {
+            "n": F.sum("touches").over(lead),
+            "weight": F.col("touches").cast("decimal(14,0)") * decay,
+        }
     )
-    weight, total = F.col("weight").cast("double"), F.sum("weight").over(lead).cast("double")
-    return weighed.select(
+    # compared as whole visits only here, so that the pairs are counted by hash, without sorting them
+    first, last = F.struct("earliest", *CHANNEL), F.struct("latest", *CHANNEL)
+    marked = weighed.withColumns(
+        {
+            "total": F.sum("weight").over(lead),
+            "ends": first.eqNullSafe(F.min(first).over(lead)).cast("long")
+            + last.eqNullSafe(F.max(last).over(lead)).cast("long"),
+        }
+    )
+    weight, total = F.col("weight").cast("double"), F.col("total").cast("double")
+    return marked.select(
         "lead_id",
         "amount",
         *CHANNEL,

@@ -5,7 +5,9 @@ from __future__ import annotations
 
 import pytest
 
+from clickcredit.operators.multi_touch import all_lead_shares
 from clickcredit.plans import jobs
+from clickcredit.sources.tables import MarketingTables
 
 REPORTS = [
     "daily_channel_performance",
@@ -84,3 +86,9 @@ def test_multi_touch_reduces_pairs_before_the_lead_window(spark, smallest_dir):
         lead_shuffle = below.find("Exchange hashpartitioning(lead_id")
         assert lead_shuffle >= 0
         assert "Aggregate" in below[lead_shuffle:].split("Exchange hashpartitioning(")[1]
+
+
+def test_shares_of_all_models_do_not_sort_the_pairs_to_count_them(spark, smallest_dir):
+    tables = MarketingTables.load(spark, smallest_dir)
+    plan = plan_text(all_lead_shares(tables.sessions, tables.leads))
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
